@@ -30,6 +30,7 @@ CASES = [
     ("future_calendar", Q.FUTURE_CALENDAR_SQL),
     ("shipment_calendar", Q.SHIPMENT_CALENDAR_SQL),
     ("fourier_terms", Q.FOURIER_TERMS_SQL),
+    ("sequence_windows", Q.SEQUENCE_WINDOWS_SQL),
 ]
 
 
@@ -40,5 +41,5 @@ def test_demand_job_matches_sql(spark, sf001, name, sql):
 
 @pytest.mark.parametrize("name,sql", CASES[:6], ids=[c[0] for c in CASES[:6]])
 def test_demand_job_matches_sql_on_odd_rows(spark, data_root, name, sql):
-    odd = f"{data_root}/../odd" if False else data_root.rstrip("/") + "/odd"
+    odd = data_root.rstrip("/") + "/odd"
     assert_matches_sql(getattr(D, name)(spark, odd), odd, sql)

@@ -78,3 +78,25 @@ def test_robust_scale_known_values(spark):
     assert got["y"] == (0.0, 1.0)
     scaled = T.robust_apply(df, stats, ["container_type", "direction"]).filter(F.col("container_type") == "x")
     assert sorted(round(r.scaled, 6) for r in scaled.collect()) == [-0.5, -0.166667, 0.166667, 2.5]
+
+
+def test_drop_collinear_keeps_full_rank(spark):
+    from teuflow.operators import collinear as C
+
+    rng = np.random.default_rng(1)
+    a, b = rng.normal(size=50), rng.normal(size=50)
+    rows = [(float(x), float(y), float(2 * x - y), float(x * y), 0.0) for x, y in zip(a, b)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, z double")
+    got = {r.column_name: r.kept for r in C.drop_collinear(df, ["a", "b", "c", "d", "z"]).collect()}
+    assert got == {"a": True, "b": True, "c": False, "d": True, "z": False}
+
+
+def test_stage_one_design_drops_one_slot(spark, sf001):
+    res = W.drop_collinear(spark, sf001).toPandas()
+    rows = W.with_split(W.hybrid_features(W.weekly_demand(spark, sf001))).filter(F.col("split") == "train")
+    slots = {(r.container_type, r.direction): r.n for r in
+             rows.groupBy("container_type", "direction").agg(F.countDistinct("season").alias("n")).collect()}
+    for key, g in res.groupby(["container_type", "direction"]):
+        kept = set(g[g.kept].column_name)
+        assert {"const", "trend"} <= kept
+        assert len([c for c in kept if c.startswith("slot_")]) == slots[key] - 1

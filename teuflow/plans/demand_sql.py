@@ -257,3 +257,13 @@ SELECT ship_date, sin(2 * pi() * wf) AS week_sin, cos(2 * pi() * wf) AS week_cos
        sin(2 * pi() * yf) AS year_sin, cos(2 * pi() * yf) AS year_cos, records
 FROM d
 """
+
+SEQUENCE_WINDOWS_SQL = f"""WITH {RECORDS_CTE},
+s AS (SELECT container_type, direction, week_start, containers AS target,
+             row_number() OVER w AS pos, count(*) OVER (PARTITION BY container_type, direction) AS n,
+             list(containers) OVER (w ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS "window"
+      FROM weekly WINDOW w AS (PARTITION BY container_type, direction ORDER BY week_start))
+SELECT container_type, direction, week_start, pos - 10 AS sample, "window", target,
+       CASE WHEN pos - 10 <= floor(0.8 * (n - 10)) THEN 'train' ELSE 'test' END AS split
+FROM s WHERE pos > 10
+"""

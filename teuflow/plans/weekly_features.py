@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from teuflow.functions.dates import cyclical
+from teuflow.operators import collinear as C
 from teuflow.operators import series as S
 from teuflow.operators import transformers as T
 from teuflow.operators import trend as TR
@@ -133,3 +134,20 @@ def ensemble_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     chapter_cols = [c for c in rows.columns if c.startswith("chapter_")]
     return rows.select(*SERIES, "week_start", "containers",
                        *[F.col(c).cast("double") for c in ENSEMBLE_NUMERIC], *chapter_cols)
+
+
+def stage_one_design(rows: DataFrame, period: int = 52) -> tuple[DataFrame, list[str]]:
+    """Constant, trend and one dummy per seasonal slot on weekly design rows."""
+    cols = ["const", "trend"] + [f"slot_{s}" for s in range(period)]
+    design = rows.withColumns({"const": F.lit(1.0), "trend": F.col("t").cast("double"),
+                               **{f"slot_{s}": (F.col("season") == s).cast("double") for s in range(period)}})
+    return design, cols
+
+
+def drop_collinear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stage-one design columns each series keeps on its training weeks:
+    with a constant, one seasonal dummy is always redundant, and slots a
+    series never trains on are empty."""
+    rows = with_split(hybrid_features(weekly_demand(spark, data_dir))).filter(F.col("split") == "train")
+    design, cols = stage_one_design(rows)
+    return C.drop_collinear(design, cols, SERIES)
