@@ -14,6 +14,11 @@ built in three steps:
 
 Lags reach across group boundaries only for the first rows of a group; those
 few values come from the last rows of earlier groups through a small join.
+
+The offset and boundary tables are small but their size depends on the data,
+so they are joined without a hint: adaptive execution measures them after
+their shuffle and broadcasts them only when they are under the broadcast
+threshold, falling back to a shuffle join otherwise.
 """
 
 from __future__ import annotations
@@ -21,7 +26,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from teuflow.operators.sizing import broadcast_if_small
 
 BUCKET_WIDTH = 1 << 20
 
@@ -45,7 +49,7 @@ def with_global_position(df: DataFrame, date_col: str = "ship_date", id_col: str
     offsets = (grp_off.join(day_off.select(date_col, "_day_off"), date_col)
                .select(date_col, "_bucket", "_group_n", (F.col("_day_off") + F.col("_grp_off")).alias("_offset"))
                .withColumn("_total", F.sum("_group_n").over(Window.partitionBy())))
-    joined = b.join(broadcast_if_small(offsets), [date_col, "_bucket"])
+    joined = b.join(offsets, [date_col, "_bucket"])
     w = Window.partitionBy(date_col, "_bucket").orderBy(id_col)
     return (joined.withColumn("_rn", F.row_number().over(w))
             .withColumn(position_col, (F.col("_offset") + F.col("_rn")).cast("long"))
@@ -67,7 +71,7 @@ def global_lags(positioned: DataFrame, col: str, n: int = 4, date_col: str = "sh
     fills = (heads.join(tails, "_src")
              .groupBy(id_col).agg(*[F.max(F.when(F.col("_k") == k, F.col("_val"))).alias(f"_fill{k}")
                                     for k in range(1, n + 1)]))
-    out = inner.join(broadcast_if_small(fills), id_col, "left")
+    out = inner.join(fills, id_col, "left")
     return out.withColumns({
         f"{prefix}{k}": F.when(F.col("_rn") > k, F.col(f"_in{k}")).otherwise(F.col(f"_fill{k}"))
         for k in range(1, n + 1)

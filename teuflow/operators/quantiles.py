@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from teuflow.operators.sizing import broadcast_if_small
+from teuflow.session import cut_lineage
 
 
 def approx_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float],
@@ -46,7 +47,9 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
     Returns one row per group and p: ``group, p, n, value``.
     """
     spark = df.sparkSession
-    rows = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    # The search makes several passes; materialise the two needed columns once.
+    rows = cut_lineage(df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
+                       .filter(F.col("v").isNotNull()))
     counts = {r.g: r.n for r in rows.groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()}
     # ranks needed per group (zero-based)
     wanted = {}
@@ -77,22 +80,39 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
             sketch[row.g] = row.qs
         all_probs = sorted({x for s in probs_by_group.values() for x in s})
         index = {p: i for i, p in enumerate(all_probs)}
-        brackets = []
+        per_group: dict = {}
         for g, r, lo, hi in req:
             qs = sketch[g]
-            a = qs[index[lo]] if lo > 0 else None
-            b = qs[index[hi]] if hi < 1 else None
-            brackets.append((g, r, a, b))
-        br = spark.createDataFrame(brackets, "g " + _type_of(rows, "g") + ", r long, a double, b double")
-        br = broadcast_if_small(br)
-        tagged = rows.join(br, "g")
-        below = F.col("a").isNotNull() & (F.col("v") < F.col("a"))
-        inside = (F.col("a").isNull() | (F.col("v") >= F.col("a"))) & (F.col("b").isNull() | (F.col("v") <= F.col("b")))
-        below_n = tagged.groupBy("g", "r").agg(F.count(F.when(below, 1)).alias("below"),
-                                              F.count(F.when(inside, 1)).alias("inside"))
-        vals = (tagged.filter(inside).groupBy("g", "r", "v").agg(F.count(F.lit(1)).alias("c")))
-        w = Window.partitionBy("g", "r").orderBy("v")
-        picked = (vals.join(below_n, ["g", "r"])
+            entry = per_group.setdefault(g, ([], [], []))
+            entry[0].append(r)
+            entry[1].append(qs[index[lo]] if lo > 0 else None)
+            entry[2].append(qs[index[hi]] if hi < 1 else None)
+        width_max = max(len(e[0]) for e in per_group.values())
+        # One row per group holding its bracket arrays: joining it does not
+        # replicate the values.
+        br = spark.createDataFrame([(g, *e) for g, e in per_group.items()],
+                                   "g " + _type_of(rows, "g") + ", r array<long>, a array<double>, b array<double>")
+        tagged = rows.join(F.broadcast(br), "g")
+
+        def lo_of(i):
+            return F.get(F.col("a"), i)
+
+        def hi_of(i):
+            return F.get(F.col("b"), i)
+
+        aggs = []
+        for i in range(width_max):
+            aggs.append(F.count(F.when(lo_of(i).isNotNull() & (F.col("v") < lo_of(i)), 1)).alias(f"below_{i}"))
+        below_counts = tagged.groupBy("g").agg(*aggs)
+        below_n = below_counts.select("g", F.posexplode(F.array(*[F.col(f"below_{i}") for i in range(width_max)]))
+                                .alias("i", "below"))
+        idx = F.filter(F.sequence(F.lit(0), F.size("r") - 1),
+                       lambda i: ((F.get(F.col("a"), i).isNull() | (F.col("v") >= F.get(F.col("a"), i)))
+                                  & (F.get(F.col("b"), i).isNull() | (F.col("v") <= F.get(F.col("b"), i)))))
+        vals = (tagged.select("g", "v", "r", F.explode(idx).alias("i"))
+                .groupBy("g", "i", "v").agg(F.count(F.lit(1)).alias("c"), F.first(F.col("r").getItem(F.col("i"))).alias("r")))
+        w = Window.partitionBy("g", "i").orderBy("v")
+        picked = (vals.join(below_n, ["g", "i"])
                   .withColumn("_hi", F.col("below") + F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
                   .withColumn("_lo", F.col("_hi") - F.col("c"))
                   .filter((F.col("_lo") <= F.col("r")) & (F.col("r") < F.col("_hi")))

@@ -12,6 +12,7 @@ from teuflow.operators import ordering as O
 from teuflow.operators import quantiles as Qn
 from teuflow.operators import transformers as T
 from teuflow.operators.sizing import broadcast_if_small
+from teuflow.session import cut_lineage
 from teuflow.sources import hs_codes as hs_src
 from teuflow.sources import shipments as ship_src
 from teuflow.sources.shipments import DOUBLE_COLUMNS, SHIPMENT_SCHEMA
@@ -167,7 +168,7 @@ def box_stats(long_df: DataFrame) -> DataFrame:
     Quartiles are exact (see :func:`teuflow.operators.quantiles.exact_quantiles`);
     whiskers and outliers are one more grouped aggregate.
     """
-    vals = long_df.filter(F.col("value").isNotNull())
+    vals = cut_lineage(long_df.filter(F.col("value").isNotNull()).select("feature", "value"))
     q = Qn.exact_quantiles(vals, "feature", "value", [0.25, 0.5, 0.75])
     wide = q.groupBy("feature").agg(
         F.first("n").alias("n"),
