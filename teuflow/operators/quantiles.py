@@ -110,7 +110,7 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
                        lambda i: ((F.get(F.col("a"), i).isNull() | (F.col("v") >= F.get(F.col("a"), i)))
                                   & (F.get(F.col("b"), i).isNull() | (F.col("v") <= F.get(F.col("b"), i)))))
         vals = (tagged.select("g", "v", "r", F.explode(idx).alias("i"))
-                .groupBy("g", "i", "v").agg(F.count(F.lit(1)).alias("c"), F.first(F.col("r").getItem(F.col("i"))).alias("r")))
+                .groupBy("g", "i", "v").agg(F.count(F.lit(1)).alias("c"), F.first(F.get(F.col("r"), F.col("i"))).alias("r")))
         w = Window.partitionBy("g", "i").orderBy("v")
         picked = (vals.join(below_n, ["g", "i"])
                   .withColumn("_hi", F.col("below") + F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))

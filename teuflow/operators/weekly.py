@@ -20,6 +20,9 @@ from teuflow.sources.shipments import WEATHER_COLUMNS
 
 SERIES = ("container_type", "direction")
 WEEK_KEY = SERIES + ("week_start",)
+# Shipment columns the weekly roll-up reads.
+ROLLUP_INPUT = ("ship_date", "direction", "container_code", "containers", "weight_kg", "distance_km",
+                "hs_code") + WEATHER_COLUMNS
 WEEKLY_COLUMNS = WEEK_KEY + ("containers", "weight_kg", "distance_km") + WEATHER_COLUMNS + ("hs_code", "hs_chapter")
 
 

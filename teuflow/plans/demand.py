@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from teuflow.functions.codes import HIGH_CUBE_DRY, container_type, hs_chapter, hs_code_text
 from teuflow.functions.dates import calendar_parts, cyclical, season_flags, week_fraction, week_start, year_fraction
 from teuflow.operators import series as S
-from teuflow.operators.weekly import SERIES, WEEKLY_COLUMNS, weekly_dominant_code as dominant_code_op, weekly_rollup
+from teuflow.operators.weekly import ROLLUP_INPUT, SERIES, WEEKLY_COLUMNS, weekly_dominant_code as dominant_code_op, weekly_rollup
 from teuflow.sources import hs_codes as hs_src
 from teuflow.sources import shipments as ship_src
 from teuflow.sources.shipments import WEATHER_COLUMNS
@@ -38,7 +38,7 @@ def ingest_hs_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly container demand per container type and direction."""
-    return weekly_rollup(ship_src.shipments(spark, data_dir)).select(*WEEKLY_COLUMNS)
+    return weekly_rollup(ship_src.shipments(spark, data_dir, ROLLUP_INPUT)).select(*WEEKLY_COLUMNS)
 
 
 def write_weekly_demand(weekly: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -54,7 +54,7 @@ def weekly_demand_lagged(spark: SparkSession, data_dir: str, container: str = HI
     The series filter sits on the shipment rows (``direction`` reaches the
     Parquet scan as a pushed filter), so only that series is aggregated.
     """
-    recs = ship_src.shipments(spark, data_dir).filter(F.col("direction") == direction)
+    recs = ship_src.shipments(spark, data_dir, ROLLUP_INPUT).filter(F.col("direction") == direction)
     recs = recs.filter(container_type("container_code") == F.lit(container))
     weekly = weekly_rollup(recs)
     lagged = S.weekly_lags(weekly, n=4)
@@ -65,12 +65,12 @@ def weekly_demand_lagged(spark: SparkSession, data_dir: str, container: str = HI
 
 def weekly_dominant_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent full commodity code per series week, with record counts."""
-    return dominant_code_op(ship_src.shipments(spark, data_dir))
+    return dominant_code_op(ship_src.shipments(spark, data_dir, ("ship_date", "direction", "container_code", "hs_code")))
 
 
 def container_type_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw container code, its label, and the records and containers behind it."""
-    recs = ship_src.records_once(spark, data_dir)
+    recs = ship_src.records_once(spark, data_dir, ("container_code", "containers"))
     return (recs.groupBy("container_code").agg(
         F.count(F.lit(1)).alias("records"),
         F.coalesce(F.sum("containers"), F.lit(0)).cast("long").alias("containers"))
@@ -80,7 +80,7 @@ def container_type_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hs_code_chapters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric commodity code with its code text, chapter and record count."""
-    recs = ship_src.records_once(spark, data_dir)
+    recs = ship_src.records_once(spark, data_dir, ("hs_code",))
     return (recs.groupBy("hs_code").agg(F.count(F.lit(1)).alias("records"))
             .withColumn("hs_code_text", hs_code_text("hs_code"))
             .withColumn("hs_chapter", hs_chapter("hs_code_text"))
@@ -192,7 +192,7 @@ def future_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipment_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar, season and cyclical features of every dated record."""
-    recs = ship_src.shipments(spark, data_dir).select("record_id", "ship_date")
+    recs = ship_src.shipments(spark, data_dir, ("ship_date",))
     cal = calendar_parts(recs.withColumn("week_start", week_start("ship_date")), "ship_date")
     cal = cal.withColumns(season_flags("month"))
     cal = cal.withColumns({**cyclical("month", 12, "month"), **cyclical("iso_week", 52, "week")})
@@ -202,7 +202,7 @@ def shipment_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fourier_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-order Fourier terms of the week and year for each shipping day."""
-    recs = ship_src.shipments(spark, data_dir)
+    recs = ship_src.shipments(spark, data_dir, ("ship_date",))
     days = recs.groupBy("ship_date").agg(F.count(F.lit(1)).alias("records"))
     days = days.withColumns({**cyclical(week_fraction("ship_date"), 1.0, "week"),
                              **cyclical(year_fraction("ship_date"), 1.0, "year")})

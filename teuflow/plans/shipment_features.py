@@ -40,7 +40,8 @@ def top_commodities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     The per-code totals are a map-side-combined aggregate; only one row per
     direction and code reaches the ranking window.
     """
-    recs = ship_src.records_once(spark, data_dir).filter(F.col("direction").isNotNull())
+    recs = ship_src.records_once(spark, data_dir, ("direction", "hs_code", "containers")).filter(
+        F.col("direction").isNotNull())
     totals = (recs.withColumn("hs_code_text", hs_code_text("hs_code"))
               .groupBy("direction", "hs_code_text")
               .agg(F.coalesce(F.sum("containers"), F.lit(0)).cast("long").alias("containers")))
@@ -90,7 +91,7 @@ def distinct_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _positioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = ship_src.shipments(spark, data_dir)
+    recs = ship_src.shipments(spark, data_dir, ("ship_date", "containers"))
     return O.with_global_position(recs)
 
 
@@ -114,7 +115,8 @@ def shipment_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipment-level features of every dated record, with the global split."""
-    recs = ship_src.shipments(spark, data_dir)
+    recs = ship_src.shipments(spark, data_dir, ("ship_date", "direction", "container_code", "containers",
+                                                "weight_kg", "distance_km", "hs_code"))
     pos = O.with_global_position(recs)
     lagged = O.global_lags(pos, "containers", 4)
     lookup = chapter_lookup(hs_src.read_hs_codes(spark, data_dir)).select(

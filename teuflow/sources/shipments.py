@@ -89,45 +89,61 @@ def clean_records(raw: DataFrame) -> DataFrame:
     """NaN to null in double columns and the ship date parsed.
 
     Keeps ``ship_date_raw`` for quarantine; ``ship_date`` becomes a date or null.
+    Works on any subset of the shipment columns.
     """
-    return raw.withColumns({
-        **{c: F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(F.col(c)) for c in DOUBLE_COLUMNS},
-        "ship_date_raw": F.col("ship_date"),
-        "ship_date": parse_date("ship_date"),
-    })
+    present = set(raw.columns)
+    out = {c: F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(F.col(c))
+           for c in DOUBLE_COLUMNS if c in present}
+    if "ship_date" in present:
+        out.update({"ship_date_raw": F.col("ship_date"), "ship_date": parse_date("ship_date")})
+    return raw.withColumns(out)
 
 
 def dedupe_records(raw: DataFrame) -> DataFrame:
-    """One row per record_id.  Redelivered copies are exact, so any copy serves.
+    """One row per record.
 
-    Planned as a partial and final hash aggregate on ``record_id``; unused
-    columns are pruned before the shuffle.
+    Redelivered copies are exact, so dropping duplicate rows is the same as
+    keeping one row per ``record_id``.  Deduplicating on whole rows plans as a
+    hash aggregate on grouping keys only, which lets filters on any column be
+    pushed below it to the Parquet scan; callers project the columns they
+    need first, so the shuffle carries only those.
     """
-    return raw.dropDuplicates(["record_id"])
+    return raw.dropDuplicates()
 
 
-def ingest_shipments(spark: SparkSession, data_dir: str) -> Ingested:
+def _columns(columns) -> tuple[str, ...]:
+    if columns is None:
+        return RAW_COLUMNS
+    return ("record_id",) + tuple(c for c in RAW_COLUMNS if c in set(columns) and c != "record_id")
+
+
+def ingest_shipments(spark: SparkSession, data_dir: str, columns=None) -> Ingested:
     """Clean, typed, deduplicated records and the quarantined undated ones."""
-    cleaned = clean_records(dedupe_records(read_shipment_records(spark, data_dir)))
-    clean = cleaned.filter(F.col("ship_date").isNotNull()).select(*RAW_COLUMNS)
+    cols = _columns(columns)
+    cleaned = clean_records(dedupe_records(read_shipment_records(spark, data_dir).select(*cols)))
+    clean = cleaned.filter(F.col("ship_date").isNotNull()).select(*cols)
     quarantine = (cleaned.filter(F.col("ship_date").isNull())
                   .select(*[F.col("ship_date_raw").alias("ship_date") if c == "ship_date" else F.col(c)
-                            for c in RAW_COLUMNS])
+                            for c in cols])
                   .withColumn("reason", F.when(F.col("ship_date").isNull(), F.lit("missing ship_date"))
                               .otherwise(F.lit("unreadable ship_date"))))
     return Ingested(clean, quarantine)
 
 
-def shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned shipment table (dated, deduplicated, NaN as null)."""
-    return ingest_shipments(spark, data_dir).clean
+def shipments(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """The cleaned shipment table (dated, deduplicated, NaN as null).
+
+    ``columns`` limits the table to those columns (``record_id`` is always
+    kept), so that deduplication shuffles only what a job reads.
+    """
+    return ingest_shipments(spark, data_dir, columns).clean
 
 
-def records_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def records_once(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """Raw records deduplicated by record_id, NaN as null, dates not required."""
-    raw = dedupe_records(read_shipment_records(spark, data_dir))
+    raw = dedupe_records(read_shipment_records(spark, data_dir).select(*_columns(columns)))
     return raw.withColumns({c: F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(F.col(c))
-                            for c in DOUBLE_COLUMNS})
+                            for c in DOUBLE_COLUMNS if c in raw.columns})
 
 
 def write_ingested(ingested: Ingested, out_dir: str, mode: str = "overwrite") -> None:
