@@ -36,6 +36,11 @@ def ingest_hs_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return hs_src.ingest_hs_codes(spark, data_dir).codes
 
 
+def hs_code_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code-list lines set aside because their code is not 2, 4 or 6 digits."""
+    return hs_src.ingest_hs_codes(spark, data_dir).quarantine
+
+
 def weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly container demand per container type and direction."""
     return weekly_rollup(ship_src.shipments(spark, data_dir, ROLLUP_INPUT)).select(*WEEKLY_COLUMNS)
