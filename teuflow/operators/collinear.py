@@ -17,17 +17,26 @@ from pyspark.sql import functions as F
 
 
 def gram_matrices(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> dict:
-    """X'X per group as numpy arrays, keyed by the group's key tuple."""
+    """X'X per group as numpy arrays, keyed by the group's key tuple.
+
+    Each row contributes its upper-triangle outer product as one vector, and
+    MLlib's ``Summarizer`` sums the vectors per group: one vector aggregate
+    instead of one scalar aggregate per pair of columns.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+
     cols = list(cols)
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    aggs = [F.sum(F.col(cols[i]).cast("double") * F.col(cols[j]).cast("double")).alias(f"g_{i}_{j}")
-            for i, j in pairs]
-    grouped = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+    products = ", ".join(f"CAST(`{cols[i]}` AS DOUBLE) * CAST(`{cols[j]}` AS DOUBLE)" for i, j in pairs)
+    prod = array_to_vector(F.expr(f"transform(array({products}), v -> coalesce(v, 0D))"))
+    rows = df.select(*keys, prod.alias("_p"))
+    grouped = (rows.groupBy(*keys) if keys else rows.groupBy()).agg(Summarizer.sum(F.col("_p")).alias("_s"))
     out = {}
     for row in grouped.collect():
+        sums = row["_s"].toArray()
         g = np.zeros((len(cols), len(cols)))
-        for i, j in pairs:
-            v = row[f"g_{i}_{j}"] or 0.0
+        for (i, j), v in zip(pairs, sums):
             g[i, j] = g[j, i] = v
         out[tuple(row[k] for k in keys)] = g
     return out

@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from teuflow.operators.sizing import broadcast_if_small
 from teuflow.operators.weekly import SERIES, WEEKLY_COLUMNS, series_records
 from teuflow.sources.shipments import SHIPMENT_SCHEMA, WEATHER_COLUMNS, clean_records, dedupe_records, read_shipment_records
 
@@ -101,16 +100,16 @@ class WeeklyDemandUpdater:
     def _unseen(self, raw: DataFrame, batch_id: int) -> DataFrame:
         """Records of the batch whose id no earlier batch has applied.
 
-        The batch's ids are broadcast (size-checked) into a semi-join over the
-        id log, so the large log is scanned once without a shuffle; the few
-        ids found are then removed from the batch.
+        The id log is semi-joined with the batch's ids, then the few ids found
+        are removed from the batch.  Both joins are left to adaptive
+        execution, which broadcasts the batch side when its measured size is
+        small and shuffles otherwise.
         """
         if not self._exists(self.ids):
             return raw
         log = self.spark.read.parquet(self.ids).filter(F.col("batch_id") != batch_id)
-        batch_ids = broadcast_if_small(raw.select("record_id"))
-        seen = log.join(batch_ids, "record_id", "left_semi").select("record_id").distinct()
-        return raw.join(broadcast_if_small(seen), "record_id", "left_anti")
+        seen = log.join(raw.select("record_id"), "record_id", "left_semi").select("record_id").distinct()
+        return raw.join(seen, "record_id", "left_anti")
 
     @staticmethod
     def _partial_sums(new: DataFrame) -> DataFrame:
@@ -126,7 +125,7 @@ class WeeklyDemandUpdater:
         """Recompute the weekly rows of the touched series from all partial sums."""
         keys = self.spark.createDataFrame(touched, "container_type string, direction int")
         parts = self.spark.read.parquet(self.parts).filter(F.col("batch_id") <= batch_id)
-        parts = parts.join(broadcast_if_small(keys), list(SERIES), "left_semi")
+        parts = parts.join(F.broadcast(keys), list(SERIES), "left_semi")  # one row per touched series
         per_code = parts.groupBy(*SERIES, "week_start", "hs_code_text").agg(
             *[F.sum(c).alias(c) for c in ["records", "containers_sum", "distance_sum",
                                           *[f"{m}_sum" for m in MEANS], *[f"{m}_n" for m in MEANS]]])
@@ -146,7 +145,7 @@ class WeeklyDemandUpdater:
 
 
 def replay(spark: SparkSession, records: DataFrame, updater: WeeklyDemandUpdater,
-           period: str = "quarter") -> WeeklyDemandUpdater:
+           period: str = "year") -> WeeklyDemandUpdater:
     """Feed an existing table through the updater in ``loaded_at`` order, one
     batch per ``period`` of arrival time.  Committed batches are skipped, so an
     interrupted replay resumes where it stopped."""
@@ -178,7 +177,7 @@ def start_stream(spark: SparkSession, source_path: str, state_path: str, checkpo
 
 
 def weekly_demand_incremental(spark: SparkSession, data_dir: str, state_path: str | None = None,
-                              period: str = "quarter") -> DataFrame:
+                              period: str = "year") -> DataFrame:
     """Build the weekly demand table incrementally from the shipment records,
     applied in arrival order, and return the resulting table."""
     from teuflow.session import scratch_path
