@@ -43,7 +43,8 @@ def read_hs_codes_csv(spark: SparkSession, path: str) -> DataFrame:
     partition so that ``line_no`` follows file order; the list is small by
     nature (one line per commodity code).
     """
-    text = (spark.read.option("header", True).option("inferSchema", False).csv(path)
+    text = (spark.read.option("header", True).option("inferSchema", False)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
             .coalesce(1))
     with_order = text.withColumn("line_no", F.monotonically_increasing_id() + 1)
     cols = []

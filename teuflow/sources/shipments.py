@@ -65,7 +65,8 @@ def read_shipments_csv(spark: SparkSession, path: str) -> DataFrame:
     shipment schema.  The unnamed first column becomes ``record_id``; a
     ``loaded_at`` column is read when present and null otherwise.
     """
-    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    text = (spark.read.option("header", True).option("inferSchema", False)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     names = text.columns
     renamed = {}
     for name in names:
