@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -56,19 +55,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
-
-    Used by iterative jobs (recursive forecasts, gradient training) whose
-    plans would otherwise grow with every step.  Reliable checkpoints survive
-    the loss of executors.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read
+    it back, dropping its lineage.
+
+    Used by iterative jobs (recursive forecasts, gradient training, multi-pass
+    quantile searches) whose plans would otherwise grow or be recomputed at
+    every step.  One write job materialises the frame (a reliable checkpoint
+    needs several), and the table on shared storage survives the loss of
+    executors.
     """
-    checkpoint_root(df.sparkSession)
-    # Persist first: writing a reliable checkpoint otherwise recomputes the input.
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
