@@ -41,15 +41,19 @@ def approx_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[floa
 
 
 def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float],
-                    accuracy: int = 100000, max_rounds: int = 6) -> DataFrame:
+                    accuracy: int = 100000, max_rounds: int = 6, materialize: bool = True) -> DataFrame:
     """Exact quantiles interpolated at zero-based position (n-1)p per group.
 
-    Returns one row per group and p: ``group, p, n, value``.
+    Returns one row per group and p: ``group, p, n, value``.  The search makes
+    several passes over ``df``; unless the caller passes a frame that is
+    already a written table (``materialize=False``), the two needed columns
+    are written once first.
     """
     spark = df.sparkSession
-    # The search makes several passes; materialise the two needed columns once.
-    rows = cut_lineage(df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
-                       .filter(F.col("v").isNotNull()))
+    rows = (df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
+            .filter(F.col("v").isNotNull()))
+    if materialize:
+        rows = cut_lineage(rows)
     counts = {r.g: r.n for r in rows.groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()}
     # ranks needed per group (zero-based)
     wanted = {}

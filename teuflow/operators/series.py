@@ -154,16 +154,17 @@ def describe_series(weekly: DataFrame, col: str = "containers", keys: Sequence[s
     ``percentile`` is exact and interpolates at (n-1)p; it keeps one series'
     weekly values, which the calendar bounds.
     """
-    return weekly.groupBy(*keys).agg(
+    out = weekly.groupBy(*keys).agg(
         F.count(col).alias("n"),
         F.avg(col).alias("mean"),
         F.stddev_samp(col).alias("std"),
         F.min(col).alias("min"),
-        F.percentile(col, 0.25).alias("q25"),
-        F.percentile(col, 0.5).alias("q50"),
-        F.percentile(col, 0.75).alias("q75"),
+        F.percentile(col, [0.25, 0.5, 0.75]).alias("_q"),
         F.max(col).alias("max"),
     )
+    return out.select(*keys, "n", "mean", "std", "min",
+                      *[F.get(F.col("_q"), i).alias(name) for i, name in enumerate(("q25", "q50", "q75"))],
+                      "max")
 
 
 def dominant_value(df: DataFrame, col: str, keys: Sequence[str] = SERIES,

@@ -171,7 +171,7 @@ def box_stats(long_df: DataFrame) -> DataFrame:
     whiskers and outliers are one more grouped aggregate.
     """
     vals = cut_lineage(long_df.filter(F.col("value").isNotNull()).select("feature", "value"))
-    q = Qn.exact_quantiles(vals, "feature", "value", [0.25, 0.5, 0.75])
+    q = Qn.exact_quantiles(vals, "feature", "value", [0.25, 0.5, 0.75], materialize=False)
     wide = q.groupBy("feature").agg(
         F.first("n").alias("n"),
         F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
