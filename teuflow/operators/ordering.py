@@ -59,23 +59,30 @@ def with_global_position(df: DataFrame, date_col: str = "ship_date", id_col: str
 def global_lags(positioned: DataFrame, col: str, n: int = 4, date_col: str = "ship_date",
                 id_col: str = "record_id", position_col: str = "position", prefix: str = "lag_") -> DataFrame:
     """``lag_k`` = ``col`` at position - k (null where absent), on a frame from
-    :func:`with_global_position`."""
+    :func:`with_global_position`.
+
+    Rows past the first ``n`` of their group find every lag inside the group,
+    so a window over the group gives them directly.  Only the first ``n`` rows
+    of each group need values from earlier groups; they look them up by
+    position among the few rows that can serve as sources (the first and last
+    ``n`` rows of every group), and the two parts are put back together with a
+    union, so the full table is never shuffled again.
+    """
     w = Window.partitionBy(date_col, "_bucket").orderBy(id_col)
-    inner = positioned.withColumns({f"_in{k}": F.lag(col, k).over(w) for k in range(1, n + 1)})
-    tails = (positioned.filter(F.col("_rn") > F.col("_group_n") - n)
-             .select(F.col(position_col).alias("_src"), F.col(col).alias("_val")))
-    heads = (positioned.filter(F.col("_rn") <= n)
-             .select(id_col, position_col, "_rn",
-                     F.explode(F.sequence(F.col("_rn"), F.lit(n))).alias("_k"))
-             .withColumn("_src", F.col(position_col) - F.col("_k")))
-    fills = (heads.join(tails, "_src")
-             .groupBy(id_col).agg(*[F.max(F.when(F.col("_k") == k, F.col("_val"))).alias(f"_fill{k}")
+    lag_cols = [f"{prefix}{k}" for k in range(1, n + 1)]
+    body = (positioned.withColumns({f"{prefix}{k}": F.lag(col, k).over(w) for k in range(1, n + 1)})
+            .filter(F.col("_rn") > n))
+    sources = (positioned.filter((F.col("_rn") <= n) | (F.col("_rn") > F.col("_group_n") - n))
+               .select(F.col(position_col).alias("_src"), F.col(col).alias("_val")))
+    wanted = positioned.filter(F.col("_rn") <= n).select(
+        id_col, F.col(position_col).alias("_pos"), F.explode(F.sequence(F.lit(1), F.lit(n))).alias("_k")) \
+        .withColumn("_src", F.col("_pos") - F.col("_k"))
+    fills = (wanted.join(sources, "_src", "left")
+             .groupBy(id_col).agg(*[F.max(F.when(F.col("_k") == k, F.col("_val"))).alias(f"{prefix}{k}")
                                     for k in range(1, n + 1)]))
-    out = inner.join(fills, id_col, "left")
-    return out.withColumns({
-        f"{prefix}{k}": F.when(F.col("_rn") > k, F.col(f"_in{k}")).otherwise(F.col(f"_fill{k}"))
-        for k in range(1, n + 1)
-    }).drop(*[f"_in{k}" for k in range(1, n + 1)], *[f"_fill{k}" for k in range(1, n + 1)])
+    heads = positioned.filter(F.col("_rn") <= n).join(fills, id_col, "left")
+    columns = [*positioned.columns, *lag_cols]
+    return body.select(*columns).unionByName(heads.select(*columns))
 
 
 def drop_position_helpers(df: DataFrame) -> DataFrame:
