@@ -40,14 +40,23 @@ def approx_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[floa
             .select(group, "p", "n", "value"))
 
 
+# Sketch accuracy of the bracketing step: a bracket holds about
+# 2 n / accuracy rows, which are ranked in one task.
+MIN_ACCURACY = 10_000
+MAX_ACCURACY = 500_000
+BRACKET_ROWS = 1_000_000
+
+
 def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float],
-                    accuracy: int = 100000, max_rounds: int = 6, materialize: bool = True) -> DataFrame:
+                    accuracy: int | None = None, max_rounds: int = 6, materialize: bool = True) -> DataFrame:
     """Exact quantiles interpolated at zero-based position (n-1)p per group.
 
     Returns one row per group and p: ``group, p, n, value``.  The search makes
     several passes over ``df``; unless the caller passes a frame that is
     already a written table (``materialize=False``), the two needed columns
-    are written once first.
+    are written once first.  ``accuracy`` defaults to the smallest sketch
+    accuracy that keeps each bracket near ``BRACKET_ROWS`` rows for the
+    largest group (at least ``MIN_ACCURACY``, at most ``MAX_ACCURACY``).
     """
     spark = df.sparkSession
     rows = (df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
@@ -55,6 +64,9 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
     if materialize:
         rows = cut_lineage(rows)
     counts = {r.g: r.n for r in rows.groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if accuracy is None:
+        largest = max(counts.values(), default=0)
+        accuracy = min(MAX_ACCURACY, max(MIN_ACCURACY, math.ceil(2 * largest / BRACKET_ROWS)))
     # ranks needed per group (zero-based)
     wanted = {}
     for g, n in counts.items():
