@@ -19,7 +19,7 @@ from teuflow.llm.common import blocks_of, packed, read_table, shard_count, split
     worker_store
 from teuflow.session import cut_lineage
 
-BAGS = ("block string, shard int, words array<string>, slots binary, "
+BAGS = ("block string, shard int, words binary, slots binary, "
         "doc_id array<bigint>, n_bytes array<bigint>, sizes binary, codes binary, times binary")
 SPACES = str.maketrans({"\n": " ", "\t": " ", "\r": " "})
 
@@ -48,6 +48,11 @@ def read_tokenizer(path: str) -> str:
     return definition
 
 
+def steps(codes: np.ndarray) -> np.ndarray:
+    """Differences between neighbours; mostly small, so they compress well."""
+    return np.diff(codes, prepend=codes.dtype.type(0))
+
+
 def _bag_block(block: str, batch: pa.RecordBatch, shards: int) -> Iterator[dict]:
     """One row with the block's per-document pre-token frequencies, and one
     row per shard with the block's distinct pre-tokens."""
@@ -57,21 +62,23 @@ def _bag_block(block: str, batch: pa.RecordBatch, shards: int) -> Iterator[dict]
         text = text or ""
         bag = Counter(text.translate(SPACES).split(" ") if text else ())
         bag.pop("", None)
-        codes.append(np.fromiter((slot.setdefault(w, len(slot)) for w in bag), np.int32, len(bag)))
-        times.append(np.fromiter(bag.values(), np.int32, len(bag)))
+        code = np.fromiter((slot.setdefault(w, len(slot)) for w in bag), np.int32, len(bag))
+        order = np.argsort(code)
+        codes.append(code[order])
+        times.append(np.fromiter(bag.values(), np.int32, len(bag))[order])
         sizes.append(len(bag))
         n_bytes.append(len(text.encode()))
     none = {"words": None, "slots": None, "doc_id": None, "n_bytes": None, "sizes": None, "codes": None, "times": None}
     yield none | {"block": block, "shard": -1, "doc_id": batch.column("doc_id").to_pylist(), "n_bytes": n_bytes,
-                  "sizes": packed(np.array(sizes, np.int32)), "codes": packed(np.concatenate(codes)),
+                  "sizes": packed(np.array(sizes, np.int32)), "codes": packed(steps(np.concatenate(codes))),
                   "times": packed(np.concatenate(times))}
     words = list(slot)
     shard = np.fromiter((zlib.crc32(w.encode()) % shards for w in words), np.int32, len(words))
     order = np.argsort(shard, kind="stable")
     starts = split_sorted(shard[order])
     for part in np.split(order, starts[1:]) if len(order) else ():
-        yield none | {"block": block, "shard": int(shard[part[0]]), "words": [words[i] for i in part],
-                      "slots": packed(part.astype(np.int32))}
+        yield none | {"block": block, "shard": int(shard[part[0]]), "slots": packed(steps(part.astype(np.int32))),
+                      "words": packed(np.frombuffer(" ".join([words[i] for i in part]).encode(), np.uint8))}
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -91,7 +98,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     shards = shard_count(spark)
-    schema = pa.schema([("block", pa.string()), ("shard", pa.int32()), ("words", pa.list_(pa.string())),
+    schema = pa.schema([("block", pa.string()), ("shard", pa.int32()), ("words", pa.binary()),
                         ("slots", pa.binary()), ("doc_id", pa.list_(pa.int64())), ("n_bytes", pa.list_(pa.int64())),
                         ("sizes", pa.binary()), ("codes", pa.binary()), ("times", pa.binary())])
 
@@ -105,25 +112,25 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def count_pieces(table: pa.Table) -> pa.Table:
         tok = load_tokenizer(definition.value)
-        lists = table.column("words").combine_chunks()
-        words = lists.flatten().dictionary_encode()
+        lists = [unpacked(x, np.uint8).tobytes().decode().split(" ") for x in table.column("words").to_pylist()]
+        words = pa.array([w for part in lists for w in part], pa.string()).dictionary_encode()
         pieces = np.zeros(len(words.dictionary), np.int32)
         for at in range(0, len(pieces), 4096):
             encoded = tok.encode_batch_fast(words.dictionary[at:at + 4096].to_pylist(), add_special_tokens=False)
             pieces[at:at + 4096] = [len(e) for e in encoded]
         counts = pieces[words.indices.to_numpy()]
-        ends = np.cumsum(lists.value_lengths().to_numpy())
+        ends = np.cumsum([len(part) for part in lists])
         return pa.table({"block": table.column("block"), "slots": table.column("slots"),
                          "pieces": [packed(x) for x in np.split(counts, ends[:-1])]})
 
     def add_up(docs_of: pa.Table, answers: pa.Table) -> pa.Table:
-        slots = [unpacked(x, np.int32) for x in answers.column("slots").to_pylist()]
+        slots = [np.cumsum(unpacked(x, np.int32)) for x in answers.column("slots").to_pylist()]
         pieces = np.zeros(sum(map(len, slots)), np.int64)
         for at, n in zip(slots, answers.column("pieces").to_pylist()):
             pieces[at] = unpacked(n, np.int32)
         row = docs_of.to_pylist()[0]
         sizes = unpacked(row["sizes"], np.int32)
-        tokens = np.concatenate(([0], np.cumsum(pieces[unpacked(row["codes"], np.int32)]
+        tokens = np.concatenate(([0], np.cumsum(pieces[np.cumsum(unpacked(row["codes"], np.int32))]
                                                 * unpacked(row["times"], np.int32))))
         ends = np.cumsum(sizes)
         return pa.table({"doc_id": pa.array(row["doc_id"], pa.int64()), "n_bytes": pa.array(row["n_bytes"], pa.int64()),
