@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teuflow.llm.common import blocks_of, packed, read_table, unpacked
+from teuflow.llm.common import BLOCK_DOCS, blocks_of, packed, read_table, unpacked
 from teuflow.session import cut_lineage
 
 BITS = 20
@@ -68,9 +68,9 @@ def grams(codes: np.ndarray, order: int) -> np.ndarray:
     return key
 
 
-def vocabulary(trusted: DataFrame, min_share: float) -> dict[str, int]:
-    """Words that make up at least ``min_share`` of all trusted words; there
-    can be at most ``1 / min_share`` of them."""
+def vocabulary(docs: DataFrame, min_share: float) -> dict[str, int]:
+    """Words that make up at least ``min_share`` of all words; there can be at
+    most ``1 / min_share`` of them."""
     def count(batches: Iterator[pa.RecordBatch]):
         from collections import Counter
 
@@ -84,7 +84,7 @@ def vocabulary(trusted: DataFrame, min_share: float) -> dict[str, int]:
             yield pa.RecordBatch.from_pydict({"word": pa.array(["", *kept], pa.string()),
                                               "n": pa.array([total, *kept.values()], pa.int64())})
 
-    counts = cut_lineage(trusted.select("text").mapInArrow(count, "word string, n bigint")
+    counts = cut_lineage(docs.select("text").mapInArrow(count, "word string, n bigint")
                          .groupBy("word").agg(F.sum("n").alias("n")))
     total = counts.where("word = ''").agg(F.sum("n")).first()[0] or 0
     kept = counts.where((F.col("word") != "") & (F.col("n") >= min_share * total)).orderBy("word").collect()
@@ -129,25 +129,40 @@ def kneser_ney(counts: DataFrame, order: int, size: int) -> DataFrame:
 def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share: float = 1e-4) -> DataFrame:
     """``(doc_id, lang, n_words, perplexity)`` for every row of ``docs``.
 
-    ``trusted (text)`` trains the model.  Documents are read in blocks: a
-    block joins each of its distinct n-grams once with the model's counts,
-    which stay spread over the cluster, and then scores its documents.  A text
+    ``trusted (doc_id)`` names the documents that train the model.  Texts are
+    turned into small symbols once, and only those are joined and shuffled.
+    Documents are scored in blocks: a block joins each of its distinct n-grams
+    once with the model's counts, which stay spread over the cluster.  A text
     without words has no perplexity (null).
     """
     if order not in (2, 3):
         raise ValueError("order must be 2 or 3")
     spark = docs.sparkSession
-    known = vocabulary(trusted, min_share)
+    known = vocabulary(docs, min_share)
     words = spark.sparkContext.broadcast(known)
 
-    def count(batches):
+    def encode(batches):
         for batch in blocks_of(batches):
             classes: dict[str, int] = {}
-            keys = [grams(symbols(t, words.value, classes), order) for t in batch.column("text").to_pylist()]
-            gram, n = np.unique(np.concatenate(keys), return_counts=True)
+            codes = [symbols(t, words.value, classes) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("lang"), pa.array([packed(c.astype(np.int32)) for c in codes], pa.binary())],
+                names=["doc_id", "lang", "codes"])
+
+    def batches_of(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK_DOCS):
+                part = batch.slice(at, BLOCK_DOCS)
+                yield part, [unpacked(x, np.int32).astype(np.int64) for x in part.column("codes").to_pylist()]
+
+    def count(batches):
+        for _, codes in batches_of(batches):
+            gram, n = np.unique(np.concatenate([grams(c, order) for c in codes]), return_counts=True)
             yield pa.RecordBatch.from_pydict({"gram": gram, "n": n})
 
-    counts = trusted.select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    texts = cut_lineage(docs.select("doc_id", "lang", "text").mapInArrow(encode, "doc_id bigint, lang string, codes binary"))
+    counts = (texts.join(trusted, "doc_id", "left_semi").select("codes").mapInArrow(count, "gram bigint, n bigint")
+              .groupBy("gram").agg(F.sum("n").alias("n")))
     size = FIRST_WORD + len(known)
     model = kneser_ney(counts, order, size)
 
@@ -167,9 +182,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
         from pyspark import TaskContext
 
         task = TaskContext.get().partitionId()
-        for k, batch in enumerate(blocks_of(batches)):
-            classes: dict[str, int] = {}
-            codes = [symbols(t, words.value, classes) for t in batch.column("text").to_pylist()]
+        for k, (batch, codes) in enumerate(batches_of(batches)):
             sizes = np.array([len(c) for c in codes], np.int32)
             codes = np.concatenate(codes)
             keys = keys_of(codes, sizes)
@@ -204,7 +217,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
                          "n_words": pa.array(sizes, pa.int64()),
                          "perplexity": pa.array(np.exp(mean), pa.float64(), mask=sizes == 0)})
 
-    blocks = cut_lineage(docs.select("doc_id", "lang", "text").mapInArrow(
+    blocks = cut_lineage(texts.mapInArrow(
         block, "block string, grams array<bigint>, doc_id array<bigint>, lang array<string>, sizes binary, codes binary"))
     found = blocks.select(F.col("block").alias("asked_by"), F.explode("grams").alias("gram")).join(model, "gram")
     return (blocks.drop("grams").groupBy("block").cogroup(found.groupBy("asked_by"))
@@ -228,9 +241,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, order: int = 2, min_sha
     Repeated rows are judged one by one; other columns are ignored.
     """
     good = labels.where("quality = 1 and toxic = 0").select("doc_id").distinct()
-    docs = docs.select("doc_id", "lang", "text")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    scores = cut_lineage(perplexities(docs, docs.join(good.where(~held_out), "doc_id", "left_semi"), order, min_share))
+    scores = cut_lineage(perplexities(docs, good.where(~held_out), order, min_share))
     judged = scores.join(good.where(held_out), "doc_id", "left_semi").where("perplexity is not null")
     stats = [F.percentile_approx("perplexity", 0.5, 10000).alias("typical"),
              (F.percentile_approx("perplexity", quantile, 10000) * slack).alias("limit")]
