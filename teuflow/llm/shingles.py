@@ -73,21 +73,29 @@ def needed(n, similarity: float):
     return np.ceil(n * similarity - 1e-9)
 
 
-def rarity(docs: DataFrame, width: int) -> np.ndarray:
-    """How often shingles occur over all documents, summed in a fixed number
-    of slots by the shingle's leading bits.
+def survey(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
+    """The documents' classes ``(doc_id, class, n)``, and how often shingles
+    occur over all documents, summed in a fixed number of slots by the
+    shingle's leading bits.
 
     Collisions only blur the order of rare shingles; a frequent passage stands
-    out.  The table's size doesn't depend on the data.
+    out.  The size of the sums doesn't depend on the data.
     """
     def count(batches):
         seen = np.zeros(1 << SKETCH_BITS, np.uint32)
         for batch in batches:
-            sets = [shingles >> np.uint64(64 - SKETCH_BITS) for _, shingles in sets_of(batch, width)]
-            if sets:
-                seen += np.bincount(np.concatenate(sets).astype(np.int64), minlength=len(seen)).astype(np.uint32)
-        yield pa.RecordBatch.from_pydict({"part": np.arange(16, dtype=np.int32),
-                                          "seen": [packed(x) for x in np.split(seen, 16)]})
+            sets = [shingles for _, shingles in sets_of(batch, width)]
+            if not sets:
+                continue
+            slots = np.concatenate(sets) >> np.uint64(64 - SKETCH_BITS)
+            seen += np.bincount(slots.astype(np.int64), minlength=len(seen)).astype(np.uint32)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id"), "class": pa.array([class_of(x) if len(x) else None for x in sets], pa.int64()),
+                "n": pa.array([len(x) for x in sets], pa.int64()), "part": pa.nulls(len(sets), pa.int32()),
+                "seen": pa.nulls(len(sets), pa.binary())})
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": pa.nulls(16, pa.int64()), "class": pa.nulls(16, pa.int64()), "n": pa.nulls(16, pa.int64()),
+            "part": np.arange(16, dtype=np.int32), "seen": [packed(x) for x in np.split(seen, 16)]})
 
     def add(parts: pa.Table) -> pa.Table:
         total = np.zeros((1 << SKETCH_BITS) // 16, np.int64)
@@ -95,73 +103,56 @@ def rarity(docs: DataFrame, width: int) -> np.ndarray:
             total += unpacked(x.as_py(), np.uint32)
         return pa.table({"part": parts.column("part")[:1], "seen": [total.tobytes()]})
 
-    parts = (docs.select("text").mapInArrow(count, "part int, seen binary").groupBy("part")
+    both = cut_lineage(docs.mapInArrow(count, "doc_id bigint, class bigint, n bigint, part int, seen binary"))
+    parts = (both.where("part is not null").select("part", "seen").groupBy("part")
              .applyInArrow(add, "part int, seen binary").orderBy("part").collect())
-    if not parts:
-        return np.zeros(1 << SKETCH_BITS, np.int64)
-    return np.concatenate([np.frombuffer(row.seen, np.int64) for row in parts])
+    often = np.concatenate([np.frombuffer(row.seen, np.int64) for row in parts]) if parts else np.zeros(
+        1 << SKETCH_BITS, np.int64)
+    return both.where("part is null").select("doc_id", "class", "n"), often
 
 
-def shared_columns(docs: DataFrame, width: int, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """The documents' classes ``(doc_id, class, n)``, and the entries
-    ``(shingle, class, n, first)`` of deciding columns that more than one
-    class has; ``first`` is the column's smallest class."""
+def shared_columns(docs: DataFrame, often: np.ndarray, width: int, similarity: float) -> DataFrame:
+    """The entries ``(shingle, class, first)`` of deciding columns that more
+    than one class has; ``first`` is the column's smallest class."""
     spark = docs.sparkSession
-    seen = spark.sparkContext.broadcast(rarity(docs, width))
+    seen = spark.sparkContext.broadcast(often)
     shards = shard_count(spark)
 
     def entries(batches):
         for batch in blocks_of(batches):
-            ids, classes, sizes = batch.column("doc_id").to_pylist(), [], []
-            columns, owners, lengths, met = [], [], [], set()
+            columns, owners, met = [], [], set()
             for _, shingles in sets_of(batch, width):
-                n = len(shingles)
-                sizes.append(n)
-                classes.append(class_of(shingles) if n else None)
-                if not n or classes[-1] in met:
+                n, own = len(shingles), class_of(shingles)
+                if not n or own in met:
                     continue
-                met.add(classes[-1])
-                often = seen.value[(shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
-                rarest = shingles[np.lexsort((shingles, often))[:n - int(needed(n, similarity)) + 1]]
-                columns.append(rarest)
-                owners.append(np.full(len(rarest), classes[-1], np.int64))
-                lengths.append(np.full(len(rarest), n, np.int32))
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array(ids, pa.int64()), "class": pa.array(classes, pa.int64()),
-                "n": pa.array(sizes, pa.int64()), "shard": pa.array([-1] * len(ids), pa.int32()),
-                "columns": pa.nulls(len(ids), pa.binary())})
+                met.add(own)
+                times = seen.value[(shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
+                columns.append(shingles[np.lexsort((shingles, times))[:n - int(needed(n, similarity)) + 1]])
+                owners.append(np.full(len(columns[-1]), own, np.int64))
             if not columns:
                 continue
-            columns, owners, lengths = map(np.concatenate, (columns, owners, lengths))
+            columns, owners = np.concatenate(columns), np.concatenate(owners)
             shard = (columns % np.uint64(shards)).astype(np.int32)
             order = np.argsort(shard, kind="stable")
             starts = split_sorted(shard[order])
-            groups = np.split(order, starts[1:])
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.nulls(len(groups), pa.int64()), "class": pa.nulls(len(groups), pa.int64()),
-                "n": pa.nulls(len(groups), pa.int64()), "shard": shard[order[starts]],
-                "columns": pa.array([columns[g].tobytes() + owners[g].tobytes() + lengths[g].tobytes()
-                                     for g in groups], pa.binary())})
+            yield pa.RecordBatch.from_pydict({"shard": shard[order[starts]], "columns": pa.array(
+                [columns[g].tobytes() + owners[g].tobytes() for g in np.split(order, starts[1:])], pa.binary())})
 
     def meet(table: pa.Table) -> pa.Table:
-        rows = [(x, len(x) // 20) for x in table.column("columns").to_pylist()]
+        rows = [(x, len(x) // 16) for x in table.column("columns").to_pylist()]
         column = np.concatenate([np.frombuffer(x, np.int64, n) for x, n in rows])
         owner = np.concatenate([np.frombuffer(x, np.int64, n, 8 * n) for x, n in rows])
-        size = np.concatenate([np.frombuffer(x, np.int32, n, 16 * n) for x, n in rows])
         order = np.lexsort((owner, column))
-        column, owner, size = column[order], owner[order], size[order]
+        column, owner = column[order], owner[order]
         new = np.concatenate(([True], (column[1:] != column[:-1]) | (owner[1:] != owner[:-1])))
-        column, owner, size = column[new], owner[new], size[new]
+        column, owner = column[new], owner[new]
         starts = split_sorted(column)
         runs = np.diff(np.append(starts, len(column)))
         keep = np.repeat(runs > 1, runs)
-        return pa.table({"shingle": column[keep], "class": owner[keep], "n": size[keep].astype(np.int64),
-                         "first": np.repeat(owner[starts], runs)[keep]})
+        return pa.table({"shingle": column[keep], "class": owner[keep], "first": np.repeat(owner[starts], runs)[keep]})
 
-    both = cut_lineage(docs.mapInArrow(entries, "doc_id bigint, class bigint, n bigint, shard int, columns binary"))
-    columns = (both.where("shard >= 0").select("shard", "columns").groupBy("shard")
-               .applyInArrow(meet, "shingle bigint, class bigint, n bigint, first bigint"))
-    return both.where("shard = -1").select("doc_id", "class", "n"), cut_lineage(columns)
+    return cut_lineage(docs.select("text").mapInArrow(entries, "shard int, columns binary").groupBy("shard")
+                       .applyInArrow(meet, "shingle bigint, class bigint, first bigint"))
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -188,9 +179,9 @@ def link_shingle_sets(docs: DataFrame, width: int = 5, similarity: float = 0.75)
     Two documents link when their sets of ``width``-word shingles have a
     Jaccard similarity of at least ``similarity``; ``component_id`` is the
     smallest id reachable by links.  Texts without words (or null) have no
-    shingles and stand alone.  Null ids are kept, and a group of null ids
-    only has a null component; repeated rows link like any others; other
-    columns are ignored.
+    shingles and stand alone.  Rows with a null id are kept, and link only
+    where another row with an id has the same set; repeated rows link like any
+    others; other columns are ignored.
 
     Equal sets are one class throughout, so exact copies add no pairs.  First
     every class is compared with the class that most often heads its columns,
@@ -198,7 +189,8 @@ def link_shingle_sets(docs: DataFrame, width: int = 5, similarity: float = 0.75)
     that share columns but are still in different groups are compared.
     """
     docs = docs.select("doc_id", "text")
-    documents, entries = shared_columns(docs, width, similarity)
+    documents, often = survey(docs, width)
+    entries = shared_columns(docs, often, width, similarity)
 
     def write_sets(batches):
         for batch in batches:
@@ -216,8 +208,10 @@ def link_shingle_sets(docs: DataFrame, width: int = 5, similarity: float = 0.75)
     links = cut_lineage(similar_pairs(heads, sets, similarity))
     groups = connected_components(links)
 
-    grouped = cut_lineage(entries.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
-        "shingle", "class", "n", F.coalesce("component", "class").alias("group")))
+    sizes = documents.join(chosen.select("class"), "class", "left_semi").select("class", "n").distinct()
+    placed = sizes.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
+        "class", "n", F.coalesce("component", "class").alias("group"))
+    grouped = cut_lineage(entries.join(placed, "class").select("shingle", "class", "n", "group"))
     mixed = grouped.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y")
     apart = grouped.join(mixed.select("shingle"), "shingle", "left_semi")
     a, b = (apart.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("class", "n", "group")]) for s in "ab")
