@@ -198,30 +198,33 @@ def link_shingle_sets(docs: DataFrame, width: int = 5, similarity: float = 0.75)
             yield pa.RecordBatch.from_pydict({"class": pa.array([class_of(x) for x in sets], pa.int64()),
                                               "shingles": pa.array([x.tobytes() for x in sets], pa.binary())})
 
-    chosen = (documents.join(entries.select("class").distinct(), "class").where("doc_id is not null")
-              .groupBy("class").agg(F.min("doc_id").alias("doc_id")))
-    sets = cut_lineage(docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select("text").mapInArrow(
-        write_sets, "class bigint, shingles binary").dropDuplicates(["class"]))
-
-    heads = (entries.where("class != first").groupBy("class", "first").count()
-             .groupBy(F.col("class").alias("a")).agg(F.max_by("first", F.struct("count", "first")).alias("b")))
-    links = cut_lineage(similar_pairs(heads, sets, similarity))
+    classes = cut_lineage(documents.where("doc_id is not null").groupBy("class", "n").agg(F.min("doc_id").alias("doc_id"))
+                          .join(entries.select("class").distinct(), "class"))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """Pairs that are similar, among ``(a, b, count)`` whose counts can reach the bound."""
+        sized = (pairs.join(classes.select(F.col("class").alias("a"), F.col("n").alias("n_a")), "a")
+                 .join(classes.select(F.col("class").alias("b"), F.col("n").alias("n_b")), "b"))
+        rest = F.greatest(*[F.ceil(F.col(n) * similarity - 1e-9) - 1 for n in ("n_a", "n_b")])
+        least = (F.col("n_a") + F.col("n_b")) * (similarity / (1 + similarity))
+        able = cut_lineage(sized.where(F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b"))
+                           .where(F.col("count") + rest >= least - 1e-9).select("a", "b"))
+        members = able.select(F.col("a").alias("class")).unionAll(able.select("b")).distinct()
+        chosen = cut_lineage(classes.join(members, "class", "left_semi").select("doc_id"))
+        sets = cut_lineage(docs.join(chosen, "doc_id", "left_semi").select("text").mapInArrow(
+            write_sets, "class bigint, shingles binary").dropDuplicates(["class"]))
+        return cut_lineage(similar_pairs(able, sets, similarity))
+
+    links = verified(entries.where("class != first").groupBy("class", "first").count()
+                     .groupBy(F.col("class").alias("a")).agg(F.max_by("first", F.struct("count", "first")).alias("b"),
+                                                             F.max("count").alias("count")))
     groups = connected_components(links)
-
-    sizes = documents.join(chosen.select("class"), "class", "left_semi").select("class", "n").distinct()
-    placed = sizes.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
-        "class", "n", F.coalesce("component", "class").alias("group"))
-    grouped = cut_lineage(entries.join(placed, "class").select("shingle", "class", "n", "group"))
+    grouped = cut_lineage(entries.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
+        "shingle", "class", F.coalesce("component", "class").alias("group")))
     mixed = grouped.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y")
     apart = grouped.join(mixed.select("shingle"), "shingle", "left_semi")
-    a, b = (apart.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("class", "n", "group")]) for s in "ab")
-    union = (F.col("n_a") + F.col("n_b")) / (1 + similarity)
-    rest = F.greatest(*[F.ceil(F.col(n) * similarity - 1e-9) - 1 for n in ("n_a", "n_b")])
-    pairs = (a.join(b, "shingle").where("group_a < group_b")
-             .where(F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b"))
-             .groupBy(F.col("class_a").alias("a"), F.col("class_b").alias("b"), "n_a", "n_b").count()
-             .where(F.col("count") + rest >= union * similarity - 1e-9))
-    links = links.unionAll(similar_pairs(pairs, sets, similarity))
+    a, b = (apart.select("shingle", F.col("class").alias(s), F.col("group").alias(f"group_{s}")) for s in "ab")
+    links = links.unionAll(verified(a.join(b, "shingle").where("group_a < group_b").groupBy("a", "b").count()))
     groups = connected_components(links)
 
     placed = cut_lineage(documents.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
