@@ -151,7 +151,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
         task = TaskContext.get().partitionId()
         for k, batch in enumerate(blocks_of(batches)):
-            texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
+            texts = [packed(np.frombuffer((t or "").encode(), np.uint8)) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_pydict({"block": [f"{task}-{k}"] * len(texts), "doc_id": batch.column("doc_id"),
                                               "text": pa.array(texts, pa.binary())})
 
@@ -161,6 +161,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         for batch in batches:
             by_block: dict = {}
             for block, text in zip(batch.column("block").to_pylist(), batch.column("text").to_pylist()):
+                text = unpacked(text, np.uint8).tobytes()
                 by_block.setdefault(block, []).append(np.unique(runs_of(text, length)[0]))
             for block, found in by_block.items():
                 anchor, times = np.unique(np.concatenate(found), return_counts=True)
@@ -194,7 +195,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         number_of: dict[bytes, int] = {}
         owner, shard, rows = [], [], []
         block = texts.column("block")[0].as_py() if len(texts) else None
-        for doc, text in zip(texts.column("doc_id").to_pylist(), texts.column("text").to_pylist()):
+        for doc, stored in zip(texts.column("doc_id").to_pylist(), texts.column("text").to_pylist()):
+            text = unpacked(stored, np.uint8).tobytes()
             anchor, start, end = runs_of(text, length)
             anchor = anchor >> np.uint64(1)
             hit = np.flatnonzero(wanted[np.searchsorted(wanted, anchor)] == anchor)
@@ -209,13 +211,13 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 elif rank < owner[k]:
                     owner[k] = rank
                 numbers.append(k)
-            rows.append({"block": block, "shard": -1, "doc_id": doc, "text": text,
+            rows.append({"block": block, "shard": -1, "doc_id": doc, "text": stored,
                          "starts": start[hit].astype(np.int64).tobytes(), "numbers": np.array(numbers, np.int64).tobytes()})
         passages, owner, shard = list(number_of), np.array(owner, np.int64), np.array(shard, np.int64)
         order = np.argsort(shard, kind="stable")
         for part in np.split(order, split_sorted(shard[order])[1:]) if len(order) else ():
             rows.append({"block": block, "shard": int(shard[part[0]]), "doc_id": None,
-                         "text": bytes([SEPARATOR]).join(passages[i] for i in part),
+                         "text": packed(np.frombuffer(bytes([SEPARATOR]).join(passages[i] for i in part), np.uint8)),
                          "starts": owner[part].tobytes(), "numbers": part.astype(np.int64).tobytes()})
         return pa.Table.from_pylist(rows, schema=pa.schema([
             ("block", pa.string()), ("shard", pa.int32()), ("doc_id", pa.int64()), ("text", pa.binary()),
@@ -223,7 +225,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def find(table: pa.Table) -> pa.Table:
         """The first owner at each place of every passage sent to a shard."""
-        lists = [x.split(bytes([SEPARATOR])) for x in table.column("text").to_pylist()]
+        lists = [unpacked(x, np.uint8).tobytes().split(bytes([SEPARATOR])) for x in table.column("text").to_pylist()]
         number_of: dict[bytes, int] = {}
         at = [np.array([number_of.setdefault(s, len(number_of)) for s in strings]) for strings in lists]
         least = np.full(len(number_of), LAST)
@@ -242,7 +244,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                               np.split(unpacked(row["owners"], np.int64), ends[:-1])))
         rows = []
         for row in texts.to_pylist():
-            text, doc = np.frombuffer(row["text"], np.uint8), LAST if row["doc_id"] is None else row["doc_id"]
+            text, doc = unpacked(row["text"], np.uint8), LAST if row["doc_id"] is None else row["doc_id"]
             change = np.zeros(len(text) + 1, np.int64)
             for start, k in zip(np.frombuffer(row["starts"], np.int64), np.frombuffer(row["numbers"], np.int64).tolist()):
                 places = start + np.flatnonzero(owners[k] < doc)
@@ -262,9 +264,15 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         ask, "block string, shard int, doc_id bigint, text binary, starts binary, numbers binary"))
     answers = asked.where("shard >= 0").select("block", "shard", "text", "starts", "numbers").groupBy("shard").applyInArrow(
         find, "asked_by string, numbers binary, owners binary, sizes binary")
-    return (asked.where("shard = -1").select("block", "doc_id", "text", "starts", "numbers").groupBy("block")
-            .cogroup(answers.groupBy("asked_by"))
-            .applyInArrow(cut, "doc_id bigint, n_bytes bigint, kept binary, spans array<array<bigint>>"))
+    texts = asked.where("shard = -1").select("block", "doc_id", "text", "starts", "numbers")
+    result = "doc_id bigint, n_bytes bigint, kept binary, spans array<array<bigint>>"
+
+    def leave(batches):
+        for batch in batches:
+            yield from cut(pa.Table.from_batches([batch]), pa.table({"sizes": []})).to_batches()
+
+    return (texts.where("length(starts) > 0").groupBy("block").cogroup(answers.groupBy("asked_by")).applyInArrow(cut, result)
+            .unionAll(texts.where("length(starts) = 0").mapInArrow(leave, result)))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
