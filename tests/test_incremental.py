@@ -35,6 +35,14 @@ def test_quarterly_batches_match_batch_job(spark, sf001):
     assert_same_rows(updater.weekly(), weekly_demand(spark, sf001).toPandas(), rel=1e-9)
 
 
+def test_replay_takes_up_records_that_arrive_within_a_finished_period(spark, sf0001):
+    state = tempfile.mkdtemp(prefix="weekly-state-")
+    records = read_shipment_records(spark, sf0001)
+    replay(spark, records.filter("loaded_at < '2016-07-01'"), WeeklyDemandUpdater(spark, state))
+    grown = replay(spark, records, WeeklyDemandUpdater(spark, state))
+    assert_same_rows(grown.weekly(), weekly_demand(spark, sf0001).toPandas(), rel=1e-9)
+
+
 def test_structured_stream_restart(spark, data_root):
     from teuflow.streaming.incremental import start_stream
 

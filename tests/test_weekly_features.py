@@ -100,3 +100,12 @@ def test_stage_one_design_drops_one_slot(spark, sf001):
         kept = set(g[g.kept].column_name)
         assert {"const", "trend"} <= kept
         assert len([c for c in kept if c.startswith("slot_")]) == slots[key] - 1
+
+
+def test_one_hot_vector_gives_unseen_values_no_slot(spark):
+    from teuflow.operators.transformers import one_hot_vector
+
+    fitted = spark.createDataFrame([("a",), ("b",)], "kind string")
+    rows = spark.createDataFrame([("a",), ("z",)], "kind string")
+    found = {r.kind: r.kind_onehot.toArray().tolist() for r in one_hot_vector(fitted, rows, ["kind"]).collect()}
+    assert found == {"a": [1.0, 0.0], "z": [0.0, 0.0]}

@@ -111,6 +111,14 @@ class WeeklyDemandUpdater:
         seen = log.join(raw.select("record_id"), "record_id", "left_semi").select("record_id").distinct()
         return raw.join(seen, "record_id", "left_anti")
 
+    def pending(self, records: DataFrame) -> DataFrame:
+        """Records whose id no committed batch has applied."""
+        done = sorted(self.committed())
+        if not done:
+            return records
+        log = self.spark.read.parquet(self.ids).filter(F.col("batch_id").isin(done)).select("record_id")
+        return records.join(log, "record_id", "left_anti").select(records.columns)
+
     @staticmethod
     def _partial_sums(new: DataFrame) -> DataFrame:
         rows = series_records(clean_records(new).filter(F.col("ship_date").isNotNull()))
@@ -146,16 +154,24 @@ class WeeklyDemandUpdater:
 
 def replay(spark: SparkSession, records: DataFrame, updater: WeeklyDemandUpdater,
            period: str = "year") -> WeeklyDemandUpdater:
-    """Feed an existing table through the updater in ``loaded_at`` order, one
-    batch per ``period`` of arrival time.  Committed batches are skipped, so an
-    interrupted replay resumes where it stopped."""
-    stamped = records.withColumn("_batch", F.date_trunc(period, "loaded_at"))
-    starts = [r[0] for r in stamped.select("_batch").distinct().orderBy("_batch").collect()]
+    """Feed the records that the state doesn't hold yet through the updater in
+    ``loaded_at`` order, one batch per ``period`` of arrival time.
+
+    New records are told by their ids, so a table that has grown within a
+    period is taken up where it was left, and an interrupted replay resumes
+    after the last committed batch.
+    """
     done = updater.committed()
-    for batch_id, start in enumerate(starts):
-        if batch_id in done:
-            continue
-        updater.apply(stamped.filter(F.col("_batch") == F.lit(start)).drop("_batch"), batch_id)
+    new = updater.pending(records)
+    starts = [r[0] for r in new.select(F.date_trunc(period, "loaded_at").cast("timestamp_ntz").alias("start"))
+              .distinct().orderBy("start").collect()]
+    arrived = F.col("loaded_at").cast("timestamp_ntz") if dict(records.dtypes)["loaded_at"] != "timestamp_ntz" \
+        else F.col("loaded_at")
+    for k, start in enumerate(starts):
+        batch = new.filter(arrived >= F.lit(start).cast("timestamp_ntz"))
+        if k + 1 < len(starts):
+            batch = batch.filter(arrived < F.lit(starts[k + 1]).cast("timestamp_ntz"))
+        updater.apply(batch, max(done, default=-1) + 1 + k)
     return updater
 
 
