@@ -80,3 +80,13 @@ def test_approx_quantiles_rank_bound(spark, sf001):
         ranks = [i + 1 for i, x in enumerate(xs) if x == r.value]
         assert ranks, r
         assert min(abs(k - r.p * n) for k in ranks) <= 0.001 * n + 1, r
+
+
+def test_written_training_table_encodes_unseen_values_as_zeros(spark, tmp_path):
+    # Made-up rows: chapter 99 occurs only among validation rows.
+    table = spark.createDataFrame([(1, "train", "Dry", "84"), (2, "train", "Tank", "85"), (3, "validation", "Dry", "99")],
+                                  "record_id long, split string, container_type string, hs_chapter string")
+    P.write_training_table(table, str(tmp_path / "table"))
+    found = {r.record_id: r for r in spark.read.parquet(str(tmp_path / "table")).collect()}
+    assert [found[k].hs_chapter_onehot.toArray().tolist() for k in (1, 2, 3)] == [[1, 0], [0, 1], [0, 0]]
+    assert found[3].container_type_onehot.toArray().tolist() == [1, 0] and found[3].split == "validation"

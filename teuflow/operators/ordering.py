@@ -35,20 +35,20 @@ def with_global_position(df: DataFrame, date_col: str = "ship_date", id_col: str
     """Add ``position`` (1..n in ``(date_col, id_col)`` order), plus helper
     columns ``_bucket``, ``_rn`` (row in group), ``_group_n`` and ``_total`` (n).
 
-    The windows without partitioning run over the per-day and per-group size
-    tables only, whose row counts are bounded by calendar days and groups."""
+    The windows without partitioning run over the per-day size table only,
+    which has one row per calendar day."""
     b = df.withColumn("_bucket", F.floor(F.col(id_col) / F.lit(bucket_width)))
     groups = b.groupBy(date_col, "_bucket").agg(F.count(F.lit(1)).alias("_group_n"))
-    days = groups.groupBy(date_col).agg(F.sum("_group_n").alias("_day_n"))
-    day_off = days.withColumn(
-        "_day_off", F.coalesce(F.sum("_day_n").over(
-            Window.orderBy(date_col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    days = groups.filter(F.col(date_col).isNotNull()).groupBy(date_col).agg(F.sum("_group_n").alias("_day_n"))
+    day_off = days.select(
+        date_col, F.coalesce(F.sum("_day_n").over(
+            Window.orderBy(date_col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_day_off"),
+        F.sum("_day_n").over(Window.partitionBy()).alias("_total"))
     grp_off = groups.withColumn(
         "_grp_off", F.coalesce(F.sum("_group_n").over(
             Window.partitionBy(date_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    offsets = (grp_off.join(day_off.select(date_col, "_day_off"), date_col)
-               .select(date_col, "_bucket", "_group_n", (F.col("_day_off") + F.col("_grp_off")).alias("_offset"))
-               .withColumn("_total", F.sum("_group_n").over(Window.partitionBy())))
+    offsets = grp_off.join(day_off, date_col).select(
+        date_col, "_bucket", "_group_n", (F.col("_day_off") + F.col("_grp_off")).alias("_offset"), "_total")
     joined = b.join(offsets, [date_col, "_bucket"])
     w = Window.partitionBy(date_col, "_bucket").orderBy(id_col)
     return (joined.withColumn("_rn", F.row_number().over(w))

@@ -24,7 +24,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from teuflow.operators.sizing import broadcast_if_small
 from teuflow.session import cut_lineage
 
 

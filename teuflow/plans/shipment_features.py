@@ -11,14 +11,12 @@ from teuflow.functions.dates import season_flags
 from teuflow.operators import ordering as O
 from teuflow.operators import quantiles as Qn
 from teuflow.operators import transformers as T
-from teuflow.operators.sizing import broadcast_if_small
 from teuflow.session import cut_lineage
 from teuflow.sources import hs_codes as hs_src
 from teuflow.sources import shipments as ship_src
 from teuflow.sources.shipments import DOUBLE_COLUMNS, SHIPMENT_SCHEMA
 
 SHIPMENT_FEATURES = ("log_weight", "log_distance", "log_year", "lag_1", "lag_2", "lag_3", "lag_4")
-MAX_CODE_LINES = 1_000_000
 
 
 def chapter_lookup(codes: DataFrame) -> DataFrame:
@@ -57,7 +55,7 @@ def top_commodity_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = hs_src.read_hs_codes(spark, data_dir)
     first = (codes.groupBy("hscode").agg(F.min_by("description", "line_no").alias("description"))
              .withColumn("found", F.lit(True)))
-    joined = top.join(broadcast_if_small(first, MAX_CODE_LINES), top.hs_code_text == first.hscode, "left")
+    joined = top.join(first, top.hs_code_text == first.hscode, "left")
     return joined.select("direction", "rank", "hs_code_text", "description",
                          F.coalesce(F.col("found"), F.lit(False)).alias("found"))
 
@@ -134,7 +132,7 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         hs_chapter(hs_code_text("hs_code")).alias("hs_chapter"),
         split_label(F.col("position"), F.col("_total")).alias("split"))
     rows = rows.withColumns(season_flags("month"))
-    rows = rows.join(broadcast_if_small(lookup, MAX_CODE_LINES), "hs_chapter", "left")
+    rows = rows.join(lookup, "hs_chapter", "left")
     return rows.select("record_id", "ship_date", "container_type", "direction", "containers", "log_weight",
                        "log_distance", "log_year", "month", "week", "is_winter", "is_holiday",
                        "lag_1", "lag_2", "lag_3", "lag_4", "hs_chapter", "hs_description", "split")
@@ -164,13 +162,19 @@ def melted_shipment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return melt_features(training_rows(spark, data_dir))
 
 
+def written_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long feature rows, read from a wide table written once, for jobs that pass over them several times."""
+    return melt_features(cut_lineage(training_rows(spark, data_dir).select("record_id", "split", *SHIPMENT_FEATURES)))
+
+
 def box_stats(long_df: DataFrame) -> DataFrame:
     """Quartiles, whiskers within 1.5 IQR and outlier counts per feature.
 
     Quartiles are exact (see :func:`teuflow.operators.quantiles.exact_quantiles`);
-    whiskers and outliers are one more grouped aggregate.
+    whiskers and outliers are one more grouped aggregate.  ``long_df`` is read
+    several times, so it should come from a written table.
     """
-    vals = cut_lineage(long_df.filter(F.col("value").isNotNull()).select("feature", "value"))
+    vals = long_df.filter(F.col("value").isNotNull()).select("feature", "value")
     q = Qn.exact_quantiles(vals, "feature", "value", [0.25, 0.5, 0.75], materialize=False)
     wide = q.groupBy("feature").agg(
         F.first("n").alias("n"),
@@ -191,7 +195,7 @@ def box_stats(long_df: DataFrame) -> DataFrame:
 
 
 def shipment_feature_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return box_stats(melt_features(training_rows(spark, data_dir)))
+    return box_stats(written_features(spark, data_dir))
 
 
 def shipment_feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +206,7 @@ def shipment_feature_quantiles_approx(spark: SparkSession, data_dir: str) -> Dat
 
 def standard_scaled_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scores with the training rows' mean and population deviation."""
-    long = melt_features(training_rows(spark, data_dir))
+    long = written_features(spark, data_dir)
     stats = T.standard_stats(long.filter(F.col("split") == "train").filter(F.col("value").isNotNull()))
     return (long.join(F.broadcast(stats), "feature", "left")
             .select("record_id", "feature", "split", ((F.col("value") - F.col("mean")) / F.col("std")).alias("z")))
