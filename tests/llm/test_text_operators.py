@@ -143,6 +143,13 @@ def test_lines_are_kept_once(spark, no_docs):
     assert dedup_lines(no_docs).isEmpty()
 
 
+def test_many_lines_with_one_changed_word_are_found(spark):
+    pairs = [(" ".join(words), " ".join([*words[:9], "changed", *words[10:]])) for words in (prose(k, 40) for k in range(300))]
+    docs = spark.createDataFrame([(k, line) for k, line in enumerate(x for pair in pairs for x in pair)], "doc_id bigint, text string")
+    gone = {r.doc_id for r in dedup_lines(docs).where("size(removed_lines) > 0").collect()}
+    assert all(k % 2 for k in gone) and len(gone) > 0.4 * len(pairs)
+
+
 def test_vectors_link_within_the_forest(spark):
     rng = np.random.default_rng(0)
     x = rng.standard_normal((600, 16))
