@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teuflow.llm.common import BLOCK_DOCS, blocks_of, packed, read_table, unpacked
+from teuflow.llm.common import BLOCK_DOCS, blocks_of, packed, read_table, shard_count, split_sorted, unpacked
 from teuflow.session import cut_lineage
 
 BITS = 20
@@ -24,6 +24,7 @@ SHAPES = {shape: k + 2 for k, shape in enumerate(
     f"{case}{marks}{digits}" for case in ("", "a", "A", "Aa") for marks in ("", ".", "#") for digits in ("", "0"))}
 FIRST_WORD = 2 + len(SHAPES)
 STOPS = ".,;:!?\"'()"
+SPREAD = 1_000_003  # a prime, so that n-grams which end alike go to different shards
 
 
 def shape_of(word: str) -> str:
@@ -68,6 +69,15 @@ def grams(codes: np.ndarray, order: int) -> np.ndarray:
     return key
 
 
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as compressed steps from each to the next."""
+    return packed(np.diff(keys, prepend=0))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.int64))
+
+
 def vocabulary(docs: DataFrame, min_share: float) -> dict[str, int]:
     """Words that make up at least ``min_share`` of all words; there can be at
     most ``1 / min_share`` of them."""
@@ -131,13 +141,14 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
 
     ``trusted (doc_id)`` names the documents that train the model.  Texts are
     turned into small symbols once, and only those are joined and shuffled.
-    Documents are scored in blocks: a block joins each of its distinct n-grams
-    once with the model's counts, which stay spread over the cluster.  A text
-    without words has no perplexity (null).
+    Documents are scored in blocks: a block asks once for each of its distinct
+    n-grams, in one packed list for each shard of the model, which stays spread
+    over the cluster.  A text without words has no perplexity (null).
     """
     if order not in (2, 3):
         raise ValueError("order must be 2 or 3")
     spark = docs.sparkSession
+    shards = shard_count(spark)
     known = vocabulary(docs, min_share)
     words = spark.sparkContext.broadcast(known)
 
@@ -166,7 +177,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
     size = FIRST_WORD + len(known)
     model = kneser_ney(counts, order, size)
 
-    schema = pa.schema([("block", pa.string()), ("grams", pa.list_(pa.int64())), ("doc_id", pa.list_(pa.int64())),
+    schema = pa.schema([("block", pa.string()), ("grams", pa.binary()), ("doc_id", pa.list_(pa.int64())),
                         ("lang", pa.list_(pa.string())), ("sizes", pa.binary()), ("codes", pa.binary())])
 
     def keys_of(codes: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
@@ -188,18 +199,46 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
             keys = keys_of(codes, sizes)
             wanted = np.unique(np.concatenate(keys + contexts(keys)))
             yield pa.RecordBatch.from_pylist([{
-                "block": f"{task}-{k}", "grams": wanted, "doc_id": batch.column("doc_id").to_pylist(),
+                "block": f"{task}-{k}", "grams": packed_keys(wanted), "doc_id": batch.column("doc_id").to_pylist(),
                 "lang": batch.column("lang").to_pylist(), "sizes": packed(sizes),
                 "codes": packed(codes.astype(np.int32))}], schema=schema)
 
+    def ask(batches):
+        for batch in batches:
+            for name, grams in zip(batch.column("asked_by").to_pylist(), batch.column("grams").to_pylist()):
+                grams = unpacked_keys(grams)
+                if not len(grams):
+                    continue
+                shard = grams % SPREAD % shards
+                order = np.argsort(shard, kind="stable")
+                starts = split_sorted(shard[order])
+                parts = [packed_keys(part) for part in np.split(grams[order], starts[1:])]
+                yield pa.RecordBatch.from_pydict({"asked_by": [name] * len(parts), "grams": pa.array(parts, pa.binary()),
+                                                  "shard": shard[order[starts]]})
+
+    def answer(asked: pa.Table, entries: pa.Table) -> pa.Table:
+        """The entries of one shard of the model that each block asks for."""
+        gram = entries.column("gram").to_numpy()
+        by = np.argsort(gram)
+        gram = np.append(gram[by], np.iinfo(np.int64).max)
+        hit, back = (entries.column(name).to_numpy()[by].astype(np.float32) for name in ("hit", "back"))
+        found = []
+        for wanted in asked.column("grams").to_pylist():
+            wanted = unpacked_keys(wanted)
+            at = np.searchsorted(gram, wanted)
+            at = at[gram[at] == wanted]
+            found.append((packed_keys(gram[at]), packed(hit[at]), packed(back[at])))
+        return pa.table({"asked_by": asked.column("asked_by"), **{
+            name: pa.array([row[k] for row in found], pa.binary()) for k, name in enumerate(("gram", "hit", "back"))}})
+
     def score(docs_of: pa.Table, found: pa.Table) -> pa.Table:
         row = docs_of.to_pylist()[0]
         sizes, codes = unpacked(row["sizes"], np.int32), unpacked(row["codes"], np.int32).astype(np.int64)
-        gram = found.column("gram").to_numpy()
+        gram = np.concatenate([*map(unpacked_keys, found.column("gram").to_pylist()), np.zeros(0, np.int64)])
         by = np.argsort(gram)
         gram = np.append(gram[by], np.iinfo(np.int64).max)
-        hit = np.append(found.column("hit").to_numpy()[by], 0.0)
-        back = np.append(found.column("back").to_numpy()[by], 1.0)
+        hit, back = (np.append(np.concatenate([np.zeros(0), *(unpacked(x, np.float32) for x in found.column(name).to_pylist())])[by], 1.0)
+                     for name in ("hit", "back"))
 
         def look(keys: np.ndarray, values: np.ndarray, missing: float) -> np.ndarray:
             at = np.searchsorted(gram, keys)
@@ -218,8 +257,10 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
                          "perplexity": pa.array(np.exp(mean), pa.float64(), mask=sizes == 0)})
 
     blocks = cut_lineage(texts.mapInArrow(
-        block, "block string, grams array<bigint>, doc_id array<bigint>, lang array<string>, sizes binary, codes binary"))
-    found = blocks.select(F.col("block").alias("asked_by"), F.explode("grams").alias("gram")).join(model, "gram")
+        block, "block string, grams binary, doc_id array<bigint>, lang array<string>, sizes binary, codes binary"))
+    asked = blocks.select(F.col("block").alias("asked_by"), "grams").mapInArrow(ask, "asked_by string, grams binary, shard bigint")
+    found = (asked.groupBy("shard").cogroup(model.withColumn("shard", F.col("gram") % SPREAD % shards).groupBy("shard"))
+             .applyInArrow(answer, "asked_by string, gram binary, hit binary, back binary"))
     return (blocks.drop("grams").groupBy("block").cogroup(found.groupBy("asked_by"))
             .applyInArrow(score, "doc_id bigint, lang string, n_words bigint, perplexity double"))
 
