@@ -53,7 +53,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if hasattr(v, "item") and not isinstance(v, (str, bytes)) and not hasattr(v, "isoformat"):
         try:

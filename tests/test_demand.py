@@ -10,6 +10,8 @@ CASES = [
     ("ingest_shipments", Q.INGEST_SHIPMENTS_SQL),
     ("ingest_hs_codes", Q.INGEST_HS_CODES_SQL),
     ("weekly_demand", Q.WEEKLY_DEMAND_SQL),
+    ("commodity_level_totals", Q.COMMODITY_LEVEL_TOTALS_SQL),
+    ("weekly_demand_versions", Q.WEEKLY_DEMAND_VERSIONS_SQL),
     ("weekly_demand_lagged", Q.WEEKLY_DEMAND_LAGGED_SQL),
     ("weekly_dominant_code", Q.WEEKLY_DOMINANT_CODE_SQL),
     ("container_type_labels", Q.CONTAINER_TYPE_LABELS_SQL),
@@ -39,7 +41,7 @@ def test_demand_job_matches_sql(spark, sf001, name, sql):
     assert_matches_sql(getattr(D, name)(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("name,sql", CASES[:6], ids=[c[0] for c in CASES[:6]])
+@pytest.mark.parametrize("name,sql", CASES[:8], ids=[c[0] for c in CASES[:8]])
 def test_demand_job_matches_sql_on_odd_rows(spark, data_root, name, sql):
     odd = data_root.rstrip("/") + "/odd"
     assert_matches_sql(getattr(D, name)(spark, odd), odd, sql)

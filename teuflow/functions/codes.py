@@ -56,6 +56,13 @@ def hs_code_text(code: Column | str, pad: bool = True) -> Column:
     return F.format_string("%02d", whole) if pad else whole.cast("string")
 
 
+def even_hs_code_text(code: Column | str) -> Column:
+    """Commodity code text with a lost leading zero restored: codes have an
+    even number of digits, so 901.0 becomes ``'0901'`` and null ``'00'``."""
+    text = hs_code_text(code, pad=False)
+    return F.when(F.length(text) % 2 == 1, F.concat(F.lit("0"), text)).otherwise(text)
+
+
 def hs_chapter(code_text: Column | str) -> Column:
     """First two characters of the commodity code text (its chapter)."""
     return F.substring(_col(code_text), 1, 2)

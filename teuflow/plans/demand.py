@@ -7,13 +7,13 @@ tables as Parquet (``shipment_records.parquet``, ``hs_codes.parquet``, ...).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from teuflow.functions.codes import HIGH_CUBE_DRY, container_type, hs_chapter, hs_code_text
+from teuflow.functions.codes import HIGH_CUBE_DRY, container_type, even_hs_code_text, hs_chapter, hs_code_text
 from teuflow.functions.dates import calendar_parts, cyclical, season_flags, week_fraction, week_start, year_fraction
 from teuflow.operators import series as S
-from teuflow.operators.weekly import ROLLUP_INPUT, SERIES, WEEKLY_COLUMNS, weekly_dominant_code as dominant_code_op, weekly_rollup
+from teuflow.operators.weekly import ROLLUP_INPUT, SERIES, WEEKLY_COLUMNS, series_records, weekly_dominant_code as dominant_code_op, weekly_rollup
 from teuflow.sources import hs_codes as hs_src
 from teuflow.sources import shipments as ship_src
 from teuflow.sources.shipments import WEATHER_COLUMNS
@@ -212,3 +212,37 @@ def fourier_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     days = days.withColumns({**cyclical(week_fraction("ship_date"), 1.0, "week"),
                              **cyclical(year_fraction("ship_date"), 1.0, "year")})
     return days.select("ship_date", "week_sin", "week_cos", "year_sin", "year_cos", "records")
+
+
+def commodity_level_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and containers per direction for every commodity chapter,
+    heading and subheading, described from the code list.
+
+    Records are summed per full code first, so the three levels are expanded
+    from one row per code rather than from every record.
+    """
+    recs = ship_src.records_once(spark, data_dir, ("direction", "hs_code", "containers")).filter("direction is not null")
+    per_code = recs.groupBy("direction", even_hs_code_text("hs_code").alias("text")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum("containers").alias("containers"))
+    levels = F.filter(F.array(*[F.lit(n) for n in (2, 4, 6)]), lambda n: n <= F.length("text"))
+    totals = (per_code.withColumn("level", F.explode(levels)).withColumn("code", F.expr("left(text, level)"))
+              .groupBy("direction", "code", "level").agg(
+                  F.sum("records").alias("records"), F.coalesce(F.sum("containers"), F.lit(0)).alias("containers")))
+    described = hs_src.read_hs_codes(spark, data_dir).groupBy(F.trim("hscode").alias("code")).agg(
+        F.min_by("description", "line_no").alias("description"))
+    return totals.join(described, "code", "left").select("direction", "code", "level", "records", "containers", "description")
+
+
+def weekly_demand_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each weekly total: what was known after each week in
+    which some of its records arrived, until the next such week."""
+    recs = series_records(ship_src.shipments(spark, data_dir, ("ship_date", "loaded_at", "direction", "container_code",
+                                                               "containers", "hs_code")))
+    arrived = recs.groupBy(*SERIES, "week_start", week_start(F.to_date("loaded_at")).alias("arrival_week")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum("containers").alias("containers"))
+    arrivals = Window.partitionBy(*SERIES, "week_start").orderBy("arrival_week")
+    so_far = arrivals.rowsBetween(Window.unboundedPreceding, 0)
+    return arrived.select(
+        *SERIES, "week_start", "arrival_week", F.lead("arrival_week").over(arrivals).alias("valid_until"),
+        F.sum("records").over(so_far).alias("records"),
+        F.coalesce(F.sum("containers").over(so_far), F.lit(0)).alias("containers"))

@@ -267,3 +267,30 @@ SELECT container_type, direction, week_start, pos - 10 AS sample, "window", targ
        CASE WHEN pos - 10 <= floor(0.8 * (n - 10)) THEN 'train' ELSE 'test' END AS split
 FROM s WHERE pos > 10
 """
+
+COMMODITY_LEVEL_TOTALS_SQL = f"""
+WITH {RECORDS_CTE.strip().rstrip(",")},
+digits AS (SELECT direction, containers, CAST(CAST(trunc(COALESCE(hs_code, 0)) AS BIGINT) AS VARCHAR) AS t
+           FROM once WHERE direction IS NOT NULL),
+texts AS (SELECT direction, containers, CASE WHEN length(t) % 2 = 1 THEN '0' || t ELSE t END AS t FROM digits),
+levels AS (SELECT direction, containers, left(t, n) AS code, n AS level
+           FROM texts, (VALUES (2), (4), (6)) AS v(n) WHERE length(t) >= n)
+SELECT l.direction, l.code, l.level, count(*) AS records, CAST(COALESCE(sum(containers), 0) AS BIGINT) AS containers,
+       any_value(h.description) AS description
+FROM levels l LEFT JOIN (SELECT trim(hscode) AS code, description FROM hs_codes
+                         QUALIFY row_number() OVER (PARTITION BY trim(hscode) ORDER BY line_no) = 1) h USING (code)
+GROUP BY l.direction, l.code, l.level
+"""
+
+WEEKLY_DEMAND_VERSIONS_SQL = f"""
+WITH {RECORDS_CTE.strip().rstrip(",")},
+arrivals AS (SELECT DISTINCT container_type, direction, week_start,
+                    CAST(date_trunc('week', loaded_at) AS DATE) AS arrival_week FROM series_recs)
+SELECT a.container_type, a.direction, a.week_start, a.arrival_week,
+       lead(a.arrival_week) OVER (PARTITION BY a.container_type, a.direction, a.week_start ORDER BY a.arrival_week) AS valid_until,
+       count(*) AS records, CAST(COALESCE(sum(r.containers), 0) AS BIGINT) AS containers
+FROM arrivals a JOIN series_recs r
+  ON r.container_type = a.container_type AND r.direction = a.direction AND r.week_start = a.week_start
+ AND r.loaded_at < a.arrival_week + INTERVAL 7 DAY
+GROUP BY a.container_type, a.direction, a.week_start, a.arrival_week
+"""
