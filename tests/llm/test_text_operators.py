@@ -186,3 +186,13 @@ def test_components_of_a_long_path(spark):
     path = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(path).collect()}
     assert found == {**{k: 0 for k in range(41)}, 100: 100, 101: 100}
+
+
+def test_quality_without_trusted_text_accepts_documents_with_words(spark):
+    from teuflow.llm.language_model import classify_quality
+
+    docs = spark.createDataFrame([(1, "en", "a b c"), (2, None, None), (None, "en", "")], "doc_id long, lang string, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert {(r.doc_id, r.n_words, r.accepted) for r in classify_quality(docs, labels).collect()} == {
+        (1, 3, True), (2, 0, False), (None, 0, False)}
+    assert classify_quality(docs.limit(0), labels).isEmpty()
