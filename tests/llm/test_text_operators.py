@@ -189,8 +189,6 @@ def test_components_of_a_long_path(spark):
 
 
 def test_quality_without_trusted_text_accepts_documents_with_words(spark):
-    from teuflow.llm.language_model import classify_quality
-
     docs = spark.createDataFrame([(1, "en", "a b c"), (2, None, None), (None, "en", "")], "doc_id long, lang string, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert {(r.doc_id, r.n_words, r.accepted) for r in classify_quality(docs, labels).collect()} == {
