@@ -150,6 +150,15 @@ def test_many_lines_with_one_changed_word_are_found(spark):
     assert all(k % 2 for k in gone) and len(gone) > 0.4 * len(pairs)
 
 
+@pytest.mark.parametrize("n_words", [5, 10, 20, 40])
+def test_lines_with_one_changed_letter_are_found(spark, n_words):
+    lines = [" ".join(f"{w}{w[::-1]}" for w in prose(k, n_words)) for k in range(200)]
+    changed = [f"{line[:at]}#{line[at + 1:]}" for k, line in enumerate(lines) for at in [k * 7 % len(line)]]
+    docs = spark.createDataFrame(list(enumerate([*lines, *changed])), "doc_id bigint, text string")
+    gone = {r.doc_id for r in dedup_lines(docs).where("size(removed_lines) > 0").collect()}
+    assert gone <= set(range(200, 400)) and len(gone) >= 180
+
+
 def test_vectors_link_within_the_forest(spark):
     rng = np.random.default_rng(0)
     x = rng.standard_normal((600, 16))
