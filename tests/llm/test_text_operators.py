@@ -138,7 +138,7 @@ def test_lines_are_kept_once(spark, no_docs):
     docs = spark.createDataFrame([(1, f"{line}\nshort line"), (2, f"own words of this very text\n{line.upper()} \nshort line"),
                                   (3, line.replace("w", "v", 1)), (4, None), (5, "")], "doc_id bigint, text string")
     found = {r.doc_id: (r.text, r.removed_lines) for r in dedup_lines(docs).collect()}
-    assert found[1][1] == [] and found[2] == ("own words of this very text\nshort line", [1])
+    assert found[1][1] == [] and found[2] == ("own words of this very text", [1, 2])
     assert found[4] == (None, []) and found[5] == ("", [])
     assert dedup_lines(no_docs).isEmpty()
 
@@ -159,6 +159,15 @@ def test_lines_with_one_changed_letter_are_found(spark, n_words):
     assert gone <= set(range(200, 400)) and len(gone) >= 180
 
 
+def test_short_lines_and_lines_without_spaces_are_kept_once(spark):
+    signs = "".join(chr(0x4E00 + k) for k in np.random.default_rng(0).integers(0, 3000, 60))
+    tabs = "\t".join(prose(8, 30))
+    text = f"menu\n\n \t\n{signs}\n{tabs}"
+    again = f"Menu\n\n \t\n{signs[:20]}x{signs[21:]}\n{tabs[:50]}x{tabs[51:]}\nmend"
+    docs = spark.createDataFrame([(1, text), (2, again)], "doc_id bigint, text string")
+    assert {r.doc_id: r.removed_lines for r in dedup_lines(docs).collect()} == {1: [], 2: [0, 3, 4]}
+
+
 def test_vectors_link_within_the_forest(spark):
     rng = np.random.default_rng(0)
     x = rng.standard_normal((600, 16))
