@@ -200,6 +200,22 @@ def test_quality_on_held_out_labels(spark, data_root, no_docs):
     assert classify_quality(no_docs.withColumn("lang", no_docs.text), tables[1]).isEmpty()
 
 
+def accepted_share(spark, data_root, texts) -> float:
+    """The share of further English ``texts`` that pass beside the given documents."""
+    docs, labels = (spark.read.parquet(os.path.join(data_root, "sf0.01", f"{t}.parquet")) for t in ("documents", "labels"))
+    added = spark.createDataFrame([(-1 - k, "en", text) for k, text in enumerate(texts)], "doc_id bigint, lang string, text string")
+    found = classify_quality(docs.select("doc_id", "lang", "text").unionAll(added), labels).where("doc_id < 0").toPandas()
+    assert len(found) == len(texts)
+    return found.accepted.mean()
+
+
+def test_quality_rejects_random_letters(spark, data_root):
+    # Made-up gibberish.
+    rng = np.random.default_rng(0)
+    texts = [" ".join("".join(rng.choice(list("bcdfghjklmnpqrstvwxz"), 6)) for _ in range(80)) for _ in range(50)]
+    assert accepted_share(spark, data_root, texts) == 0
+
+
 def test_components_of_a_long_path(spark):
     path = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(path).collect()}

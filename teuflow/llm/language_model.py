@@ -1,13 +1,15 @@
 """Quality classifier: perplexity under an n-gram model of trusted text.
 
 The model is an interpolated modified Kneser-Ney bigram or trigram model over
-words.  It is trained on part of the trusted documents; the rest set a limit
+words.  Words outside the vocabulary share a symbol for each shape, whose chance
+is multiplied by the word's share of its shape.  It is trained on part of the trusted documents; the rest set a limit
 for each language, so that documents are judged by text the model has not seen.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,11 +21,12 @@ from teuflow.llm.common import BLOCK_DOCS, blocks_of, packed, read_table, shard_
 from teuflow.session import cut_lineage
 
 BITS = 20
-BOUNDARY, REPEAT = 0, 1
-SHAPES = {shape: k + 2 for k, shape in enumerate(
+BOUNDARY = 0
+SHAPES = {shape: k + 1 for k, shape in enumerate(
     f"{case}{marks}{digits}" for case in ("", "a", "A", "Aa") for marks in ("", ".", "#") for digits in ("", "0"))}
-FIRST_WORD = 2 + len(SHAPES)
+FIRST_WORD = 1 + len(SHAPES)
 STOPS = ".,;:!?\"'()"
+RARE = 4 << 60  # marks keys of single words outside the vocabulary, above those of all n-grams
 SPREAD = 1_000_003  # a prime, so that n-grams which end alike go to different shards
 
 
@@ -38,24 +41,25 @@ def shape_of(word: str) -> str:
     return case + marks + ("0" if re.search(r"\d", core) else "")
 
 
-def symbols(text: str | None, known: dict[str, int], classes: dict[str, int]) -> np.ndarray:
-    """Symbols of a text's words: vocabulary words, shapes of other words, and
-    a symbol of its own for a word that repeats the one before it."""
+def symbols(text: str | None, known: dict[str, int], classes: dict[str, tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of a text's words, vocabulary words or shapes of other words,
+    and a hash of each of those other words."""
     words = (text or "").split()
-    out = np.empty(len(words), np.int64)
-    last = None
+    out, rare = np.empty(len(words), np.int32), []
     for i, w in enumerate(words):
-        if w == last:
-            out[i] = REPEAT
-            continue
-        last = w
         code = known.get(w)
         if code is None:
-            code = classes.get(w)
-            if code is None:
-                code = classes[w] = SHAPES[shape_of(w)]
+            if w not in classes:
+                classes[w] = SHAPES[shape_of(w)], zlib.crc32(w.encode())
+            code, hashed = classes[w]
+            rare.append(hashed)
         out[i] = code
-    return out
+    return out, np.array(rare, np.uint32)
+
+
+def rare_keys(codes: np.ndarray, rare: np.ndarray) -> np.ndarray:
+    """Keys of the words outside the vocabulary, made of shape and hash."""
+    return RARE + (codes[codes < FIRST_WORD].astype(np.int64) << 32) + rare.astype(np.int64)
 
 
 def grams(codes: np.ndarray, order: int) -> np.ndarray:
@@ -88,11 +92,8 @@ def vocabulary(docs: DataFrame, min_share: float) -> dict[str, int]:
             bag: Counter = Counter()
             for text in batch.column("text").to_pylist():
                 bag.update((text or "").split())
-            # A word below half the share in a block is left to the blocks where it is frequent.
-            total = sum(bag.values())
-            kept = {w: n for w, n in bag.items() if n >= 0.5 * min_share * total}
-            yield pa.RecordBatch.from_pydict({"word": pa.array(["", *kept], pa.string()),
-                                              "n": pa.array([total, *kept.values()], pa.int64())})
+            yield pa.RecordBatch.from_pydict({"word": pa.array(["", *bag], pa.string()),
+                                              "n": pa.array([sum(bag.values()), *bag.values()], pa.int64())})
 
     counts = cut_lineage(docs.select("text").mapInArrow(count, "word string, n bigint")
                          .groupBy("word").agg(F.sum("n").alias("n")))
@@ -136,6 +137,18 @@ def kneser_ney(counts: DataFrame, order: int, size: int) -> DataFrame:
                                                  F.coalesce(F.max("back"), F.lit(1.0)).alias("back")))
 
 
+def word_shares(counts: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Shares ``(gram, hit, back)`` of words within their shape, from counts
+    ``(gram, n)``, and for each shape the share of a word that was never seen."""
+    shape = F.shiftright(F.col("gram") - F.lit(RARE), 32).alias("shape")
+    totals = counts.groupBy(shape).agg((F.sum("n") + F.count("*") + 1).alias("total"))
+    unseen = np.ones(FIRST_WORD)
+    for row in totals.collect():
+        unseen[row.shape] = 1 / row.total
+    return counts.select("gram", "n", shape).join(F.broadcast(totals), "shape").select(
+        "gram", (F.col("n") / F.col("total")).alias("hit"), F.lit(1.0).alias("back")), unseen
+
+
 def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share: float = 1e-4) -> DataFrame:
     """``(doc_id, lang, n_words, perplexity)`` for every row of ``docs``.
 
@@ -154,31 +167,34 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
 
     def encode(batches):
         for batch in blocks_of(batches):
-            classes: dict[str, int] = {}
-            codes = [symbols(t, words.value, classes) for t in batch.column("text").to_pylist()]
+            classes: dict[str, tuple[int, int]] = {}
+            found = [symbols(t, words.value, classes) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("lang"), pa.array([packed(c.astype(np.int32)) for c in codes], pa.binary())],
-                names=["doc_id", "lang", "codes"])
+                [batch.column("doc_id"), batch.column("lang"), *[pa.array([packed(x[k]) for x in found], pa.binary()) for k in (0, 1)]],
+                names=["doc_id", "lang", "codes", "rare"])
 
     def batches_of(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK_DOCS):
                 part = batch.slice(at, BLOCK_DOCS)
-                yield part, [unpacked(x, np.int32).astype(np.int64) for x in part.column("codes").to_pylist()]
+                yield part, [unpacked(x, np.int32).astype(np.int64) for x in part.column("codes").to_pylist()], np.concatenate(
+                    [unpacked(x, np.uint32) for x in part.column("rare").to_pylist()])
 
     def count(batches):
-        for _, codes in batches_of(batches):
-            gram, n = np.unique(np.concatenate([grams(c, order) for c in codes]), return_counts=True)
+        for _, codes, rare in batches_of(batches):
+            gram, n = np.unique(np.concatenate([*[grams(c, order) for c in codes], rare_keys(np.concatenate(codes), rare)]),
+                                return_counts=True)
             yield pa.RecordBatch.from_pydict({"gram": gram, "n": n})
 
-    texts = cut_lineage(docs.select("doc_id", "lang", "text").mapInArrow(encode, "doc_id bigint, lang string, codes binary"))
-    counts = (texts.join(trusted, "doc_id", "left_semi").select("codes").mapInArrow(count, "gram bigint, n bigint")
-              .groupBy("gram").agg(F.sum("n").alias("n")))
+    texts = cut_lineage(docs.select("doc_id", "lang", "text").mapInArrow(encode, "doc_id bigint, lang string, codes binary, rare binary"))
+    counts = cut_lineage(texts.join(trusted, "doc_id", "left_semi").select("codes", "rare")
+                         .mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")))
     size = FIRST_WORD + len(known)
-    model = kneser_ney(counts, order, size)
+    shares, unseen = word_shares(counts.where(F.col("gram") >= RARE))
+    model = kneser_ney(counts.where(F.col("gram") < RARE), order, size).unionAll(shares)
 
     schema = pa.schema([("block", pa.string()), ("grams", pa.binary()), ("doc_id", pa.list_(pa.int64())),
-                        ("lang", pa.list_(pa.string())), ("sizes", pa.binary()), ("codes", pa.binary())])
+                        ("lang", pa.list_(pa.string())), ("sizes", pa.binary()), ("codes", pa.binary()), ("rare", pa.binary())])
 
     def keys_of(codes: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
         """Keys of every order at each symbol of the block, highest first."""
@@ -193,15 +209,15 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
         from pyspark import TaskContext
 
         task = TaskContext.get().partitionId()
-        for k, (batch, codes) in enumerate(batches_of(batches)):
+        for k, (batch, codes, rare) in enumerate(batches_of(batches)):
             sizes = np.array([len(c) for c in codes], np.int32)
             codes = np.concatenate(codes)
             keys = keys_of(codes, sizes)
-            wanted = np.unique(np.concatenate(keys + contexts(keys)))
+            wanted = np.unique(np.concatenate([*keys, *contexts(keys), rare_keys(codes, rare)]))
             yield pa.RecordBatch.from_pylist([{
                 "block": f"{task}-{k}", "grams": packed_keys(wanted), "doc_id": batch.column("doc_id").to_pylist(),
                 "lang": batch.column("lang").to_pylist(), "sizes": packed(sizes),
-                "codes": packed(codes.astype(np.int32))}], schema=schema)
+                "codes": packed(codes.astype(np.int32)), "rare": packed(rare)}], schema=schema)
 
     def ask(batches):
         for batch in batches:
@@ -240,7 +256,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
         hit, back = (np.append(np.concatenate([np.zeros(0), *(unpacked(x, np.float32) for x in found.column(name).to_pylist())])[by], 1.0)
                      for name in ("hit", "back"))
 
-        def look(keys: np.ndarray, values: np.ndarray, missing: float) -> np.ndarray:
+        def look(keys: np.ndarray, values: np.ndarray, missing: float | np.ndarray) -> np.ndarray:
             at = np.searchsorted(gram, keys)
             return np.where(gram[at] == keys, values[at], missing)
 
@@ -248,6 +264,8 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
         keys = keys_of(codes, sizes)
         for key, context in reversed(list(zip(keys, contexts(keys)))):
             chance = look(key, hit, 0.0) + look(context, back, 1.0) * chance
+        other = codes < FIRST_WORD
+        chance[other] *= look(rare_keys(codes, unpacked(row["rare"], np.uint32)), hit, unseen[codes[other]])
         total = np.concatenate(([0.0], np.cumsum(-np.log(chance))))
         ends = np.cumsum(sizes)
         with np.errstate(invalid="ignore"):
@@ -257,7 +275,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
                          "perplexity": pa.array(np.exp(mean), pa.float64(), mask=sizes == 0)})
 
     blocks = cut_lineage(texts.mapInArrow(
-        block, "block string, grams binary, doc_id array<bigint>, lang array<string>, sizes binary, codes binary"))
+        block, "block string, grams binary, doc_id array<bigint>, lang array<string>, sizes binary, codes binary, rare binary"))
     asked = blocks.select(F.col("block").alias("asked_by"), "grams").mapInArrow(ask, "asked_by string, grams binary, shard bigint")
     found = (asked.groupBy("shard").cogroup(model.withColumn("shard", F.col("gram") % SPREAD % shards).groupBy("shard"))
              .applyInArrow(answer, "asked_by string, gram binary, hit binary, back binary"))
