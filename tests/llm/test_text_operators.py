@@ -216,6 +216,11 @@ def test_quality_rejects_random_letters(spark, data_root):
     assert accepted_share(spark, data_root, texts) == 0
 
 
+def test_quality_rejects_one_word_repeated(spark, data_root):
+    # Made-up junk from the most frequent words and from a rarer one.
+    assert accepted_share(spark, data_root, [" ".join([w] * 200) for w in ("the", "The", "and", "of", "is", "thly")]) == 0
+
+
 def test_components_of_a_long_path(spark):
     path = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(path).collect()}

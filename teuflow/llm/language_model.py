@@ -2,7 +2,8 @@
 
 The model is an interpolated modified Kneser-Ney bigram or trigram model over
 words.  Words outside the vocabulary share a symbol for each shape, whose chance
-is multiplied by the word's share of its shape.  It is trained on part of the trusted documents; the rest set a limit
+is multiplied by the word's share of its shape.  The chance of a word that
+repeats the one before it is multiplied by the share of such repeats.  It is trained on part of the trusted documents; the rest set a limit
 for each language, so that documents are judged by text the model has not seen.
 """
 
@@ -27,6 +28,7 @@ SHAPES = {shape: k + 1 for k, shape in enumerate(
 FIRST_WORD = 1 + len(SHAPES)
 STOPS = ".,;:!?\"'()"
 RARE = 4 << 60  # marks keys of single words outside the vocabulary, above those of all n-grams
+REPEATS, WORDS = RARE, RARE + 1  # keys of two totals; no word has shape 0
 SPREAD = 1_000_003  # a prime, so that n-grams which end alike go to different shards
 
 
@@ -73,6 +75,15 @@ def grams(codes: np.ndarray, order: int) -> np.ndarray:
     return key
 
 
+def repeated(codes: np.ndarray, rare: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether each word of texts with ``sizes`` words repeats the one before it."""
+    word = codes.astype(np.int64)
+    word[codes < FIRST_WORD] = rare_keys(codes, rare)
+    same = np.append(False, word[1:] == word[:-1])[:len(word)]
+    same[(np.cumsum(sizes) - sizes)[sizes > 0]] = False
+    return same
+
+
 def packed_keys(keys: np.ndarray) -> bytes:
     """Sorted keys as compressed steps from each to the next."""
     return packed(np.diff(keys, prepend=0))
@@ -141,12 +152,16 @@ def word_shares(counts: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Shares ``(gram, hit, back)`` of words within their shape, from counts
     ``(gram, n)``, and for each shape the share of a word that was never seen."""
     shape = F.shiftright(F.col("gram") - F.lit(RARE), 32).alias("shape")
-    totals = counts.groupBy(shape).agg((F.sum("n") + F.count("*") + 1).alias("total"))
-    unseen = np.ones(FIRST_WORD)
-    for row in totals.collect():
-        unseen[row.shape] = 1 / row.total
+    totals = counts.groupBy(shape).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+    rows = totals.collect()
+    # Smoothed over the kinds of all shapes, or else any word of a rare shape would be likely.
+    kinds = 1 + sum(row.kinds for row in rows)
+    unseen = np.full(FIRST_WORD, 1 / kinds)
+    for row in rows:
+        unseen[row["shape"]] = row.kinds / (row.total + row.kinds) / kinds
     return counts.select("gram", "n", shape).join(F.broadcast(totals), "shape").select(
-        "gram", (F.col("n") / F.col("total")).alias("hit"), F.lit(1.0).alias("back")), unseen
+        "gram", ((F.col("n") + F.col("kinds") / kinds) / (F.col("total") + F.col("kinds"))).alias("hit"),
+        F.lit(1.0).alias("back")), unseen
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share: float = 1e-4) -> DataFrame:
@@ -184,13 +199,17 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
         for _, codes, rare in batches_of(batches):
             gram, n = np.unique(np.concatenate([*[grams(c, order) for c in codes], rare_keys(np.concatenate(codes), rare)]),
                                 return_counts=True)
-            yield pa.RecordBatch.from_pydict({"gram": gram, "n": n})
+            sizes = np.array([len(c) for c in codes])
+            again = repeated(np.concatenate(codes), rare, sizes).sum()
+            yield pa.RecordBatch.from_pydict({"gram": np.append(gram, [REPEATS, WORDS]), "n": np.append(n, [again, sizes.sum()])})
 
     texts = cut_lineage(docs.select("doc_id", "lang", "text").mapInArrow(encode, "doc_id bigint, lang string, codes binary, rare binary"))
     counts = cut_lineage(texts.join(trusted, "doc_id", "left_semi").select("codes", "rare")
                          .mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")))
     size = FIRST_WORD + len(known)
-    shares, unseen = word_shares(counts.where(F.col("gram") >= RARE))
+    totals = {row.gram: row.n for row in counts.where(F.col("gram").isin(REPEATS, WORDS)).collect()}
+    repeat_share = (totals.get(REPEATS, 0) + 1) / (totals.get(WORDS, 0) + 2)
+    shares, unseen = word_shares(counts.where(F.col("gram") > WORDS))
     model = kneser_ney(counts.where(F.col("gram") < RARE), order, size).unionAll(shares)
 
     schema = pa.schema([("block", pa.string()), ("grams", pa.binary()), ("doc_id", pa.list_(pa.int64())),
@@ -264,8 +283,9 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
         keys = keys_of(codes, sizes)
         for key, context in reversed(list(zip(keys, contexts(keys)))):
             chance = look(key, hit, 0.0) + look(context, back, 1.0) * chance
-        other = codes < FIRST_WORD
-        chance[other] *= look(rare_keys(codes, unpacked(row["rare"], np.uint32)), hit, unseen[codes[other]])
+        other, rare = codes < FIRST_WORD, unpacked(row["rare"], np.uint32)
+        chance[other] *= look(rare_keys(codes, rare), hit, unseen[codes[other]])
+        chance[repeated(codes, rare, sizes)] *= repeat_share
         total = np.concatenate(([0.0], np.cumsum(-np.log(chance))))
         ends = np.cumsum(sizes)
         with np.errstate(invalid="ignore"):
