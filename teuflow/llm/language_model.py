@@ -285,7 +285,10 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
             chance = look(key, hit, 0.0) + look(context, back, 1.0) * chance
         other, rare = codes < FIRST_WORD, unpacked(row["rare"], np.uint32)
         chance[other] *= look(rare_keys(codes, rare), hit, unseen[codes[other]])
-        chance[repeated(codes, rare, sizes)] *= repeat_share
+        again = repeated(codes, rare, sizes)
+        chance[again] *= repeat_share
+        # A repeat after a repeat is charged twice, or else a run of a very frequent word would be likely.
+        chance[again & np.append(False, again[:-1])[:len(again)]] *= repeat_share
         total = np.concatenate(([0.0], np.cumsum(-np.log(chance))))
         ends = np.cumsum(sizes)
         with np.errstate(invalid="ignore"):
