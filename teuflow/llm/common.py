@@ -42,7 +42,8 @@ def worker_store() -> dict:
     return vars(sys.modules.setdefault("_teuflow_worker_store", types.ModuleType("_teuflow_worker_store")))
 
 
-def blocks_of(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+def blocks_of(batches: Iterator[pa.RecordBatch], text: str = "text",
+              block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into blocks of bounded rows and text bytes; one very
     long text is a block of its own."""
     for batch in batches:
@@ -52,7 +53,7 @@ def blocks_of(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator
         start = 0
         while start < batch.num_rows:
             base = size[start - 1] if start else 0
-            end = int(np.searchsorted(size, base + BLOCK_BYTES, side="right"))
+            end = int(np.searchsorted(size, base + block_bytes, side="right"))
             end = min(max(end, start + 1), start + BLOCK_DOCS, batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
