@@ -5,8 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from teuflow.operators import ordering as O
 from teuflow.operators import quantiles as Qn
+from teuflow.operators.ordering import with_global_order
 from teuflow.plans import shipment_features as P
 from teuflow.plans import shipment_features_sql as Q
 from tests.conftest import assert_matches_sql
@@ -33,7 +33,7 @@ def test_shipment_job_matches_sql(spark, data_root, folder, name, sql):
     assert_matches_sql(getattr(P, name)(spark, d), d, sql)
 
 
-def test_global_order_with_tiny_buckets_matches_brute_force(spark):
+def test_global_order_with_ids_unrelated_to_dates_matches_brute_force(spark):
     rng = random.Random(7)
     ids = rng.sample(range(1, 5000), 600)
     # Invented records: a few dates, one of them holding most rows, some null counts.
@@ -41,23 +41,30 @@ def test_global_order_with_tiny_buckets_matches_brute_force(spark):
              None if rng.random() < 0.1 else rng.randrange(0, 9)) for i in ids]
     df = spark.createDataFrame(rows, "record_id long, ship_date string, containers long") \
         .withColumn("ship_date", F.to_date("ship_date"))
-    pos = O.with_global_position(df, bucket_width=5)
-    got = {r.record_id: (r.position, r.lag_1, r.lag_2, r.lag_3, r.lag_4)
-           for r in O.global_lags(pos, "containers", 4).collect()}
     ordered = sorted(rows, key=lambda r: (r[1], r[0]))
-    for p, (rid, _, _) in enumerate(ordered, start=1):
-        lags = tuple(ordered[p - 1 - k][2] if p - 1 - k >= 0 else None for k in range(1, 5))
-        assert got[rid] == (p, *lags), rid
+    # Few rows for many ranges, so that some hold fewer rows than there are lags.
+    for size, coalesce in ((600, "true"), (11, "false")):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+        try:
+            part = ordered[:size]
+            got = {r.record_id: (r.position, r.total_rows, r.lag_1, r.lag_2, r.lag_3, r.lag_4) for r in with_global_order(
+                df.filter(F.col("record_id").isin([r[0] for r in part])), "containers").collect()}
+        finally:
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        assert got == {rid: (p, size, *[part[p - 1 - k][2] if p > k else None for k in range(1, 5)])
+                       for p, (rid, _, _) in enumerate(part, start=1)}
+    assert with_global_order(df.limit(0), "containers").isEmpty()
 
 
-def test_exact_quantiles_match_sorting(spark):
+@pytest.mark.parametrize("bracket_rows", [1_000_000, 20])
+def test_exact_quantiles_match_sorting(spark, bracket_rows):
     rng = random.Random(3)
     # Invented values with many ties and one heavy value.
     vals = [("a", float(rng.randrange(0, 50))) for _ in range(3000)] + [("a", 7.0)] * 2000 + \
            [("b", rng.random()) for _ in range(101)] + [("c", 4.0)]
     df = spark.createDataFrame(vals, "feature string, value double")
     got = {(r.feature, r.p): r.value for r in Qn.exact_quantiles(df, "feature", "value", [0.1, 0.25, 0.5, 0.75, 0.9],
-                                                                 accuracy=200).collect()}
+                                                                 bracket_rows=bracket_rows, accuracy=20).collect()}
     for g in ("a", "b", "c"):
         xs = sorted(v for f, v in vals if f == g)
         for p in (0.1, 0.25, 0.5, 0.75, 0.9):

@@ -1,82 +1,61 @@
-"""Global row positions and lags without a single-task window.
+"""Positions and lags over all rows of a large table, with one shuffle.
 
-Shipment rows are ordered by ``(ship_date, record_id)`` across all segments.
-A window without ``partitionBy`` would run in one task, so positions are
-built in three steps:
-
-1. rows are grouped by ``(ship_date, record_id // bucket_width)``; since
-   record ids are unique, no group holds more than ``bucket_width`` rows, even
-   on a day carrying a third of all records;
-2. a small table of group sizes gives each group's offset: days are summed in
-   a window over the per-day table (one row per calendar day) and buckets
-   within a day in a window partitioned by day;
-3. position = group offset + row number within the group.
-
-Lags reach across group boundaries only for the first rows of a group; those
-few values come from the last rows of earlier groups through a small join.
-
-The offset and boundary tables are small but their size depends on the data,
-so they are joined without a hint: adaptive execution measures them after
-their shuffle and broadcasts them only when they are under the broadcast
-threshold, falling back to a shuffle join otherwise.
+A window without ``partitionBy`` would run in one task.  Instead the rows are
+dealt out in ordered ranges, so that each task holds one stretch of the global
+order and numbers it by itself.  Only the first rows of a stretch need values
+from earlier ones, and those are few: each stretch hands on its last values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-
-BUCKET_WIDTH = 1 << 20
-
+from collections.abc import Sequence
 
-def with_global_position(df: DataFrame, date_col: str = "ship_date", id_col: str = "record_id",
-                         bucket_width: int = BUCKET_WIDTH, position_col: str = "position") -> DataFrame:
-    """Add ``position`` (1..n in ``(date_col, id_col)`` order), plus helper
-    columns ``_bucket``, ``_rn`` (row in group), ``_group_n`` and ``_total`` (n).
-
-    The windows without partitioning run over the per-day size table only,
-    which has one row per calendar day."""
-    b = df.withColumn("_bucket", F.floor(F.col(id_col) / F.lit(bucket_width)))
-    groups = b.groupBy(date_col, "_bucket").agg(F.count(F.lit(1)).alias("_group_n"))
-    days = groups.filter(F.col(date_col).isNotNull()).groupBy(date_col).agg(F.sum("_group_n").alias("_day_n"))
-    day_off = days.select(
-        date_col, F.coalesce(F.sum("_day_n").over(
-            Window.orderBy(date_col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_day_off"),
-        F.sum("_day_n").over(Window.partitionBy()).alias("_total"))
-    grp_off = groups.withColumn(
-        "_grp_off", F.coalesce(F.sum("_group_n").over(
-            Window.partitionBy(date_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    offsets = grp_off.join(day_off, date_col).select(
-        date_col, "_bucket", "_group_n", (F.col("_day_off") + F.col("_grp_off")).alias("_offset"), "_total")
-    joined = b.join(offsets, [date_col, "_bucket"])
-    w = Window.partitionBy(date_col, "_bucket").orderBy(id_col)
-    return (joined.withColumn("_rn", F.row_number().over(w))
-            .withColumn(position_col, (F.col("_offset") + F.col("_rn")).cast("long"))
-            .drop("_offset"))
-
-
-def global_lags(positioned: DataFrame, col: str, n: int = 4, date_col: str = "ship_date",
-                id_col: str = "record_id", position_col: str = "position", prefix: str = "lag_") -> DataFrame:
-    """``lag_k`` = ``col`` at position - k (null where absent), on a frame from
-    :func:`with_global_position`."""
-    w = Window.partitionBy(date_col, "_bucket").orderBy(id_col)
-    inner = positioned.withColumns({f"_in{k}": F.lag(col, k).over(w) for k in range(1, n + 1)})
-    tails = (positioned.filter(F.col("_rn") > F.col("_group_n") - n)
-             .select(F.col(position_col).alias("_src"), F.col(col).alias("_val")))
-    heads = (positioned.filter(F.col("_rn") <= n)
-             .select(id_col, position_col, "_rn",
-                     F.explode(F.sequence(F.col("_rn"), F.lit(n))).alias("_k"))
-             .withColumn("_src", F.col(position_col) - F.col("_k")))
-    fills = (heads.join(tails, "_src")
-             .groupBy(id_col).agg(*[F.max(F.when(F.col("_k") == k, F.col("_val"))).alias(f"_fill{k}")
-                                    for k in range(1, n + 1)]))
-    out = inner.join(fills, id_col, "left")
-    return out.withColumns({
-        f"{prefix}{k}": F.when(F.col("_rn") > k, F.col(f"_in{k}")).otherwise(F.col(f"_fill{k}"))
-        for k in range(1, n + 1)
-    }).drop(*[f"_in{k}" for k in range(1, n + 1)], *[f"_fill{k}" for k in range(1, n + 1)])
-
-
-def drop_position_helpers(df: DataFrame) -> DataFrame:
-    return df.drop("_bucket", "_rn", "_group_n", "_total")
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from teuflow.session import cut_lineage
+
+
+def with_global_order(df: DataFrame, value: str, lags: int = 4,
+                      order: Sequence[str] = ("ship_date", "record_id")) -> DataFrame:
+    """Add ``position`` (1..n in ``order``), ``total_rows`` (n) and ``lag_k``,
+    the ``value`` k rows earlier (null where there is none).
+
+    ``order`` must tell all rows apart.  Ranges are cut on all its columns, so
+    a day that holds a third of all rows is split by the next column.  The
+    ordered rows are written once, since range bounds come from a sample and
+    could differ if they were computed again.  The driver sees one row for each
+    shuffle partition: its size and its last values.
+    """
+    names = [f"lag_{k}" for k in range(1, lags + 1)]
+    kind = df.schema[value].dataType
+    schema = T.StructType([*df.schema.fields, T.StructField("_stretch", T.IntegerType()), T.StructField("_row", T.LongType()),
+                           *[T.StructField(name, kind) for name in names]])
+
+    def carry(batches):
+        stretch, row, before = TaskContext.get().partitionId(), 0, None
+        for batch in batches:
+            values, size = batch.column(value), batch.num_rows
+            seen = pa.concat_arrays([pa.nulls(lags, values.type) if before is None else before, values])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(np.full(size, stretch, np.int32)), pa.array(np.arange(row, row + size)),
+                 *[seen.slice(lags - k, size) for k in range(1, lags + 1)]], names=schema.names)
+            row, before = row + size, seen.slice(size)
+
+    rows = cut_lineage(df.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(carry, schema))
+    ends = rows.groupBy("_stretch").agg(
+        F.count("*").alias("size"), F.max_by(F.array(value, *names[:-1]), "_row").alias("last")).orderBy("_stretch").collect()
+    starts, total, before = [], 0, [None] * lags
+    for end in ends:
+        starts.append((end._stretch, total, before))
+        total, before = total + end["size"], (end.last[:end["size"]] + before)[:lags]
+    known = df.sparkSession.createDataFrame(starts, f"_stretch int, _start bigint, _before array<{kind.simpleString()}>")
+    return (rows.join(F.broadcast(known), "_stretch")
+            .withColumns({name: F.when(F.col("_row") >= k, F.col(name)).otherwise(F.get("_before", F.lit(k - 1) - F.col("_row")))
+                          for k, name in enumerate(names, 1)})
+            .withColumns({"position": F.col("_start") + F.col("_row") + 1, "total_rows": F.lit(total).cast("bigint")})
+            .drop("_stretch", "_row", "_start", "_before"))

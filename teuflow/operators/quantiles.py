@@ -2,26 +2,26 @@
 
 ``percentile`` keeps every distinct value of a group in one task, which is
 fine for weekly series (bounded by the calendar) but not for a feature column
-of every shipment.  :func:`exact_quantiles` finds exact order statistics with
-bounded memory:
-
-1. exact counts per group, and the zero-based ranks needed for each
-   probability (linear interpolation at (n-1)p needs floor and ceil);
-2. ``percentile_approx`` brackets each rank within a value interval whose
-   rank error the sketch bounds (about 2n/accuracy rows);
-3. one pass counts values below each bracket and aggregates distinct values
-   inside it; a window over that small bracket finds the exact value.
-
-A bracket that misses its rank (possible only if the sketch bound fails) is
-widened and retried.
+of every shipment.  :func:`exact_quantiles` finds exact order statistics by a
+search for their ranks:
+
+1. each wanted rank starts with the whole group as its bracket;
+2. a sketch of the values in a bracket names a much narrower one around the
+   rank, and one pass counts the values below and inside it;
+3. this is repeated until the bracket holds few values, whose exact order
+   then gives the answer.
+
+Every round leaves a few ten-thousandths of the values, so the number of
+rounds grows with the logarithm of the group's size.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from teuflow.session import cut_lineage
@@ -39,114 +39,99 @@ def approx_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[floa
             .select(group, "p", "n", "value"))
 
 
-# Sketch accuracy of the bracketing step: a bracket holds about
-# 2 n / accuracy rows, which are ranked in one task.
-MIN_ACCURACY = 10_000
-MAX_ACCURACY = 500_000
-BRACKET_ROWS = 1_000_000
-
-
-def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float],
-                    accuracy: int | None = None, max_rounds: int = 6, materialize: bool = True) -> DataFrame:
+@dataclass
+class Bracket:
+    """The values from ``low`` to ``high`` (null: unbounded) among which one rank of a group lies."""
+    group: object
+    rank: int
+    low: float | None
+    high: float | None
+    below: int
+    inside: int
+    width: float
+    settled: bool = False
+
+
+def _within(rows: DataFrame, brackets: Sequence[Bracket], **extra: Sequence) -> DataFrame:
+    """Rows inside each bracket, tagged with its number ``k`` and its entries of ``extra``."""
+    kind = rows.schema["g"].dataType.simpleString()
+    table = rows.sparkSession.createDataFrame(
+        [(b.group, k, b.low, b.high, *(values[k] for values in extra.values())) for k, b in enumerate(brackets)],
+        f"bg {kind}, k int, low double, high double" + "".join(f", {name} array<double>" for name in extra))
+    inside = (F.col("low").isNull() | (F.col("v") >= F.col("low"))) & (F.col("high").isNull() | (F.col("v") <= F.col("high")))
+    return rows.join(F.broadcast(table), F.col("g").eqNullSafe(F.col("bg")) & inside)
+
+
+def _narrow(rows: DataFrame, brackets: list[Bracket], accuracy: int) -> None:
+    """Narrow every bracket around its rank, by one sketch and one count."""
+    shared: dict[tuple, list[Bracket]] = {}
+    for b in brackets:
+        shared.setdefault((b.group, b.low, b.high), []).append(b)
+    groups = list(shared.values())
+    aims = [[((b.rank - b.below + 0.5) / b.inside - b.width, (b.rank - b.below + 0.5) / b.inside + b.width) for b in part]
+            for part in groups]
+    probs = sorted({min(1.0, max(0.0, p)) for part in aims for pair in part for p in pair})
+    firsts = [part[0] for part in groups]
+    sketch = {r.k: dict(zip(probs, r.q)) for r in _within(rows, firsts).groupBy("k").agg(
+        F.percentile_approx("v", probs, accuracy).alias("q")).collect()}
+    lows = [[sketch[k][lo] if lo > 0 else b.low for b, (lo, _) in zip(part, aims[k])] for k, part in enumerate(groups)]
+    highs = [[sketch[k][hi] if hi < 1 else b.high for b, (_, hi) in zip(part, aims[k])] for k, part in enumerate(groups)]
+
+    def under(i: int) -> Column:
+        return F.coalesce(F.col("v") < F.get("lows", F.lit(i)), F.lit(False))
+
+    def over(i: int) -> Column:
+        return F.coalesce(F.col("v") > F.get("highs", F.lit(i)), F.lit(False))
+
+    most = range(max(map(len, groups)))
+    counts = {r.k: r for r in _within(rows, firsts, lows=lows, highs=highs).groupBy("k").agg(
+        *[F.count_if(under(i)).alias(f"under_{i}") for i in most], *[F.count_if(over(i)).alias(f"over_{i}") for i in most]).collect()}
+    for k, part in enumerate(groups):
+        for i, b in enumerate(part):
+            below = b.below + counts[k][f"under_{i}"]
+            inside = b.inside - counts[k][f"under_{i}"] - counts[k][f"over_{i}"]
+            if not below <= b.rank < below + inside:
+                b.width *= 8  # the sketch was further off than promised
+            elif inside == b.inside:
+                b.settled = True  # nothing but ties is left
+            else:
+                b.low, b.high, b.below, b.inside = lows[k][i], highs[k][i], below, inside
+
+
+def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float], bracket_rows: int = 1_000_000,
+                    accuracy: int = 10_000, materialize: bool = True) -> DataFrame:
     """Exact quantiles interpolated at zero-based position (n-1)p per group.
 
-    Returns one row per group and p: ``group, p, n, value``.  The search makes
-    several passes over ``df``; unless the caller passes a frame that is
-    already a written table (``materialize=False``), the two needed columns
-    are written once first.  ``accuracy`` defaults to the smallest sketch
-    accuracy that keeps each bracket near ``BRACKET_ROWS`` rows for the
-    largest group (at least ``MIN_ACCURACY``, at most ``MAX_ACCURACY``).
+    Returns one row per group and p: ``group, p, n, value``.  Null values are
+    left out.  The search makes several passes over ``df``; unless the caller
+    passes a frame that is already a written table (``materialize=False``),
+    the two needed columns are written once first.  No more than
+    ``bracket_rows`` distinct values of a bracket are put in order, whatever
+    the size of the group.
     """
     spark = df.sparkSession
     rows = (df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
             .filter(F.col("v").isNotNull()))
     if materialize:
         rows = cut_lineage(rows)
-    counts = {r.g: r.n for r in rows.groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if accuracy is None:
-        largest = max(counts.values(), default=0)
-        accuracy = min(MAX_ACCURACY, max(MIN_ACCURACY, math.ceil(2 * largest / BRACKET_ROWS)))
-    # ranks needed per group (zero-based)
-    wanted = {}
-    for g, n in counts.items():
-        for p in probs:
-            pos = (n - 1) * p
-            for r in {math.floor(pos), math.ceil(pos)}:
-                wanted[(g, r)] = None
-    found: dict[tuple, float] = {}
-    width = 2.0 / accuracy
-    pending = sorted(wanted)
-    for _ in range(max_rounds):
-        if not pending:
-            break
-        # bracket probabilities for each pending rank
-        req = []
-        for g, r in pending:
-            n = counts[g]
-            p = (r + 0.5) / n
-            req.append((g, r, max(0.0, p - width), min(1.0, p + width)))
-        probs_by_group: dict = {}
-        for g, r, lo, hi in req:
-            probs_by_group.setdefault(g, set()).update([lo, hi])
-        sketch = {}
-        for row in rows.groupBy("g").agg(
-                F.percentile_approx("v", F.lit(sorted({x for s in probs_by_group.values() for x in s})),
-                                    accuracy).alias("qs")).collect():
-            sketch[row.g] = row.qs
-        all_probs = sorted({x for s in probs_by_group.values() for x in s})
-        index = {p: i for i, p in enumerate(all_probs)}
-        per_group: dict = {}
-        for g, r, lo, hi in req:
-            qs = sketch[g]
-            entry = per_group.setdefault(g, ([], [], []))
-            entry[0].append(r)
-            entry[1].append(qs[index[lo]] if lo > 0 else None)
-            entry[2].append(qs[index[hi]] if hi < 1 else None)
-        width_max = max(len(e[0]) for e in per_group.values())
-        # One row per group holding its bracket arrays: joining it does not
-        # replicate the values.
-        br = spark.createDataFrame([(g, *e) for g, e in per_group.items()],
-                                   "g " + _type_of(rows, "g") + ", r array<long>, a array<double>, b array<double>")
-        tagged = rows.join(F.broadcast(br), "g")
-
-        def lo_of(i):
-            return F.get(F.col("a"), i)
-
-        def hi_of(i):
-            return F.get(F.col("b"), i)
-
-        aggs = []
-        for i in range(width_max):
-            aggs.append(F.count(F.when(lo_of(i).isNotNull() & (F.col("v") < lo_of(i)), 1)).alias(f"below_{i}"))
-        below_counts = tagged.groupBy("g").agg(*aggs)
-        below_n = below_counts.select("g", F.posexplode(F.array(*[F.col(f"below_{i}") for i in range(width_max)]))
-                                .alias("i", "below"))
-        idx = F.filter(F.sequence(F.lit(0), F.size("r") - 1),
-                       lambda i: ((F.get(F.col("a"), i).isNull() | (F.col("v") >= F.get(F.col("a"), i)))
-                                  & (F.get(F.col("b"), i).isNull() | (F.col("v") <= F.get(F.col("b"), i)))))
-        vals = (tagged.select("g", "v", "r", F.explode(idx).alias("i"))
-                .groupBy("g", "i", "v").agg(F.count(F.lit(1)).alias("c"), F.first(F.get(F.col("r"), F.col("i"))).alias("r")))
-        w = Window.partitionBy("g", "i").orderBy("v")
-        picked = (vals.join(below_n, ["g", "i"])
-                  .withColumn("_hi", F.col("below") + F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-                  .withColumn("_lo", F.col("_hi") - F.col("c"))
-                  .filter((F.col("_lo") <= F.col("r")) & (F.col("r") < F.col("_hi")))
-                  .select("g", "r", "v"))
-        for row in picked.collect():
-            found[(row.g, row.r)] = row.v
-        pending = [k for k in pending if k not in found]
-        width *= 8
-    if pending:
-        raise RuntimeError(f"exact quantile search did not converge for {pending[:3]}")
+    counts = {r.g: r.n for r in rows.groupBy("g").agg(F.count("*").alias("n")).collect()}
+    ranks = sorted({(g, r) for g, n in counts.items() for p in probs
+                    for r in (math.floor((n - 1) * p), math.ceil((n - 1) * p))}, key=str)
+    brackets = [Bracket(g, r, None, None, 0, counts[g], 2 / accuracy) for g, r in ranks]
+    while wide := [b for b in brackets if b.inside > bracket_rows and not b.settled]:
+        _narrow(rows, wide, accuracy)
+
+    found = {}
+    if brackets:
+        targets = spark.createDataFrame([(k, b.rank - b.below) for k, b in enumerate(brackets)], "k int, target long")
+        upto = Window.partitionBy("k").orderBy("v")
+        ordered = (_within(rows, brackets).groupBy("k", "v").agg(F.count("*").alias("times"))
+                   .withColumn("upto", F.sum("times").over(upto)).join(F.broadcast(targets), "k"))
+        found = {ranks[r.k]: r.v for r in ordered.where("target < upto and target >= upto - times").collect()}
     out = []
     for g, n in counts.items():
         for p in probs:
-            pos = (n - 1) * p
-            lo, hi = math.floor(pos), math.ceil(pos)
-            vlo, vhi = found[(g, lo)], found[(g, hi)]
-            out.append((g, float(p), int(n), vlo + (vhi - vlo) * (pos - lo)))
-    return spark.createDataFrame(out, f"{group} {_type_of(rows, 'g')}, p double, n long, value double")
-
-
-def _type_of(df: DataFrame, col: str) -> str:
-    return df.schema[col].dataType.simpleString()
+            at = (n - 1) * p
+            low, high = found[(g, math.floor(at))], found[(g, math.ceil(at))]
+            out.append((g, float(p), n, low + (high - low) * (at - math.floor(at))))
+    return spark.createDataFrame(out, f"{group} {rows.schema['g'].dataType.simpleString()}, p double, n long, value double")

@@ -3,14 +3,16 @@ and the shipment training table."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from teuflow.functions.codes import container_type, hs_chapter, hs_code_text, nan_to_null
 from teuflow.functions.dates import season_flags
-from teuflow.operators import ordering as O
 from teuflow.operators import quantiles as Qn
 from teuflow.operators import transformers as T
+from teuflow.operators.ordering import with_global_order
 from teuflow.session import cut_lineage
 from teuflow.sources import hs_codes as hs_src
 from teuflow.sources import shipments as ship_src
@@ -77,27 +79,33 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact distinct non-null values per column, plus container type and code text."""
+    """Exact distinct non-null values per column, plus container type and code text.
+
+    Each column is counted by itself, from a scan that reads only that column,
+    and its values are combined before the shuffle.  Container types and code
+    texts are derived from the distinct codes.
+    """
     raw = ship_src.read_shipment_records(spark, data_dir)
-    cols = {f.name: (nan_to_null(f.name) if f.name in DOUBLE_COLUMNS else F.col(f.name))
-            for f in SHIPMENT_SCHEMA.fields}
-    cols["container_type"] = container_type("container_code")
-    cols["hs_code_text"] = hs_code_text("hs_code")
-    counts = raw.agg(*[F.count_distinct(c).alias(name) for name, c in cols.items()])
-    return counts.unpivot([], list(cols), "column_name", "distinct_values") \
-        .select("column_name", F.col("distinct_values").cast("long"))
+    values = {f.name: raw.select((nan_to_null(f.name) if f.name in DOUBLE_COLUMNS else F.col(f.name)).alias("value")).distinct()
+              for f in SHIPMENT_SCHEMA.fields}
+    values["container_type"] = values["container_code"].select(container_type("value").alias("value")).distinct()
+    values["hs_code_text"] = values["hs_code"].select(hs_code_text("value").alias("value")).distinct()
+    return reduce(DataFrame.unionAll, [
+        column.agg(F.count("value").alias("distinct_values")).select(F.lit(name).alias("column_name"), "distinct_values")
+        for name, column in values.items()])
 
 
-def _positioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = ship_src.shipments(spark, data_dir, ("ship_date", "containers"))
-    return O.with_global_position(recs)
+def _ordered(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Dated records with their place in (ship_date, record_id) order and the
+    containers of the four records before them."""
+    return with_global_order(ship_src.shipments(spark, data_dir, ("ship_date", "containers", *columns)), "containers")
 
 
 def shipment_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Containers of the four preceding records in (ship_date, record_id) order."""
-    pos = O.global_lags(_positioned(spark, data_dir), "containers", 4)
-    return pos.select("record_id", "ship_date", "position", "containers",
-                      *[F.coalesce(F.col(f"lag_{k}"), F.lit(0)).cast("long").alias(f"lag_{k}") for k in range(1, 5)])
+    return _ordered(spark, data_dir).select(
+        "record_id", "ship_date", "position", "containers",
+        *[F.coalesce(F.col(f"lag_{k}"), F.lit(0)).cast("long").alias(f"lag_{k}") for k in range(1, 5)])
 
 
 def split_label(position: F.Column, n: F.Column, fraction: float = 0.8) -> F.Column:
@@ -107,16 +115,13 @@ def split_label(position: F.Column, n: F.Column, fraction: float = 0.8) -> F.Col
 
 def shipment_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest 80% of records in global date order are training rows."""
-    pos = _positioned(spark, data_dir)
-    return pos.select("record_id", "position", split_label(F.col("position"), F.col("_total")).alias("split"))
+    return _ordered(spark, data_dir).select(
+        "record_id", "position", split_label(F.col("position"), F.col("total_rows")).alias("split"))
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipment-level features of every dated record, with the global split."""
-    recs = ship_src.shipments(spark, data_dir, ("ship_date", "direction", "container_code", "containers",
-                                                "weight_kg", "distance_km", "hs_code"))
-    pos = O.with_global_position(recs)
-    lagged = O.global_lags(pos, "containers", 4)
+    lagged = _ordered(spark, data_dir, ("direction", "container_code", "weight_kg", "distance_km", "hs_code"))
     lookup = chapter_lookup(hs_src.read_hs_codes(spark, data_dir)).select(
         F.col("prefix").alias("hs_chapter"), F.col("description").alias("hs_description"))
     rows = lagged.select(
@@ -130,7 +135,7 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         F.weekofyear("ship_date").alias("week"),
         *[F.coalesce(F.log1p(F.col(f"lag_{k}").cast("double")), F.lit(0.0)).alias(f"lag_{k}") for k in range(1, 5)],
         hs_chapter(hs_code_text("hs_code")).alias("hs_chapter"),
-        split_label(F.col("position"), F.col("_total")).alias("split"))
+        split_label(F.col("position"), F.col("total_rows")).alias("split"))
     rows = rows.withColumns(season_flags("month"))
     rows = rows.join(lookup, "hs_chapter", "left")
     return rows.select("record_id", "ship_date", "container_type", "direction", "containers", "log_weight",
