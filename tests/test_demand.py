@@ -12,6 +12,7 @@ CASES = [
     ("weekly_demand", Q.WEEKLY_DEMAND_SQL),
     ("commodity_level_totals", Q.COMMODITY_LEVEL_TOTALS_SQL),
     ("weekly_demand_versions", Q.WEEKLY_DEMAND_VERSIONS_SQL),
+    ("navigation_risk_periods", Q.NAVIGATION_RISK_PERIODS_SQL),
     ("weekly_demand_lagged", Q.WEEKLY_DEMAND_LAGGED_SQL),
     ("weekly_dominant_code", Q.WEEKLY_DOMINANT_CODE_SQL),
     ("container_type_labels", Q.CONTAINER_TYPE_LABELS_SQL),

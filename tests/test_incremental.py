@@ -1,60 +1,63 @@
-"""Incremental weekly demand equals the batch job, across restarts and replays."""
-
-import tempfile
+"""Incremental weekly demand equals the batch job, across restarts and redelivery."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from teuflow.plans.demand import weekly_demand
 from teuflow.sources.shipments import read_shipment_records
-from teuflow.streaming.incremental import WeeklyDemandUpdater, replay
+from teuflow.streaming.incremental import WeeklyDemandUpdater, weekly_demand_incremental
 from tests.conftest import assert_same_rows
 
 
-def test_replay_with_stop_restart_and_redelivery(spark, data_root):
-    d = f"{data_root.rstrip('/')}/odd"
-    state = tempfile.mkdtemp(prefix="weekly-state-")
-    records = read_shipment_records(spark, d).withColumn("_b", F.date_trunc("year", "loaded_at"))
-    starts = [r[0] for r in records.select("_b").distinct().orderBy("_b").collect()]
-    first = WeeklyDemandUpdater(spark, state)
-    half = len(starts) // 2
-    for i, s in enumerate(starts[:half]):
-        first.apply(records.filter(F.col("_b") == s).drop("_b"), i)
-    # A stopped run restarts with a fresh updater on the same state; the
-    # last committed batch is delivered again and must change nothing.
-    second = WeeklyDemandUpdater(spark, state)
-    second.apply(records.filter(F.col("_b") == starts[half - 1]).drop("_b"), half - 1)
-    replay(spark, read_shipment_records(spark, d), second, "year")
-    assert second.committed() == set(range(len(starts)))
-    expected = weekly_demand(spark, d).toPandas()
-    assert_same_rows(second.weekly(), expected, rel=1e-9)
+@pytest.fixture(scope="module")
+def years(spark, data_root):
+    """The records by year of arrival, and the weekly table over all of them."""
+    folder = f"{data_root.rstrip('/')}/odd"
+    records = read_shipment_records(spark, folder).withColumn("year", F.year("loaded_at")).persist()
+    parts = [records.filter(F.col("year") == r[0]).drop("year") for r in records.select("year").distinct().orderBy("year").collect()]
+    return parts, weekly_demand(spark, folder).toPandas()
 
 
-def test_quarterly_batches_match_batch_job(spark, sf001):
-    state = tempfile.mkdtemp(prefix="weekly-state-")
-    updater = replay(spark, read_shipment_records(spark, sf001), WeeklyDemandUpdater(spark, state), "quarter")
-    assert_same_rows(updater.weekly(), weekly_demand(spark, sf001).toPandas(), rel=1e-9)
+def test_stream_takes_up_new_files_after_a_stop(spark, years, tmp_path):
+    parts, expected = years
+    table, state = tmp_path / "data" / "shipment_records.parquet", str(tmp_path / "state")
+    for wave in (parts[:3], parts[3:]):
+        for part in wave:
+            part.coalesce(1).write.mode("append").parquet(str(table))
+        found = weekly_demand_incremental(spark, str(tmp_path / "data"), state, files_per_batch=2)
+    assert_same_rows(found, expected, rel=1e-9)
 
 
-def test_replay_takes_up_records_that_arrive_within_a_finished_period(spark, sf0001):
-    state = tempfile.mkdtemp(prefix="weekly-state-")
-    records = read_shipment_records(spark, sf0001)
-    replay(spark, records.filter("loaded_at < '2016-07-01'"), WeeklyDemandUpdater(spark, state))
-    grown = replay(spark, records, WeeklyDemandUpdater(spark, state))
-    assert_same_rows(grown.weekly(), weekly_demand(spark, sf0001).toPandas(), rel=1e-9)
+def test_batch_stopped_before_its_commit_is_applied_once(spark, years, tmp_path, monkeypatch):
+    parts, expected = years
+    state = str(tmp_path / "state")
+    first = WeeklyDemandUpdater(spark, state)
+    for k, part in enumerate(parts[:3]):
+        first.apply(part, k)
+
+    def stop(batch_id):
+        raise KeyboardInterrupt
 
+    monkeypatch.setattr(first, "_commit", stop)
+    with pytest.raises(KeyboardInterrupt):
+        first.apply(parts[3], 3)
+    second = WeeklyDemandUpdater(spark, state)
+    assert second.committed() == {0, 1, 2}
+    # The stopped batch comes again, and so do records of an earlier one.
+    second.apply(parts[3], 3)
+    second.apply(parts[1].unionByName(parts[4]), 4)
+    for k, part in enumerate(parts[5:], 5):
+        second.apply(part, k)
+    assert_same_rows(second.weekly(), expected, rel=1e-9)
 
-def test_structured_stream_restart(spark, data_root):
-    from teuflow.streaming.incremental import start_stream
 
-    d = f"{data_root.rstrip('/')}/odd"
-    root = tempfile.mkdtemp(prefix="weekly-stream-")
-    source, state, ckpt = f"{root}/source", f"{root}/state", f"{root}/checkpoint"
-    records = read_shipment_records(spark, d).withColumn("_y", F.year("loaded_at"))
-    years = sorted(r[0] for r in records.select("_y").distinct().collect())
-    # Arrival files, one folder per loaded_at year, land in two waves.
-    for wave in (years[: len(years) // 2], years[len(years) // 2:]):
-        for y in wave:
-            records.filter(F.col("_y") == y).drop("_y").coalesce(1).write.parquet(f"{source}/year={y}")
-        query, updater = start_stream(spark, f"{source}/*", state, ckpt)
-        query.awaitTermination()
-    assert_same_rows(updater.weekly(), weekly_demand(spark, d).toPandas(), rel=1e-9)
+def test_only_changed_weeks_are_written(spark, years, tmp_path):
+    parts, _ = years
+    updater = WeeklyDemandUpdater(spark, str(tmp_path / "state"))
+    updater.apply(parts[0], 0)
+    before = updater.weekly().count()
+    updater.apply(parts[1].limit(1), 1)
+    updater.apply(parts[0], 2)
+    written = spark.read.parquet(updater.weekly_path).groupBy("batch_id").count().collect()
+    assert {r.batch_id: r["count"] for r in written}.get(0) == before
+    assert sum(r["count"] for r in written if r.batch_id) <= 1

@@ -124,11 +124,16 @@ def trend_terms(df: DataFrame, keys: Sequence[str] = SERIES, order: str = "week_
 
 
 def future_weeks(history: DataFrame, keys: Sequence[str] = SERIES, horizon: int = 13,
-                 order: str = "week_start", period: int = 52) -> DataFrame:
+                 order: str = "week_start", period: int = 52, first_weeks: DataFrame | None = None) -> DataFrame:
     """The ``horizon`` weeks after each series' last week, with calendar parts
     and continued trend and season terms.  One small row per series feeds an
-    ``explode``; the result has horizon rows per series."""
+    ``explode``; the result has horizon rows per series.
+
+    Terms count from each series' first week in ``history``, or from that in
+    ``first_weeks (*keys, first_week)``, which then also chooses the series."""
     ext = history.groupBy(*keys).agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
+    if first_weeks is not None:
+        ext = ext.drop("_first").join(first_weeks.select(*keys, F.col("first_week").alias("_first")), list(keys))
     steps = ext.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     fut = (steps.withColumn("week_start", F.date_add(F.col("_last"), F.col("step") * 7))
            .withColumn("week_end", F.date_add(F.col("week_start"), 6)))

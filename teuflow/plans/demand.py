@@ -246,3 +246,27 @@ def weekly_demand_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         *SERIES, "week_start", "arrival_week", F.lead("arrival_week").over(arrivals).alias("valid_until"),
         F.sum("records").over(so_far).alias("records"),
         F.coalesce(F.sum("containers").over(so_far), F.lit(0)).alias("containers"))
+
+
+def navigation_risk_periods(spark: SparkSession, data_dir: str, drought: float = 2.0) -> DataFrame:
+    """Periods in which barges may not run as usual, with the containers
+    shipped in them: capacity that rail and trucks have to offer instead.
+
+    A week is at risk of low or high water when the mean drought index of its
+    records is at least ``drought`` below or above 0, and of freeze when it
+    starts from December to February.  A period is a run of calendar weeks at
+    the same risk.
+    """
+    recs = ship_src.shipments(spark, data_dir, ("ship_date", "direction", "containers", "pdsi"))
+    weeks = recs.groupBy(week_start("ship_date").alias("week_start")).agg(
+        F.avg("pdsi").alias("index"),
+        *[F.coalesce(F.sum(F.when(F.col("direction") == k, F.col("containers"))), F.lit(0)).alias(name)
+          for k, name in enumerate(("imports", "exports"))])
+    risks = F.array(F.when(F.col("index") <= -drought, "low water"), F.when(F.col("index") >= drought, "high water"),
+                    F.when(F.month("week_start").isin(12, 1, 2), "freeze"))
+    at_risk = weeks.withColumn("risk", F.explode(F.array_compact(risks)))
+    # Weeks in a row keep their distance from their number in the order.
+    number = F.row_number().over(Window.partitionBy("risk").orderBy("week_start"))
+    return (at_risk.withColumn("period", F.date_sub("week_start", number * 7)).groupBy("risk", "period")
+            .agg(F.min("week_start").alias("first_week"), F.max("week_start").alias("last_week"), F.count("*").alias("weeks"),
+                 F.sum("imports").alias("imports"), F.sum("exports").alias("exports")).drop("period"))

@@ -294,3 +294,18 @@ FROM arrivals a JOIN series_recs r
  AND r.loaded_at < a.arrival_week + INTERVAL 7 DAY
 GROUP BY a.container_type, a.direction, a.week_start, a.arrival_week
 """
+
+NAVIGATION_RISK_PERIODS_SQL = f"""
+WITH {RECORDS_CTE.strip().rstrip(",")},
+weeks AS (SELECT CAST(date_trunc('week', ship_date) AS DATE) AS w, avg(pdsi) AS i,
+                 COALESCE(sum(containers) FILTER (direction = 0), 0) AS imports,
+                 COALESCE(sum(containers) FILTER (direction = 1), 0) AS exports
+          FROM recs GROUP BY 1),
+risky AS (SELECT 'low water' AS risk, * FROM weeks WHERE i <= -2 UNION ALL SELECT 'high water', * FROM weeks WHERE i >= 2
+          UNION ALL SELECT 'freeze', * FROM weeks WHERE month(w) IN (12, 1, 2)),
+starts AS (SELECT *, CASE WHEN lag(w) OVER (PARTITION BY risk ORDER BY w) = w - 7 THEN 0 ELSE 1 END AS new FROM risky),
+periods AS (SELECT *, sum(new) OVER (PARTITION BY risk ORDER BY w) AS period FROM starts)
+SELECT risk, min(w) AS first_week, max(w) AS last_week, count(*) AS weeks, CAST(sum(imports) AS BIGINT) AS imports,
+       CAST(sum(exports) AS BIGINT) AS exports
+FROM periods GROUP BY risk, period
+"""

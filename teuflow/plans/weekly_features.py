@@ -95,10 +95,9 @@ def trend_forecast(spark: SparkSession, data_dir: str, horizon: int = 13) -> Dat
                          F.bround(fc, 0).cast("long").alias("forecast_rounded"))
 
 
-def ensemble_features(weekly: DataFrame, vocab=None) -> DataFrame:
-    """The window ensemble's weekly feature rows: lags 1-8, rolling 3/5/8
-    statistics, changes, calendar and cyclical terms, weather, weight,
-    distance and a chapter one-hot block.
+def numeric_features(weekly: DataFrame) -> DataFrame:
+    """Lags 1-8, rolling 3/5/8 statistics, changes, calendar and cyclical
+    terms, weather, weight and distance of weekly rows.
 
     Infinite changes are nulled after the warm-up rows are dropped, and nulls
     in the numeric features are then filled with the series mean.
@@ -112,7 +111,13 @@ def ensemble_features(weekly: DataFrame, vocab=None) -> DataFrame:
     rows = rows.dropna(subset=[f"lag_{k}" for k in range(1, 9)])
     for c in ("pct_change_1", "pct_change_4"):
         rows = rows.withColumn(c, F.when(F.col(c).isin(float("inf"), float("-inf")), F.lit(None)).otherwise(F.col(c)))
-    rows = fill_series_mean(rows, [*ENSEMBLE_NUMERIC])
+    return fill_series_mean(rows, [*ENSEMBLE_NUMERIC])
+
+
+def ensemble_features(weekly: DataFrame, vocab=None) -> DataFrame:
+    """The window ensemble's weekly feature rows: numeric features and a
+    one-hot block of chapters, those of ``vocab`` or all that occur."""
+    rows = numeric_features(weekly)
     if vocab is None:
         vocab = T.vocabulary(rows, "hs_chapter")
     return T.one_hot_wide(rows, "hs_chapter", vocab, prefix="chapter_")

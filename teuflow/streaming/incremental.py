@@ -1,7 +1,6 @@
 """Incremental weekly demand: keep the weekly table current as records arrive.
 
-Records arrive in batches (a Structured Streaming micro-batch, or a slice of
-an existing table replayed in ``loaded_at`` order).  Each batch is applied by
+Records arrive in the micro-batches of a stream.  Each is applied by
 :class:`WeeklyDemandUpdater`, which keeps three tables under one state folder:
 
 ``ids/batch_id=N``
@@ -11,8 +10,9 @@ an existing table replayed in ``loaded_at`` order).  Each batch is applied by
     partial sums of batch N's new records per (series, week, code text):
     record counts, container sums and the sums and counts behind every mean.
     Partial sums merge exactly, so a late record simply adds to its week.
-``weekly/container_type=../direction=..``
-    the weekly demand table, rewritten only for the series a batch touched.
+``weekly/batch_id=N``
+    the weekly demand rows that batch N changed; of several versions of a
+    week, the latest holds.
 
 Every write of batch N overwrites batch N's own partition, and a marker in
 ``commits/`` is written last, so re-running a batch after a failure gives the
@@ -21,15 +21,14 @@ same state and a restart resumes after the last committed batch.
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from teuflow.operators.weekly import SERIES, WEEKLY_COLUMNS, series_records
-from teuflow.sources.shipments import SHIPMENT_SCHEMA, WEATHER_COLUMNS, clean_records, dedupe_records, read_shipment_records
+from teuflow.operators.weekly import SERIES, WEEK_KEY, WEEKLY_COLUMNS, series_records
+from teuflow.session import scratch_path
+from teuflow.sources.shipments import SHIPMENT_SCHEMA, WEATHER_COLUMNS, clean_records, dedupe_records
+from teuflow.sources.tables import SHIPMENT_RECORDS, table_path
 
 MEANS = ("weight_kg",) + WEATHER_COLUMNS
 WEEKLY_SCHEMA = T.StructType([
@@ -38,6 +37,13 @@ WEEKLY_SCHEMA = T.StructType([
     *[T.StructField(c, T.DoubleType()) for c in ("weight_kg", "distance_km") + WEATHER_COLUMNS],
     T.StructField("hs_code", T.StringType()), T.StructField("hs_chapter", T.StringType()),
 ])
+VERSIONS_SCHEMA = T.StructType([*WEEKLY_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+PARTS_SCHEMA = T.StructType([
+    *WEEKLY_SCHEMA.fields[:3], T.StructField("hs_code_text", T.StringType()), T.StructField("records", T.LongType()),
+    T.StructField("containers_sum", T.LongType()), T.StructField("distance_sum", T.DoubleType()),
+    *[T.StructField(f"{c}_sum", T.DoubleType()) for c in MEANS], *[T.StructField(f"{c}_n", T.LongType()) for c in MEANS],
+    T.StructField("batch_id", T.LongType()),
+])
 
 
 class WeeklyDemandUpdater:
@@ -90,9 +96,7 @@ class WeeklyDemandUpdater:
             delta = self._partial_sums(new).withColumn("batch_id", F.lit(batch_id))
             (delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(self.parts))
-            touched = [tuple(r) for r in delta.select(*SERIES).distinct().collect()]
-            if touched:
-                self._rewrite(touched, batch_id)
+            self._upsert(batch_id)
             self._commit(batch_id)
         finally:
             raw.unpersist()
@@ -111,14 +115,6 @@ class WeeklyDemandUpdater:
         seen = log.join(raw.select("record_id"), "record_id", "left_semi").select("record_id").distinct()
         return raw.join(seen, "record_id", "left_anti")
 
-    def pending(self, records: DataFrame) -> DataFrame:
-        """Records whose id no committed batch has applied."""
-        done = sorted(self.committed())
-        if not done:
-            return records
-        log = self.spark.read.parquet(self.ids).filter(F.col("batch_id").isin(done)).select("record_id")
-        return records.join(log, "record_id", "left_anti").select(records.columns)
-
     @staticmethod
     def _partial_sums(new: DataFrame) -> DataFrame:
         rows = series_records(clean_records(new).filter(F.col("ship_date").isNotNull()))
@@ -129,11 +125,13 @@ class WeeklyDemandUpdater:
             *[F.sum(c).alias(f"{c}_sum") for c in MEANS],
             *[F.count(c).alias(f"{c}_n") for c in MEANS])
 
-    def _rewrite(self, touched: list[tuple], batch_id: int) -> None:
-        """Recompute the weekly rows of the touched series from all partial sums."""
-        keys = self.spark.createDataFrame(touched, "container_type string, direction int")
-        parts = self.spark.read.parquet(self.parts).filter(F.col("batch_id") <= batch_id)
-        parts = parts.join(F.broadcast(keys), list(SERIES), "left_semi")  # one row per touched series
+    def _upsert(self, batch_id: int) -> None:
+        """Write new versions of the weeks that the batch changed, from all their partial sums."""
+        if not self._exists(self.parts):
+            return
+        parts = self.spark.read.schema(PARTS_SCHEMA).parquet(self.parts).filter(F.col("batch_id") <= batch_id)
+        changed = parts.filter(F.col("batch_id") == batch_id).select(*WEEK_KEY).distinct()
+        parts = parts.join(changed, list(WEEK_KEY), "left_semi")
         per_code = parts.groupBy(*SERIES, "week_start", "hs_code_text").agg(
             *[F.sum(c).alias(c) for c in ["records", "containers_sum", "distance_sum",
                                           *[f"{m}_sum" for m in MEANS], *[f"{m}_n" for m in MEANS]]])
@@ -143,36 +141,16 @@ class WeeklyDemandUpdater:
             *[(F.sum(f"{m}_sum") / F.sum(f"{m}_n")).alias(m) for m in MEANS],
             F.min_by("hs_code_text", F.struct((-F.col("records")).alias("n"), F.col("hs_code_text"))).alias("hs_code"))
         weekly = weekly.withColumn("hs_chapter", F.substring("hs_code", 1, 2)).select(*WEEKLY_COLUMNS)
-        (weekly.repartition(*SERIES).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*SERIES).parquet(self.weekly_path))
+        (weekly.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.weekly_path))
 
     def weekly(self) -> DataFrame:
         """The current weekly table."""
-        df = self.spark.read.option("basePath", self.weekly_path).parquet(self.weekly_path)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in WEEKLY_SCHEMA.fields])
-
-
-def replay(spark: SparkSession, records: DataFrame, updater: WeeklyDemandUpdater,
-           period: str = "year") -> WeeklyDemandUpdater:
-    """Feed the records that the state doesn't hold yet through the updater in
-    ``loaded_at`` order, one batch per ``period`` of arrival time.
-
-    New records are told by their ids, so a table that has grown within a
-    period is taken up where it was left, and an interrupted replay resumes
-    after the last committed batch.
-    """
-    done = updater.committed()
-    new = updater.pending(records)
-    starts = [r[0] for r in new.select(F.date_trunc(period, "loaded_at").cast("timestamp_ntz").alias("start"))
-              .distinct().orderBy("start").collect()]
-    arrived = F.col("loaded_at").cast("timestamp_ntz") if dict(records.dtypes)["loaded_at"] != "timestamp_ntz" \
-        else F.col("loaded_at")
-    for k, start in enumerate(starts):
-        batch = new.filter(arrived >= F.lit(start).cast("timestamp_ntz"))
-        if k + 1 < len(starts):
-            batch = batch.filter(arrived < F.lit(starts[k + 1]).cast("timestamp_ntz"))
-        updater.apply(batch, max(done, default=-1) + 1 + k)
-    return updater
+        if not self._exists(self.weekly_path):
+            return self.spark.createDataFrame([], WEEKLY_SCHEMA)
+        versions = self.spark.read.schema(VERSIONS_SCHEMA).parquet(self.weekly_path)
+        latest = F.max_by(F.struct(*[c for c in WEEKLY_COLUMNS if c not in WEEK_KEY]), "batch_id").alias("latest")
+        return versions.groupBy(*WEEK_KEY).agg(latest).select(*WEEK_KEY, "latest.*").select(*WEEKLY_COLUMNS)
 
 
 def start_stream(spark: SparkSession, source_path: str, state_path: str, checkpoint_location: str,
@@ -184,7 +162,7 @@ def start_stream(spark: SparkSession, source_path: str, state_path: str, checkpo
     so a stop and restart ends in the same weekly table.
     """
     updater = WeeklyDemandUpdater(spark, state_path)
-    stream = (spark.readStream.schema(SHIPMENT_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = (spark.readStream.schema(spark.read.parquet(source_path).schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_path))
     writer = (stream.writeStream.foreachBatch(lambda df, batch_id: updater.apply(df, batch_id))
               .option("checkpointLocation", checkpoint_location))
@@ -193,12 +171,15 @@ def start_stream(spark: SparkSession, source_path: str, state_path: str, checkpo
 
 
 def weekly_demand_incremental(spark: SparkSession, data_dir: str, state_path: str | None = None,
-                              period: str = "year") -> DataFrame:
-    """Build the weekly demand table incrementally from the shipment records,
-    applied in arrival order, and return the resulting table."""
-    from teuflow.session import scratch_path
-
-    path = state_path or scratch_path(spark, "weekly-demand-state")
-    updater = WeeklyDemandUpdater(spark, path)
-    replay(spark, read_shipment_records(spark, data_dir), updater, period)
+                              files_per_batch: int = 8) -> DataFrame:
+    """Read the shipment records as a stream, keep the weekly demand table
+    current with every batch, and return it when all records are in.
+
+    With the ``state_path`` of an earlier run, only files that have arrived
+    since are read."""
+    path = (state_path or scratch_path(spark, "weekly-demand-state")).rstrip("/")
+    # The pattern also matches a table that is a single file.
+    query, updater = start_stream(spark, f"{table_path(data_dir, SHIPMENT_RECORDS)}*", f"{path}/tables", f"{path}/progress",
+                                  files_per_batch)
+    query.awaitTermination()
     return updater.weekly()
