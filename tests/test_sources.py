@@ -46,3 +46,19 @@ def test_hs_csv_keeps_leading_zeros_and_file_order(spark, sf0001):
     assert list(back.line_no) == list(range(1, len(src) + 1))
     assert list(back.hscode) == list(src.hscode)
     assert list(back.description) == list(src.description)
+
+
+def test_written_tables_hold_what_was_ingested(spark, sf0001, tmp_path):
+    from teuflow.plans import demand
+
+    ships, codes = S.ingest_shipments(spark, sf0001), H.ingest_hs_codes(spark, sf0001)
+    S.write_ingested(ships, str(tmp_path))
+    H.write_code_list(codes, str(tmp_path))
+    weekly = demand.weekly_demand(spark, sf0001)
+    demand.write_weekly_demand(weekly, str(tmp_path / "weekly"))
+    for name, df in (("shipments", ships.clean), ("shipments_quarantine", ships.quarantine), ("hs_codes", codes.codes),
+                     ("hs_codes_quarantine", codes.quarantine), ("weekly", weekly)):
+        written = spark.read.parquet(str(tmp_path / name)).select(df.columns)
+        assert_same_rows(written, df.toPandas(), rel=1e-12)
+    series = weekly.select("container_type", "direction").distinct().count()
+    assert len(list((tmp_path / "weekly").glob("container_type=*/direction=*"))) == series
