@@ -10,13 +10,15 @@ reaches the driver; pieces are matched to patterns by their rank.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from teuflow.llm.common import blocks_of, read_table, tokenizer_file, worker_store
+from teuflow.llm.common import blocks_of, packed, read_table, shard_count, split_sorted, tokenizer_file, unpacked
 from teuflow.llm.token_counts import SPACES, load_tokenizer, read_tokenizer
 from teuflow.session import cut_lineage
 
@@ -117,67 +119,90 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap:
     return patterns + [(int(t), p) for t, p, _ in exhaust(sizes, left, capacity, whole=True)]
 
 
-class WordIds:
-    """Token ids of texts through a cache of the ids of white-space-separated parts."""
-
-    def __init__(self, tokenizer, most: int = 1_000_000):
-        self.tokenizer, self.most = tokenizer, most
-        self.clear()
-
-    def clear(self) -> None:
-        self.slot: dict[str, int] = {}
-        self.ids = np.zeros(1 << 20, np.uint32)
-        self.start = np.zeros(self.most + 1, np.int64)
-
-    def learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 4096):
-            part = words[at:at + 4096]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                k, ids = len(self.slot), found.ids
-                end = self.start[k] + len(ids)
-                while end > len(self.ids):
-                    self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-                self.ids[self.start[k]:end] = ids
-                self.start[k + 1] = end
-                self.slot[word] = k
-
-    def encode(self, text: str) -> np.ndarray:
-        words = text.translate(SPACES).split(" ")
-        new = [w for w in dict.fromkeys(words) if w not in self.slot]
-        if len(new) > self.most // 2:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        if len(self.slot) + len(new) > self.most:
-            self.clear()
-            new = list(dict.fromkeys(words))
-        self.learn(new)
-        at = np.fromiter(map(self.slot.__getitem__, words), np.int64, len(words))
-        start, size = self.start[at], self.start[at + 1] - self.start[at]
-        ends = np.cumsum(size)
-        return self.ids[np.arange(ends[-1]) + np.repeat(start - ends + size, size)]
+def ragged(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``start``, one after another."""
+    ends = np.cumsum(size)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + size, size)]
+
+
+def _spell_block(block: str, batch: pa.RecordBatch, shards: int) -> Iterator[dict]:
+    """One row with the block's documents as word numbers, and one row per
+    shard with the block's distinct words."""
+    slot: dict[str, int] = {}
+    codes = []
+    for text in batch.column("text").to_pylist():
+        words = list(filter(None, (text or "").translate(SPACES).split(" ")))
+        codes.append(np.fromiter((slot.setdefault(w, len(slot)) for w in words), np.int32, len(words)))
+    none = {"words": None, "slots": None, "doc_id": None, "sizes": None, "codes": None}
+    yield none | {"block": block, "shard": -1, "doc_id": batch.column("doc_id").to_pylist(),
+                  "sizes": packed(np.array([len(c) for c in codes], np.int32)), "codes": packed(np.concatenate(codes))}
+    words = list(slot)
+    shard = np.fromiter((zlib.crc32(w.encode()) % shards for w in words), np.int32, len(words))
+    order = np.argsort(shard, kind="stable")
+    for part in np.split(order, split_sorted(shard[order])[1:]) if len(order) else ():
+        yield none | {"block": block, "shard": int(shard[part[0]]), "slots": packed(part.astype(np.int32)),
+                      "words": packed(np.frombuffer(" ".join([words[i] for i in part]).encode(), np.uint8))}
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """``(doc_id, start, length, ids_crc32, doc_tokens)``: documents as token
-    ids with ``end_id`` last, cut after every ``capacity`` tokens."""
-    definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
-
-    def cut(batches):
-        store = worker_store()
-        ids_of = store.get("word_ids")
-        if ids_of is None or ids_of.tokenizer is not load_tokenizer(definition.value):
-            ids_of = store["word_ids"] = WordIds(load_tokenizer(definition.value))
-        for batch in blocks_of(batches):
-            rows = []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.append(ids_of.encode(text or ""), np.uint32(end_id)).astype("<u4")
-                for start in range(0, len(ids), capacity):
-                    piece = ids[start:start + capacity]
-                    rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=[
-                "doc_id", "start", "length", "ids_crc32", "doc_tokens"])
-
-    return docs.select("doc_id", "text").mapInArrow(
-        cut, "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint")
+    ids with ``end_id`` last, cut after every ``capacity`` tokens.
+
+    Every distinct word is encoded once for the whole cluster: a block of
+    documents sends each of its words to the shard that owns it, and gets the
+    word's ids back.
+    """
+    spark = docs.sparkSession
+    definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    shards = shard_count(spark)
+    schema = pa.schema([("block", pa.string()), ("shard", pa.int32()), ("words", pa.binary()), ("slots", pa.binary()),
+                        ("doc_id", pa.list_(pa.int64())), ("sizes", pa.binary()), ("codes", pa.binary())])
+
+    def spell(batches):
+        task = TaskContext.get().partitionId()
+        for k, batch in enumerate(blocks_of(batches)):
+            for row in _spell_block(f"{task}-{k}", batch, shards):
+                yield pa.RecordBatch.from_pylist([row], schema=schema)
+
+    def encode(table: pa.Table) -> pa.Table:
+        tok = load_tokenizer(definition.value)
+        lists = [unpacked(x, np.uint8).tobytes().decode().split(" ") for x in table.column("words").to_pylist()]
+        words = pa.array([w for part in lists for w in part], pa.string()).dictionary_encode()
+        found = []
+        for at in range(0, len(words.dictionary), 4096):
+            found += [np.array(e.ids, np.uint32) for e in tok.encode_batch_fast(
+                words.dictionary[at:at + 4096].to_pylist(), add_special_tokens=False)]
+        size = np.array([len(x) for x in found], np.int64)
+        ids, start, at = np.concatenate(found), np.cumsum(size) - size, words.indices.to_numpy()
+        parts = np.split(at, np.cumsum([len(part) for part in lists])[:-1])
+        return pa.table({"block": table.column("block"), "slots": table.column("slots"),
+                         "lengths": [packed(size[x].astype(np.int32)) for x in parts],
+                         "ids": [packed(ragged(ids, start[x], size[x])) for x in parts]})
+
+    def cut(docs_of: pa.Table, answers: pa.Table) -> pa.Table:
+        slot, length, ids = (np.concatenate([np.zeros(0, kind), *(unpacked(x, kind) for x in answers.column(name).to_pylist())])
+                             for name, kind in (("slots", np.int32), ("lengths", np.int32), ("ids", np.uint32)))
+        start, size = np.zeros(len(slot), np.int64), np.zeros(len(slot), np.int64)
+        start[slot], size[slot] = np.cumsum(length, dtype=np.int64) - length, length
+        row = docs_of.to_pylist()[0]
+        codes, rows, at = unpacked(row["codes"], np.int32), [], 0
+        for doc, words in zip(row["doc_id"], unpacked(row["sizes"], np.int32).tolist()):
+            mine = codes[at:at + words]
+            at += words
+            whole = np.append(ragged(ids, start[mine], size[mine]), np.uint32(end_id)).astype("<u4")
+            for first in range(0, len(whole), capacity):
+                piece = whole[first:first + capacity]
+                rows.append((doc, first, len(piece), zlib.crc32(piece.tobytes()), len(whole)))
+        return pa.table([pa.array(c, pa.int64()) for c in zip(*rows)],
+                        names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+
+    blocks = cut_lineage(docs.select("doc_id", "text").mapInArrow(
+        spell, "block string, shard int, words binary, slots binary, doc_id array<bigint>, sizes binary, codes binary"))
+    answers = (blocks.where("shard >= 0").select("block", "shard", "words", "slots").groupBy("shard")
+               .applyInArrow(encode, "block string, slots binary, lengths binary, ids binary"))
+    return (blocks.where("shard = -1").select("block", "doc_id", "sizes", "codes").groupBy("block")
+            .cogroup(answers.groupBy("block"))
+            .applyInArrow(cut, "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"))
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
