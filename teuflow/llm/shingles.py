@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teuflow.llm.common import blocks_of, connected_components, packed, read_table, shard_count, split_sorted, \
-    unpacked, worker_store
+    unpacked
 from teuflow.session import cut_lineage
 
 SKETCH_BITS = 20
@@ -30,15 +30,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
+def word_hashes(text: str | None, known: dict[bytes, int]) -> np.ndarray:
     """64-bit hashes of the words of a text, lower-cased in A-Z and separated
-    by ASCII white space."""
+    by ASCII white space.  ``known`` collects them."""
     import xxhash
 
     words = (text or "").encode().translate(SPACES).split(b" ")
-    known = worker_store().setdefault("word_hashes", {})
-    if len(known) > 1_000_000:
-        known.clear()
     for w in words:
         if w not in known:
             known[w] = xxhash.xxh3_64_intdigest(w)
@@ -59,8 +56,9 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
 
 def sets_of(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """Row number and shingle set of each text; the set's own hash is its class."""
+    known: dict[bytes, int] = {}
     for i, text in enumerate(batch.column("text").to_pylist()):
-        yield i, shingle_set(word_hashes(text), width)
+        yield i, shingle_set(word_hashes(text, known), width)
 
 
 def class_of(shingles: np.ndarray) -> int:
