@@ -2,8 +2,9 @@
 
 The model is an interpolated modified Kneser-Ney bigram or trigram model over
 words.  Words outside the vocabulary share a symbol for each shape, whose chance
-is multiplied by the word's share of its shape.  The chance of a word that
-repeats the one before it is multiplied by the share of such repeats.  It is trained on part of the trusted documents; the rest set a limit
+is multiplied by the word's share of its shape.  Frequent words that trusted text
+never uses are charged like unseen ones.  The chance of a word that repeats one
+of the two before it is multiplied by the share of such repeats.  It is trained on part of the trusted documents; the rest set a limit
 for each language, so that documents are judged by text the model has not seen.
 """
 
@@ -76,11 +77,13 @@ def grams(codes: np.ndarray, order: int) -> np.ndarray:
 
 
 def repeated(codes: np.ndarray, rare: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Whether each word of texts with ``sizes`` words repeats the one before it."""
+    """Whether each word of texts with ``sizes`` words repeats one of the two before it."""
     word = codes.astype(np.int64)
     word[codes < FIRST_WORD] = rare_keys(codes, rare)
-    same = np.append(False, word[1:] == word[:-1])[:len(word)]
-    same[(np.cumsum(sizes) - sizes)[sizes > 0]] = False
+    place = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    same = np.zeros(len(word), bool)
+    for back in (1, 2):
+        same[back:] |= (word[back:] == word[:-back]) & (place[back:] >= back)
     return same
 
 
@@ -210,6 +213,9 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
     totals = {row.gram: row.n for row in counts.where(F.col("gram").isin(REPEATS, WORDS)).collect()}
     repeat_share = (totals.get(REPEATS, 0) + 1) / (totals.get(WORDS, 0) + 2)
     shares, unseen = word_shares(counts.where(F.col("gram") > WORDS))
+    used = np.arange(size) < FIRST_WORD
+    last = F.col("gram").bitwiseAND(F.lit((1 << BITS) - 1)).alias("symbol")
+    used[[row.symbol for row in counts.where(F.col("gram") < RARE).select(last).distinct().collect()]] = True
     model = kneser_ney(counts.where(F.col("gram") < RARE), order, size).unionAll(shares)
 
     schema = pa.schema([("block", pa.string()), ("grams", pa.binary()), ("doc_id", pa.list_(pa.int64())),
@@ -285,6 +291,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
             chance = look(key, hit, 0.0) + look(context, back, 1.0) * chance
         other, rare = codes < FIRST_WORD, unpacked(row["rare"], np.uint32)
         chance[other] *= look(rare_keys(codes, rare), hit, unseen[codes[other]])
+        chance[~used[codes]] *= unseen.min()
         again = repeated(codes, rare, sizes)
         chance[again] *= repeat_share
         # A repeat after a repeat is charged twice, or else a run of a very frequent word would be likely.
