@@ -137,6 +137,7 @@ def test_lines_are_kept_once(spark, no_docs):
     line = " ".join(prose(5, 60))
     docs = spark.createDataFrame([(1, f"{line}\nshort line"), (2, f"own words of this very text\n{line.upper()} \nshort line"),
                                   (3, line.replace("w", "v", 1)), (4, None), (5, "")], "doc_id bigint, text string")
+    docs = docs.selectExpr("*", "1 as dropped", "2 as key", "3 as doc")
     found = {r.doc_id: (r.text, r.removed_lines) for r in dedup_lines(docs).collect()}
     assert found[1][1] == [] and found[2] == ("own words of this very text", [1, 2])
     assert found[4] == (None, []) and found[5] == ("", [])
@@ -221,6 +222,14 @@ def test_quality_rejects_one_word_repeated(spark, data_root):
     assert accepted_share(spark, data_root, [" ".join([w] * 200) for w in ("the", "The", "and", "of", "is", "thly")]) == 0
 
 
+def test_quality_rejects_frequent_junk(spark, data_root):
+    # Made-up gibberish on a hundred pages, two of its words in turn, and two frequent words in turn.
+    rng = np.random.default_rng(1)
+    words = ["".join(rng.choice(list("bcdfghjklmnpqrstvwxz"), 6)) for _ in range(80)]
+    pages = [" ".join(rng.permutation(words)) for _ in range(100)]
+    assert accepted_share(spark, data_root, [*pages, " ".join(words[:2] * 200), "the of " * 200]) == 0
+
+
 def test_components_of_a_long_path(spark):
     path = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(path).collect()}
