@@ -26,7 +26,7 @@ from teuflow.session import cut_lineage
 
 # How byte-level vocabularies of this kind cut a text before merging bytes.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_TEXT = 6 << 20
+BLOCK_TEXT = 3 << 20
 LANE_TOKENS = 1024
 ID_BITS = 24
 
