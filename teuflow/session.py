@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scopes: list[list[str]] = []
+
 
 def build_session(master: str | None = None, app_name: str = "teuflow",
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -66,10 +70,38 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
+    if _scopes:
+        _scopes[-1].append(path)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete the tables that ``cut_lineage`` writes inside the block when it ends.
+
+    The block gets a function that writes a frame like ``cut_lineage`` but
+    leaves it in place; frames used after the block must come from there.
+    """
+    made: list[str] = []
+    _scopes.append(made)
+
+    def keep(df: DataFrame) -> DataFrame:
+        table = cut_lineage(df)
+        path = made.pop()
+        if len(_scopes) > 1:
+            _scopes[-2].append(path)
+        return table
+
+    try:
+        yield keep
+    finally:
+        _scopes.pop()
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for intermediate tables."""
     root = checkpoint_root(spark).rstrip("/")
