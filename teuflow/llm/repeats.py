@@ -152,10 +152,16 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         task = TaskContext.get().partitionId()
         for k, batch in enumerate(blocks_of(batches)):
             texts = [packed(np.frombuffer((t or "").encode(), np.uint8)) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_pydict({"block": [f"{task}-{k}"] * len(texts), "doc_id": batch.column("doc_id"),
-                                              "text": pa.array(texts, pa.binary())})
+            yield pa.RecordBatch.from_pydict({"block": [f"{task}-{k}"] * len(texts), "row": np.arange(len(texts)),
+                                              "doc_id": batch.column("doc_id"), "text": pa.array(texts, pa.binary())})
 
-    blocks = cut_lineage(docs.select("doc_id", "text").mapInArrow(number, "block string, doc_id bigint, text binary"))
+    blocks = cut_lineage(docs.select("doc_id", "text").mapInArrow(number, "block string, row bigint, doc_id bigint, text binary"))
+
+    def short(anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shard of each anchor and its 31 highest bits, which tell anchors
+        of a shard apart well enough to ask who else has one: anchors that
+        are taken for others only cause a passage to be sent in vain."""
+        return (anchor % np.uint64(shards)).astype(np.int64), (anchor >> np.uint64(33)).astype(np.int64)
 
     def list_anchors(batches):
         for batch in batches:
@@ -167,39 +173,41 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 anchor, times = np.unique(np.concatenate(found), return_counts=True)
                 if not len(anchor):
                     continue
+                shard, part = short(anchor)
                 # The lowest bit tells whether more than one text of the block has the anchor.
-                anchor = (anchor & ~np.uint64(1)) | (times > 1)
-                shard = ((anchor >> np.uint64(1)) % np.uint64(shards)).astype(np.int32)
+                part = (2 * part + (times > 1)).astype(np.uint32)
                 order = np.argsort(shard, kind="stable")
                 starts = split_sorted(shard[order])
                 parts = np.split(order, starts[1:])
-                yield pa.RecordBatch.from_pydict({"asked_by": [block] * len(parts), "shard": shard[order[starts]],
-                                                  "anchors": pa.array([anchor[p].tobytes() for p in parts], pa.binary())})
+                yield pa.RecordBatch.from_pydict({
+                    "asked_by": [block] * len(parts), "shard": shard[order[starts]].astype(np.int32),
+                    "anchors": pa.array([part[p].tobytes() for p in parts], pa.binary())})
 
     def shared(table: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(x, np.uint64) for x in table.column("anchors").to_pylist()]
+        lists = [np.frombuffer(x, np.uint32) for x in table.column("anchors").to_pylist()]
         found = np.concatenate(lists)
-        anchor, at, times = np.unique(found >> np.uint64(1), return_inverse=True, return_counts=True)
+        _, at, times = np.unique(found >> 1, return_inverse=True, return_counts=True)
         often = times > 1
-        often[at[(found & np.uint64(1)) == 1]] = True
-        return pa.table({"asked_by": table.column("asked_by"), "anchors": pa.array(
+        often[at[found & 1 == 1]] = True
+        return pa.table({"asked_by": table.column("asked_by"), "shard": table.column("shard"), "anchors": pa.array(
             [x[keep].tobytes() for x, keep in zip(lists, np.split(often[at], np.cumsum([len(x) for x in lists])[:-1]))],
             pa.binary())})
 
     def ask(texts: pa.Table, replies: pa.Table) -> pa.Table:
-        """The block's documents with their runs of shared anchors, and its
+        """The runs of shared anchors of the block's documents, and its
         distinct passages with their first owner, by shard."""
-        wanted = np.sort(np.concatenate([np.zeros(0, np.uint64), *(
-            np.frombuffer(x, np.uint64) for x in replies.column("anchors").to_pylist())]) >> np.uint64(1))
-        wanted = np.append(wanted, np.uint64(1 << 63))
+        wanted = np.sort(np.concatenate([np.array([LAST]), *(
+            (n << 31) + (np.frombuffer(x, np.uint32) >> 1).astype(np.int64) for n, x in zip(
+                replies.column("shard").to_pylist(), replies.column("anchors").to_pylist()))]))
         number_of: dict[bytes, int] = {}
         owner, shard, rows = [], [], []
         block = texts.column("block")[0].as_py() if len(texts) else None
-        for doc, stored in zip(texts.column("doc_id").to_pylist(), texts.column("text").to_pylist()):
+        for row, doc, stored in zip(*(texts.column(c).to_pylist() for c in ("row", "doc_id", "text"))):
             text = unpacked(stored, np.uint8).tobytes()
             anchor, start, end = runs_of(text, length)
-            anchor = anchor >> np.uint64(1)
-            hit = np.flatnonzero(wanted[np.searchsorted(wanted, anchor)] == anchor)
+            at, part = short(anchor)
+            key = (at << 31) + part
+            hit = np.flatnonzero(wanted[np.searchsorted(wanted, key)] == key)
             numbers = []
             rank = LAST if doc is None else doc
             for i in hit:
@@ -207,20 +215,21 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 k = number_of.setdefault(passage, len(number_of))
                 if k == len(owner):
                     owner.append(rank)
-                    shard.append(int(anchor[i] % np.uint64(shards)))
+                    shard.append(int(at[i]))
                 elif rank < owner[k]:
                     owner[k] = rank
                 numbers.append(k)
-            rows.append({"block": block, "shard": -1, "doc_id": doc, "text": stored,
-                         "starts": start[hit].astype(np.int64).tobytes(), "numbers": np.array(numbers, np.int64).tobytes()})
+            if numbers:
+                rows.append({"block": block, "shard": -1, "row": row, "text": None,
+                             "starts": packed(start[hit].astype(np.int64)), "numbers": packed(np.array(numbers, np.int64))})
         passages, owner, shard = list(number_of), np.array(owner, np.int64), np.array(shard, np.int64)
         order = np.argsort(shard, kind="stable")
         for part in np.split(order, split_sorted(shard[order])[1:]) if len(order) else ():
-            rows.append({"block": block, "shard": int(shard[part[0]]), "doc_id": None,
+            rows.append({"block": block, "shard": int(shard[part[0]]), "row": None,
                          "text": packed(np.frombuffer(bytes([SEPARATOR]).join(passages[i] for i in part), np.uint8)),
-                         "starts": owner[part].tobytes(), "numbers": part.astype(np.int64).tobytes()})
+                         "starts": packed(owner[part]), "numbers": packed(part.astype(np.int64))})
         return pa.Table.from_pylist(rows, schema=pa.schema([
-            ("block", pa.string()), ("shard", pa.int32()), ("doc_id", pa.int64()), ("text", pa.binary()),
+            ("block", pa.string()), ("shard", pa.int32()), ("row", pa.int64()), ("text", pa.binary()),
             ("starts", pa.binary()), ("numbers", pa.binary())]))
 
     def find(table: pa.Table) -> pa.Table:
@@ -230,26 +239,42 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         at = [np.array([number_of.setdefault(s, len(number_of)) for s in strings]) for strings in lists]
         least = np.full(len(number_of), LAST)
         for rows, owners in zip(at, table.column("starts").to_pylist()):
-            np.minimum.at(least, rows, np.frombuffer(owners, np.int64))
+            np.minimum.at(least, rows, unpacked(owners, np.int64))
         found = first_owners(list(number_of), least, length)
-        return pa.table({"asked_by": table.column("block"), "numbers": table.column("numbers"),
-                         "owners": pa.array([packed(np.concatenate([found[i] for i in rows])) for rows in at], pa.binary()),
-                         "sizes": pa.array([packed(np.array([len(found[i]) for i in rows])) for rows in at], pa.binary())})
+        # Owners travel as runs: the places where a new one starts, and who it is.
+        runs = [split_sorted(x) for x in found]
+        answers = []
+        for rows in at:
+            starts = [runs[i] for i in rows]
+            answers.append([packed(np.concatenate([found[i][runs[i]] for i in rows])),
+                            packed(np.concatenate(starts).astype(np.int32)),
+                            packed(np.array([(len(runs[i]), len(found[i])) for i in rows], np.int32))])
+        return pa.table({"asked_by": table.column("block"), "numbers": table.column("numbers"), **{
+            name: pa.array([x[k] for x in answers], pa.binary()) for k, name in enumerate(("owners", "places", "sizes"))}})
 
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        owners: dict[int, np.ndarray] = {}
+        """The block's texts without the strings that belong to smaller ids."""
+        owners: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for row in answers.to_pylist():
-            ends = np.cumsum(unpacked(row["sizes"], np.int64))
-            owners.update(zip(np.frombuffer(row["numbers"], np.int64).tolist(),
-                              np.split(unpacked(row["owners"], np.int64), ends[:-1])))
-        rows = []
-        for row in texts.to_pylist():
+            runs, size = unpacked(row["sizes"], np.int32).reshape(-1, 2).T
+            ends = np.cumsum(runs)[:-1]
+            places = np.split(unpacked(row["places"], np.int32), ends)
+            owners.update(zip(unpacked(row["numbers"], np.int64).tolist(), zip(
+                np.split(unpacked(row["owners"], np.int64), ends), (np.append(p, n) for p, n in zip(places, size)))))
+        texts, rows = texts.to_pylist(), []
+        asked = {row["row"]: row for row in texts if row["text"] is None}
+        for row in texts:
+            if row["text"] is None:
+                continue
             text, doc = unpacked(row["text"], np.uint8), LAST if row["doc_id"] is None else row["doc_id"]
             change = np.zeros(len(text) + 1, np.int64)
-            for start, k in zip(np.frombuffer(row["starts"], np.int64), np.frombuffer(row["numbers"], np.int64).tolist()):
-                places = start + np.flatnonzero(owners[k] < doc)
-                change[places] += 1
-                change[places + length] -= 1
+            if row["row"] in asked:
+                runs = asked[row["row"]]
+                for start, k in zip(unpacked(runs["starts"], np.int64).tolist(), unpacked(runs["numbers"], np.int64).tolist()):
+                    owner, places = owners[k]
+                    for i in np.flatnonzero(owner < doc).tolist():
+                        change[start + places[i]] += 1
+                        change[start + places[i + 1] + length - 1] -= 1
             gone = np.cumsum(change[:-1]) > 0
             edges = np.flatnonzero(np.diff(np.concatenate(([0], gone.astype(np.int8), [0]))))
             rows.append({"doc_id": row["doc_id"], "n_bytes": len(text), "kept": text[~gone].tobytes(),
@@ -259,20 +284,15 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             ("spans", pa.list_(pa.list_(pa.int64())))]))
 
     replies = (blocks.select("block", "text").mapInArrow(list_anchors, "asked_by string, shard int, anchors binary")
-               .groupBy("shard").applyInArrow(shared, "asked_by string, anchors binary"))
+               .groupBy("shard").applyInArrow(shared, "asked_by string, shard int, anchors binary"))
     asked = cut_lineage(blocks.groupBy("block").cogroup(replies.groupBy("asked_by")).applyInArrow(
-        ask, "block string, shard int, doc_id bigint, text binary, starts binary, numbers binary"))
+        ask, "block string, shard int, row bigint, text binary, starts binary, numbers binary"))
     answers = asked.where("shard >= 0").select("block", "shard", "text", "starts", "numbers").groupBy("shard").applyInArrow(
-        find, "asked_by string, numbers binary, owners binary, sizes binary")
-    texts = asked.where("shard = -1").select("block", "doc_id", "text", "starts", "numbers")
-    result = "doc_id bigint, n_bytes bigint, kept binary, spans array<array<bigint>>"
-
-    def leave(batches):
-        for batch in batches:
-            yield from cut(pa.Table.from_batches([batch]), pa.table({"sizes": []})).to_batches()
-
-    return (texts.where("length(starts) > 0").groupBy("block").cogroup(answers.groupBy("asked_by")).applyInArrow(cut, result)
-            .unionAll(texts.where("length(starts) = 0").mapInArrow(leave, result)))
+        find, "asked_by string, numbers binary, owners binary, places binary, sizes binary")
+    runs = asked.where("shard = -1").select("block", "row", "text", "starts", "numbers")
+    texts = blocks.unionByName(runs, allowMissingColumns=True)
+    return texts.groupBy("block").cogroup(answers.groupBy("asked_by")).applyInArrow(
+        cut, "doc_id bigint, n_bytes bigint, kept binary, spans array<array<bigint>>")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
