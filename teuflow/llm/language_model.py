@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teuflow.llm.common import BLOCK_DOCS, blocks_of, packed, read_table, shard_count, split_sorted, unpacked
-from teuflow.session import cut_lineage
+from teuflow.llm.common import blocks_of, packed, read_table, shard_count, split_sorted, unpacked
+from teuflow.session import cut_lineage, temporary_tables
 
 BITS = 20
 BOUNDARY = 0
@@ -184,30 +184,44 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
     words = spark.sparkContext.broadcast(known)
 
     def encode(batches):
-        for batch in blocks_of(batches):
+        from pyspark import TaskContext
+
+        task = TaskContext.get().partitionId()
+        for k, batch in enumerate(blocks_of(batches)):
             classes: dict[str, tuple[int, int]] = {}
             found = [symbols(t, words.value, classes) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("lang"), *[pa.array([packed(x[k]) for x in found], pa.binary()) for k in (0, 1)]],
-                names=["doc_id", "lang", "codes", "rare"])
-
-    def batches_of(batches):
+                [pa.array([f"{task}-{k}"] * len(found), pa.string()), batch.column("doc_id"), batch.column("lang"),
+                 *[pa.array([packed(x[i]) for x in found], pa.binary()) for i in (0, 1)]],
+                names=["block", "doc_id", "lang", "codes", "rare"])
+
+    def words_of(part: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Symbols, hashes of words outside the vocabulary, and words of each text."""
+        codes = [unpacked(x, np.int32).astype(np.int64) for x in part.column("codes").to_pylist()]
+        rare = [unpacked(x, np.uint32) for x in part.column("rare").to_pylist()]
+        return (np.concatenate([np.zeros(0, np.int64), *codes]), np.concatenate([np.zeros(0, np.uint32), *rare]),
+                np.array([len(c) for c in codes], np.int64))
+
+    def parts_of(batches):
+        """The rows of each block; one that spans two batches comes in two parts."""
         for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK_DOCS):
-                part = batch.slice(at, BLOCK_DOCS)
-                yield part, [unpacked(x, np.int32).astype(np.int64) for x in part.column("codes").to_pylist()], np.concatenate(
-                    [unpacked(x, np.uint32) for x in part.column("rare").to_pylist()])
+            names = batch.column("block").to_pylist()
+            starts = [i for i, name in enumerate(names) if not i or name != names[i - 1]]
+            for start, end in zip(starts, [*starts[1:], len(names)]):
+                yield names[start], *words_of(batch.slice(start, end - start))
 
     def count(batches):
-        for _, codes, rare in batches_of(batches):
-            gram, n = np.unique(np.concatenate([*[grams(c, order) for c in codes], rare_keys(np.concatenate(codes), rare)]),
-                                return_counts=True)
-            sizes = np.array([len(c) for c in codes])
-            again = repeated(np.concatenate(codes), rare, sizes).sum()
+        for _, codes, rare, sizes in parts_of(batches):
+            gram, n = np.unique(np.concatenate([grams_of(codes, sizes), rare_keys(codes, rare)]), return_counts=True)
+            again = repeated(codes, rare, sizes).sum()
             yield pa.RecordBatch.from_pydict({"gram": np.append(gram, [REPEATS, WORDS]), "n": np.append(n, [again, sizes.sum()])})
 
-    texts = cut_lineage(docs.select("doc_id", "lang", "text").mapInArrow(encode, "doc_id bigint, lang string, codes binary, rare binary"))
-    counts = cut_lineage(texts.join(trusted, "doc_id", "left_semi").select("codes", "rare")
+    def grams_of(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return np.concatenate([grams(codes[e - n:e], order) for e, n in zip(np.cumsum(sizes), sizes)] or [codes])
+
+    texts = cut_lineage(docs.select("doc_id", "lang", "text").mapInArrow(
+        encode, "block string, doc_id bigint, lang string, codes binary, rare binary"))
+    counts = cut_lineage(texts.join(trusted, "doc_id", "left_semi").select("block", "codes", "rare")
                          .mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")))
     size = FIRST_WORD + len(known)
     totals = {row.gram: row.n for row in counts.where(F.col("gram").isin(REPEATS, WORDS)).collect()}
@@ -218,42 +232,24 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
     used[[row.symbol for row in counts.where(F.col("gram") < RARE).select(last).distinct().collect()]] = True
     model = kneser_ney(counts.where(F.col("gram") < RARE), order, size).unionAll(shares)
 
-    schema = pa.schema([("block", pa.string()), ("grams", pa.binary()), ("doc_id", pa.list_(pa.int64())),
-                        ("lang", pa.list_(pa.string())), ("sizes", pa.binary()), ("codes", pa.binary()), ("rare", pa.binary())])
-
     def keys_of(codes: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
         """Keys of every order at each symbol of the block, highest first."""
-        ends = np.cumsum(sizes)
-        whole = np.concatenate([grams(codes[e - n:e], order) for e, n in zip(ends, sizes)] or [codes])
+        whole = grams_of(codes, sizes)
         return [(whole & ((1 << (BITS * k)) - 1)) + (k << 60) for k in range(order, 0, -1)]
 
     def contexts(keys: list[np.ndarray]) -> list[np.ndarray]:
         return [((x & ((1 << 60) - 1)) >> BITS) + ((order - k - 1) << 60) for k, x in enumerate(keys)]
 
-    def block(batches):
-        from pyspark import TaskContext
-
-        task = TaskContext.get().partitionId()
-        for k, (batch, codes, rare) in enumerate(batches_of(batches)):
-            sizes = np.array([len(c) for c in codes], np.int32)
-            codes = np.concatenate(codes)
+    def ask(batches):
+        """Each block's distinct n-grams, by shard of the model."""
+        for name, codes, rare, sizes in parts_of(batches):
             keys = keys_of(codes, sizes)
             wanted = np.unique(np.concatenate([*keys, *contexts(keys), rare_keys(codes, rare)]))
-            yield pa.RecordBatch.from_pylist([{
-                "block": f"{task}-{k}", "grams": packed_keys(wanted), "doc_id": batch.column("doc_id").to_pylist(),
-                "lang": batch.column("lang").to_pylist(), "sizes": packed(sizes),
-                "codes": packed(codes.astype(np.int32)), "rare": packed(rare)}], schema=schema)
-
-    def ask(batches):
-        for batch in batches:
-            for name, grams in zip(batch.column("asked_by").to_pylist(), batch.column("grams").to_pylist()):
-                grams = unpacked_keys(grams)
-                if not len(grams):
-                    continue
-                shard = grams % SPREAD % shards
+            if len(wanted):
+                shard = wanted % SPREAD % shards
                 order = np.argsort(shard, kind="stable")
                 starts = split_sorted(shard[order])
-                parts = [packed_keys(part) for part in np.split(grams[order], starts[1:])]
+                parts = [packed_keys(part) for part in np.split(wanted[order], starts[1:])]
                 yield pa.RecordBatch.from_pydict({"asked_by": [name] * len(parts), "grams": pa.array(parts, pa.binary()),
                                                   "shard": shard[order[starts]]})
 
@@ -273,8 +269,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
             name: pa.array([row[k] for row in found], pa.binary()) for k, name in enumerate(("gram", "hit", "back"))}})
 
     def score(docs_of: pa.Table, found: pa.Table) -> pa.Table:
-        row = docs_of.to_pylist()[0]
-        sizes, codes = unpacked(row["sizes"], np.int32), unpacked(row["codes"], np.int32).astype(np.int64)
+        codes, rare, sizes = words_of(docs_of)
         gram = np.concatenate([*map(unpacked_keys, found.column("gram").to_pylist()), np.zeros(0, np.int64)])
         by = np.argsort(gram)
         gram = np.append(gram[by], np.iinfo(np.int64).max)
@@ -289,7 +284,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
         keys = keys_of(codes, sizes)
         for key, context in reversed(list(zip(keys, contexts(keys)))):
             chance = look(key, hit, 0.0) + look(context, back, 1.0) * chance
-        other, rare = codes < FIRST_WORD, unpacked(row["rare"], np.uint32)
+        other = codes < FIRST_WORD
         chance[other] *= look(rare_keys(codes, rare), hit, unseen[codes[other]])
         chance[~used[codes]] *= unseen.min()
         again = repeated(codes, rare, sizes)
@@ -300,16 +295,14 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
         ends = np.cumsum(sizes)
         with np.errstate(invalid="ignore"):
             mean = (total[ends] - total[ends - sizes]) / sizes
-        return pa.table({"doc_id": pa.array(row["doc_id"], pa.int64()), "lang": pa.array(row["lang"], pa.string()),
+        return pa.table({"doc_id": docs_of.column("doc_id"), "lang": docs_of.column("lang"),
                          "n_words": pa.array(sizes, pa.int64()),
                          "perplexity": pa.array(np.exp(mean), pa.float64(), mask=sizes == 0)})
 
-    blocks = cut_lineage(texts.mapInArrow(
-        block, "block string, grams binary, doc_id array<bigint>, lang array<string>, sizes binary, codes binary, rare binary"))
-    asked = blocks.select(F.col("block").alias("asked_by"), "grams").mapInArrow(ask, "asked_by string, grams binary, shard bigint")
+    asked = texts.select("block", "codes", "rare").mapInArrow(ask, "asked_by string, grams binary, shard bigint")
     found = (asked.groupBy("shard").cogroup(model.withColumn("shard", F.col("gram") % SPREAD % shards).groupBy("shard"))
              .applyInArrow(answer, "asked_by string, gram binary, hit binary, back binary"))
-    return (blocks.drop("grams").groupBy("block").cogroup(found.groupBy("asked_by"))
+    return (texts.groupBy("block").cogroup(found.groupBy("asked_by"))
             .applyInArrow(score, "doc_id bigint, lang string, n_words bigint, perplexity double"))
 
 
@@ -331,7 +324,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, order: int = 2, min_sha
     """
     good = labels.where("quality = 1 and toxic = 0").select("doc_id").distinct()
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    scores = cut_lineage(perplexities(docs, good.where(~held_out), order, min_share))
+    with temporary_tables(docs.sparkSession) as keep:
+        scores = keep(perplexities(docs, good.where(~held_out), order, min_share))
     judged = scores.join(good.where(held_out), "doc_id", "left_semi").where("perplexity is not null")
     stats = [F.percentile_approx("perplexity", 0.5, 10000).alias("typical"),
              (F.percentile_approx("perplexity", quantile, 10000) * slack).alias("limit")]
