@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scopes: list[list[str]] = []
 
 
@@ -66,13 +67,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     quantile searches) whose plans would otherwise grow or be recomputed at
     every step.  One write job materialises the frame (a reliable checkpoint
     needs several), and the table on shared storage survives the loss of
-    executors.
+    executors.  The shuffle files of the job are removed once it is written.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
     if _scopes:
         _scopes[-1].append(path)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP) if before is None else spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
 
 
