@@ -75,13 +75,21 @@ def suffix_array(text: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
     return order
 
 
-def first_owners(strings: list[bytes], owners: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each string, the smallest owner of the ``length`` bytes at each of its places."""
+def ranges(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The indices of several slices, one slice after another."""
+    return np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
+def first_owners(strings: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The smallest owner of the ``length`` bytes at each place of each string.
+
+    Neighbouring places with one owner are a run.  Returns the owner and the
+    first place of every run, string after string, and each string's number of runs.
+    """
     text = np.frombuffer(bytes([SEPARATOR]).join(strings), np.uint8)
     words = words_at(text, length + 6)
     sizes = np.array([len(s) for s in strings])
     starts = np.cumsum(sizes + 1) - sizes - 1
-    whole = np.zeros(len(text) + 1, bool)
     of = np.repeat(np.arange(len(strings)), sizes + 1)[:len(text)]
     whole = np.arange(len(text)) - starts[of] <= sizes[of] - length
     order = suffix_array(text, words)
@@ -96,7 +104,9 @@ def first_owners(strings: list[bytes], owners: np.ndarray, length: int) -> list[
     least = np.minimum.reduceat(owners[of[order]], begin)
     out = np.zeros(len(text), np.int64)
     out[order] = np.repeat(least, np.diff(np.append(begin, len(order))))
-    return [out[s:s + n - length + 1] for s, n in zip(starts, sizes)]
+    at = np.flatnonzero(whole)
+    first = at[np.concatenate(([True], (out[at[1:]] != out[at[:-1]]) | (np.diff(at) > 1)))]
+    return out[first], first - starts[of[first]], np.bincount(of[first], minlength=len(strings))
 
 
 def anchors(text: np.ndarray, length: int) -> np.ndarray:
@@ -240,27 +250,29 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         least = np.full(len(number_of), LAST)
         for rows, owners in zip(at, table.column("starts").to_pylist()):
             np.minimum.at(least, rows, unpacked(owners, np.int64))
-        found = first_owners(list(number_of), least, length)
-        # Owners travel as runs: the places where a new one starts, and who it is.
-        runs = [split_sorted(x) for x in found]
+        owner, place, runs = first_owners(list(number_of), least, length)
+        begin, size = np.cumsum(runs) - runs, np.array([len(s) - length + 1 for s in number_of])
         answers = []
         for rows in at:
-            starts = [runs[i] for i in rows]
-            answers.append([packed(np.concatenate([found[i][runs[i]] for i in rows])),
-                            packed(np.concatenate(starts).astype(np.int32)),
-                            packed(np.array([(len(runs[i]), len(found[i])) for i in rows], np.int32))])
+            i = ranges(begin[rows], runs[rows])
+            answers.append([packed(owner[i]), packed(place[i].astype(np.int32)),
+                            packed(np.column_stack((runs[rows], size[rows])).astype(np.int32))])
         return pa.table({"asked_by": table.column("block"), "numbers": table.column("numbers"), **{
             name: pa.array([x[k] for x in answers], pa.binary()) for k, name in enumerate(("owners", "places", "sizes"))}})
 
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
         """The block's texts without the strings that belong to smaller ids."""
-        owners: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for row in answers.to_pylist():
-            runs, size = unpacked(row["sizes"], np.int32).reshape(-1, 2).T
-            ends = np.cumsum(runs)[:-1]
-            places = np.split(unpacked(row["places"], np.int32), ends)
-            owners.update(zip(unpacked(row["numbers"], np.int64).tolist(), zip(
-                np.split(unpacked(row["owners"], np.int64), ends), (np.append(p, n) for p, n in zip(places, size)))))
+        def joined(name: str, dtype) -> np.ndarray:
+            parts = [unpacked(x, dtype) for x in answers.column(name).to_pylist()] if len(answers) else []
+            return np.concatenate([np.zeros(0, np.int64), *parts])
+
+        numbers, owner, place = joined("numbers", np.int64), joined("owners", np.int64), joined("places", np.int32)
+        runs, size = joined("sizes", np.int32).reshape(-1, 2).T
+        begin = np.cumsum(runs) - runs
+        end = np.append(place[1:], 0)[:len(place)]
+        end[begin + runs - 1] = size
+        row_of = np.zeros(len(numbers), np.int64)
+        row_of[numbers] = np.arange(len(numbers))
         texts, rows = texts.to_pylist(), []
         asked = {row["row"]: row for row in texts if row["text"] is None}
         for row in texts:
@@ -269,12 +281,13 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             text, doc = unpacked(row["text"], np.uint8), LAST if row["doc_id"] is None else row["doc_id"]
             change = np.zeros(len(text) + 1, np.int64)
             if row["row"] in asked:
-                runs = asked[row["row"]]
-                for start, k in zip(unpacked(runs["starts"], np.int64).tolist(), unpacked(runs["numbers"], np.int64).tolist()):
-                    owner, places = owners[k]
-                    for i in np.flatnonzero(owner < doc).tolist():
-                        change[start + places[i]] += 1
-                        change[start + places[i + 1] + length - 1] -= 1
+                found = asked[row["row"]]
+                k = row_of[unpacked(found["numbers"], np.int64)]
+                i, start = ranges(begin[k], runs[k]), np.repeat(unpacked(found["starts"], np.int64), runs[k])
+                hit = owner[i] < doc
+                i, start = i[hit], start[hit]
+                change += np.bincount(start + place[i], minlength=len(change))
+                change -= np.bincount(start + end[i] + length - 1, minlength=len(change))
             gone = np.cumsum(change[:-1]) > 0
             edges = np.flatnonzero(np.diff(np.concatenate(([0], gone.astype(np.int8), [0]))))
             rows.append({"doc_id": row["doc_id"], "n_bytes": len(text), "kept": text[~gone].tobytes(),
