@@ -6,13 +6,14 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from teuflow.llm import packing, repeats
+from teuflow.llm import lines, packing, repeats
 from teuflow.llm.chat_format import chat_digest, format_chats
 from teuflow.llm.common import connected_components, tokenizer_file
 from teuflow.llm.decontamination import find_passages, judge_contamination
 from teuflow.llm.language_model import classify_quality
-from teuflow.llm.lines import dedup_lines
+from teuflow.llm.lines import dedup_lines, similar_lines, simhash
 from teuflow.llm.packing import pack_documents
 from teuflow.llm.personal_data import find_personal_data
 from teuflow.llm.repeats import remove_repeats
@@ -133,6 +134,30 @@ def test_repeats_are_removed_from_later_documents(docs, no_docs, rows):
     assert remove_repeats(no_docs).isEmpty()
 
 
+def test_simhash_blocks_equal_a_majority_of_votes(spark):
+    rng = np.random.default_rng(5)
+    runs = [sorted({int(x) for x in rng.integers(-2 ** 63, 2 ** 63, n)}) for n in (0, 1, 5, 60, 700, 5000)]
+    found = spark.createDataFrame([(k, r) for k, r in enumerate(runs)], "id int, runs array<bigint>").select("id", simhash(F.col("runs")))
+    for k, blocks in found.collect():
+        votes = [[x for x in runs[k] if x & 7 == block] for block in range(8)]
+        assert [[b >> bit & 1 for bit in range(64)] for b in blocks] == [
+            [int(2 * sum(x >> bit & 1 for x in block) > len(block)) for bit in range(64)] for block in votes if len(block) > 1]
+
+
+def test_comparisons_grow_with_the_lines_that_share_a_phrase(spark, monkeypatch):
+    compared = []
+
+    def counted(pairs, texts, similarity):
+        compared.append(pairs.count())
+        return similar_lines(pairs, texts, similarity)
+
+    monkeypatch.setattr(lines, "similar_lines", counted)
+    opening = " ".join(prose(7, 30))
+    docs = spark.createDataFrame([(k, f"{opening} {' '.join(prose(1000 + k, 15))}") for k in range(1000)], "doc_id bigint, text string")
+    assert dedup_lines(docs).where("size(removed_lines) > 0").isEmpty()
+    assert sum(compared) <= 36 * 1000
+
+
 def test_lines_are_kept_once(spark, no_docs):
     line = " ".join(prose(5, 60))
     docs = spark.createDataFrame([(1, f"{line}\nshort line"), (2, f"own words of this very text\n{line.upper()} \nshort line"),
@@ -148,7 +173,7 @@ def test_many_lines_with_one_changed_word_are_found(spark):
     pairs = [(" ".join(words), " ".join([*words[:9], "changed", *words[10:]])) for words in (prose(k, 40) for k in range(300))]
     docs = spark.createDataFrame([(k, line) for k, line in enumerate(x for pair in pairs for x in pair)], "doc_id bigint, text string")
     gone = {r.doc_id for r in dedup_lines(docs).where("size(removed_lines) > 0").collect()}
-    assert all(k % 2 for k in gone) and len(gone) > 0.4 * len(pairs)
+    assert all(k % 2 for k in gone) and len(gone) > 0.9 * len(pairs)
 
 
 @pytest.mark.parametrize("n_words", [5, 10, 20, 40])
