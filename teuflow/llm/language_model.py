@@ -1,9 +1,9 @@
 """Quality classifier: perplexity under an n-gram model of trusted text.
 
 The model is an interpolated modified Kneser-Ney bigram or trigram model over
-words.  Words outside the vocabulary share a symbol for each shape, whose chance
-is multiplied by the word's share of its shape.  Frequent words that trusted text
-never uses are charged like unseen ones.  The chance of a word that repeats one
+words.  The vocabulary comes from trusted text too, so that junk does not enter it
+by being frequent.  Words outside it share a symbol for each shape, whose chance
+is multiplied by the word's share of its shape.  The chance of a word that repeats one
 of the two before it is multiplied by the share of such repeats.  It is trained on part of the trusted documents; the rest set a limit
 for each language, so that documents are judged by text the model has not seen.
 """
@@ -180,7 +180,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
         raise ValueError("order must be 2 or 3")
     spark = docs.sparkSession
     shards = shard_count(spark)
-    known = vocabulary(docs, min_share)
+    known = vocabulary(docs.join(trusted, "doc_id", "left_semi"), min_share)
     words = spark.sparkContext.broadcast(known)
 
     def encode(batches):
@@ -227,9 +227,6 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
     totals = {row.gram: row.n for row in counts.where(F.col("gram").isin(REPEATS, WORDS)).collect()}
     repeat_share = (totals.get(REPEATS, 0) + 1) / (totals.get(WORDS, 0) + 2)
     shares, unseen = word_shares(counts.where(F.col("gram") > WORDS))
-    used = np.arange(size) < FIRST_WORD
-    last = F.col("gram").bitwiseAND(F.lit((1 << BITS) - 1)).alias("symbol")
-    used[[row.symbol for row in counts.where(F.col("gram") < RARE).select(last).distinct().collect()]] = True
     model = kneser_ney(counts.where(F.col("gram") < RARE), order, size).unionAll(shares)
 
     def keys_of(codes: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
@@ -286,7 +283,6 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
             chance = look(key, hit, 0.0) + look(context, back, 1.0) * chance
         other = codes < FIRST_WORD
         chance[other] *= look(rare_keys(codes, rare), hit, unseen[codes[other]])
-        chance[~used[codes]] *= unseen.min()
         again = repeated(codes, rare, sizes)
         chance[again] *= repeat_share
         # A repeat after a repeat is charged twice, or else a run of a very frequent word would be likely.
