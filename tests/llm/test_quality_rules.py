@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from teuflow.llm.quality_rules import COUNTS, judge_quality
+from teuflow.llm.quality_rules import COUNTS, judge_quality, trusted_documents
 
 DOCS = "doc_id bigint, lang string, text string, words string, common int"
 SMALL = ["the", "of", "and", "to", "in", "a", "is"]
@@ -65,3 +65,10 @@ def test_without_trusted_text_or_documents(spark, judged):
     alone = judge_quality(docs, docs.limit(0)).collect()
     assert len(alone) == len(judged[0]) and all(r.kept == (not r.base_failed) for r in alone)
     assert judge_quality(docs.limit(0), docs.limit(0)).isEmpty()
+
+
+def test_every_document_labelled_as_good_is_trusted(spark):
+    docs = spark.range(30_000).selectExpr("id as doc_id", "'en' as lang", "'made-up text' as text")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 6 > 0 as int) as quality")
+    found = trusted_documents(docs, labels.unionAll(labels.limit(5)))
+    assert found.count() == 25_000 and found.where("doc_id % 6 = 0").isEmpty()
