@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from teuflow.plans.demand import weekly_demand
 from teuflow.sources.shipments import read_shipment_records
-from teuflow.streaming.incremental import WeeklyDemandUpdater, weekly_demand_incremental
+from teuflow.streaming.incremental import WeeklyDemandUpdater, batch_size, weekly_demand_incremental
 from tests.conftest import assert_same_rows
 
 
@@ -61,3 +61,11 @@ def test_only_changed_weeks_are_written(spark, years, tmp_path):
     written = spark.read.parquet(updater.weekly_path).groupBy("batch_id").count().collect()
     assert {r.batch_id: r["count"] for r in written}.get(0) == before
     assert sum(r["count"] for r in written if r.batch_id) <= 1
+
+
+def test_a_long_history_takes_few_batches(spark, years, tmp_path):
+    assert [batch_size(n) for n in (1, 64, 1000)] == [8, 8, 125]
+    table = tmp_path / "shipment_records.parquet"
+    years[0][0].limit(700).repartition(70).write.parquet(str(table))
+    weekly_demand_incremental(spark, str(tmp_path), str(tmp_path / "state"))
+    assert len(WeeklyDemandUpdater(spark, str(tmp_path / "state/tables")).committed()) <= 8

@@ -1,11 +1,13 @@
 """Incremental weekly demand: keep the weekly table current as records arrive.
 
 Records arrive in the micro-batches of a stream.  Each is applied by
-:class:`WeeklyDemandUpdater`, which keeps three tables under one state folder:
+:class:`WeeklyDemandUpdater`, which keeps four tables under one state folder:
 
 ``ids/batch_id=N``
     record ids first seen in batch N.  A redelivered record is dropped by
     checking the batch's ids against this log, so it is applied at most once.
+``repeats/batch_id=N``
+    the few ids of batch N that come more than once or were applied before.
 ``parts/batch_id=N``
     partial sums of batch N's new records per (series, week, code text):
     record counts, container sums and the sums and counts behind every mean.
@@ -21,6 +23,8 @@ same state and a restart resumes after the last committed batch.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +48,8 @@ PARTS_SCHEMA = T.StructType([
     *[T.StructField(f"{c}_sum", T.DoubleType()) for c in MEANS], *[T.StructField(f"{c}_n", T.LongType()) for c in MEANS],
     T.StructField("batch_id", T.LongType()),
 ])
+IDS_SCHEMA = T.StructType([T.StructField("record_id", T.LongType()), T.StructField("batch_id", T.LongType())])
+REPEATS_SCHEMA = T.StructType([IDS_SCHEMA["record_id"], T.StructField("applied", T.BooleanType()), IDS_SCHEMA["batch_id"]])
 
 
 class WeeklyDemandUpdater:
@@ -53,6 +59,7 @@ class WeeklyDemandUpdater:
         self.spark = spark
         self.root = state_path.rstrip("/")
         self.ids = f"{self.root}/ids"
+        self.repeats = f"{self.root}/repeats"
         self.parts = f"{self.root}/parts"
         self.weekly_path = f"{self.root}/weekly"
         self.commits = f"{self.root}/commits"
@@ -86,34 +93,47 @@ class WeeklyDemandUpdater:
         """Apply one batch of raw records; safe to call again for the same id."""
         if batch_id in self.committed():
             return
-        raw = dedupe_records(batch.select(*[F.col(f.name).cast(f.dataType) for f in SHIPMENT_SCHEMA.fields]))
-        raw = raw.persist()
+        records = batch.select(*[F.col(f.name).cast(f.dataType) for f in SHIPMENT_SCHEMA.fields if f.name != "loaded_at"])
+        self._log_ids(records.select("record_id"), batch_id)
+        delta = self._partial_sums(self._unseen(records, batch_id))
+        self._write(delta, self.parts, batch_id)
+        self._upsert(batch_id)
+        self._commit(batch_id)
+
+    @staticmethod
+    def _write(rows: DataFrame, path: str, batch_id: int) -> None:
+        (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+    def _log_ids(self, ids: DataFrame, batch_id: int) -> None:
+        """Log the ids that are new with this batch, and those that it repeats.
+
+        ``applied`` tells whether an earlier batch has the record; otherwise
+        the batch itself holds it more than once."""
+        found = ids.groupBy("record_id").agg(F.count("*").alias("times"))
+        applied = F.lit(False)
+        if self._exists(self.ids):
+            log = self.spark.read.schema(IDS_SCHEMA).parquet(self.ids).filter(F.col("batch_id") != batch_id)
+            found = found.join(log.select("record_id", F.lit(True).alias("logged")), "record_id", "left")
+            applied = F.col("logged").isNotNull()
+        found = found.select("record_id", "times", applied.alias("applied")).persist()
         try:
-            new = self._unseen(raw, batch_id)
-            new_ids = new.select("record_id").withColumn("batch_id", F.lit(batch_id))
-            (new_ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(self.ids))
-            delta = self._partial_sums(new).withColumn("batch_id", F.lit(batch_id))
-            (delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(self.parts))
-            self._upsert(batch_id)
-            self._commit(batch_id)
+            self._write(found.filter("not applied").select("record_id"), self.ids, batch_id)
+            self._write(found.filter("applied or times > 1").select("record_id", "applied"), self.repeats, batch_id)
         finally:
-            raw.unpersist()
+            found.unpersist()
 
-    def _unseen(self, raw: DataFrame, batch_id: int) -> DataFrame:
-        """Records of the batch whose id no earlier batch has applied.
+    def _unseen(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's records that no earlier batch has applied, once each.
 
-        The id log is semi-joined with the batch's ids, then the few ids found
-        are removed from the batch.  Both joins are left to adaptive
-        execution, which broadcasts the batch side when its measured size is
-        small and shuffles otherwise.
+        Few ids are repeated, so only their records are compared with each
+        other and all others stay where they are read.  The repeated ids come
+        from a table, whose size tells Spark whether to broadcast them.
         """
-        if not self._exists(self.ids):
-            return raw
-        log = self.spark.read.parquet(self.ids).filter(F.col("batch_id") != batch_id)
-        seen = log.join(raw.select("record_id"), "record_id", "left_semi").select("record_id").distinct()
-        return raw.join(seen, "record_id", "left_anti")
+        repeats = self.spark.read.schema(REPEATS_SCHEMA).parquet(self.repeats).filter(F.col("batch_id") == batch_id)
+        same = records["record_id"].eqNullSafe(repeats["record_id"])
+        copies = records.join(repeats.filter("not applied"), same, "left_semi")
+        return records.join(repeats, same, "left_anti").unionByName(dedupe_records(copies))
 
     @staticmethod
     def _partial_sums(new: DataFrame) -> DataFrame:
@@ -141,8 +161,7 @@ class WeeklyDemandUpdater:
             *[(F.sum(f"{m}_sum") / F.sum(f"{m}_n")).alias(m) for m in MEANS],
             F.min_by("hs_code_text", F.struct((-F.col("records")).alias("n"), F.col("hs_code_text"))).alias("hs_code"))
         weekly = weekly.withColumn("hs_chapter", F.substring("hs_code", 1, 2)).select(*WEEKLY_COLUMNS)
-        (weekly.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.weekly_path))
+        self._write(weekly, self.weekly_path, batch_id)
 
     def weekly(self) -> DataFrame:
         """The current weekly table."""
@@ -170,16 +189,26 @@ def start_stream(spark: SparkSession, source_path: str, state_path: str, checkpo
     return writer.start(), updater
 
 
+def batch_size(files: int, most_batches: int = 8, least: int = 8) -> int:
+    """Files per batch so that ``files`` take ``most_batches`` at most.
+
+    Every batch is checked against all ids before it.  With batches of a fixed
+    size, that work would grow with the square of a long history."""
+    return max(least, math.ceil(files / most_batches))
+
+
 def weekly_demand_incremental(spark: SparkSession, data_dir: str, state_path: str | None = None,
-                              files_per_batch: int = 8) -> DataFrame:
+                              files_per_batch: int | None = None) -> DataFrame:
     """Read the shipment records as a stream, keep the weekly demand table
     current with every batch, and return it when all records are in.
 
     With the ``state_path`` of an earlier run, only files that have arrived
-    since are read."""
+    since are read.  Batches grow with the number of files unless
+    ``files_per_batch`` is given."""
     path = (state_path or scratch_path(spark, "weekly-demand-state")).rstrip("/")
     # The pattern also matches a table that is a single file.
-    query, updater = start_stream(spark, f"{table_path(data_dir, SHIPMENT_RECORDS)}*", f"{path}/tables", f"{path}/progress",
-                                  files_per_batch)
+    source = f"{table_path(data_dir, SHIPMENT_RECORDS)}*"
+    query, updater = start_stream(spark, source, f"{path}/tables", f"{path}/progress",
+                                  files_per_batch or batch_size(len(spark.read.parquet(source).inputFiles())))
     query.awaitTermination()
     return updater.weekly()
