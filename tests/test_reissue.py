@@ -6,10 +6,14 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from teuflow.operators.weekly import ROLLUP_INPUT, WEEKLY_COLUMNS, weekly_rollup, weekly_rollups
 from teuflow.plans import reissue
 from teuflow.plans.demand import weekly_demand
 from teuflow.plans.ensemble import EnsembleRun
 from teuflow.plans.hybrid import HybridFit
+from teuflow.session import cut_lineage
+from teuflow.sources.shipments import shipments
+from tests.conftest import assert_same_rows
 
 KEY = ["method", "container_type", "direction", "step"]
 
@@ -33,7 +37,7 @@ def test_both_issues_cover_the_same_series(issued, spark, sf0001):
 
 
 def test_loaded_forecasters_give_the_forecast_of_the_fitted_ones(spark, sf0001, tmp_path):
-    weekly = reissue.cut_lineage(weekly_demand(spark, sf0001))
+    weekly = cut_lineage(weekly_demand(spark, sf0001))
     hybrid, ensemble = HybridFit(spark, None, weekly=weekly), EnsembleRun(spark, None, max_epochs=3, weekly=weekly)
     hybrid.forecaster.save(str(tmp_path / "hybrid"))
     ensemble.save(str(tmp_path / "ensemble"))
@@ -41,3 +45,10 @@ def test_loaded_forecasters_give_the_forecast_of_the_fitted_ones(spark, sf0001,
     for method, forecast in (("hybrid", hybrid.forecast(2)), ("ensemble", ensemble.forecast(2))):
         wanted = forecast.withColumn("method", F.lit(method)).toPandas().set_index(KEY).forecast
         assert len(wanted) and found.loc[[method]].sort_index().tolist() == pytest.approx(wanted.sort_index().tolist(), rel=1e-9)
+
+
+def test_both_weekly_tables_come_from_one_pass(spark, sf0001):
+    records = shipments(spark, sf0001, (*ROLLUP_INPUT, "loaded_at"))
+    known = F.col("loaded_at") < "2018-03-05"
+    for found, part in zip(weekly_rollups(records, known), (records, records.filter(known)), strict=True):
+        assert_same_rows(found, weekly_rollup(part).select(*WEEKLY_COLUMNS).toPandas(), rel=1e-9)

@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teuflow.operators.weekly import ROLLUP_INPUT, WEEKLY_COLUMNS, weekly_rollup
+from teuflow.functions.dates import week_start
+from teuflow.operators.weekly import ROLLUP_INPUT, weekly_rollups
 from teuflow.plans.ensemble import EnsembleForecaster, EnsembleRun
 from teuflow.plans.hybrid import HybridFit, HybridForecaster
-from teuflow.session import cut_lineage, scratch_path
+from teuflow.session import scratch_path
 from teuflow.sources import shipments as ship_src
 
 SERIES = ("container_type", "direction")
@@ -40,11 +41,13 @@ def saved_forecaster_reissue(spark: SparkSession, data_dir: str, horizon: int =
     observed week.  The issue ``first`` forecasts from those records and
     ``update`` from all; ``actual`` is the week's total, where it is known.
     """
-    records = ship_src.shipments(spark, data_dir, (*ROLLUP_INPUT, "loaded_at"))
-    weekly = cut_lineage(weekly_rollup(records).select(*WEEKLY_COLUMNS))
-    start = weekly.agg(F.date_sub(F.max("week_start"), 7 * horizon).alias("start")).first().start
-    known = records.filter(F.col("loaded_at").cast("timestamp_ntz") < F.lit(start).cast("timestamp_ntz"))
-    old = cut_lineage(weekly_rollup(known).select(*WEEKLY_COLUMNS))
+    # The last week is the same with redelivered copies, so they need not be dropped to find it.
+    dated = ship_src.clean_records(ship_src.read_shipment_records(spark, data_dir).select("ship_date", "direction", "container_code"))
+    last = dated.filter("ship_date is not null and direction is not null and container_code is not null").agg(
+        week_start(F.max("ship_date")).alias("week")).first().week
+    start = F.date_sub(F.lit(last).cast("date"), 7 * horizon)
+    weekly, old = weekly_rollups(ship_src.shipments(spark, data_dir, (*ROLLUP_INPUT, "loaded_at")),
+                                 F.col("loaded_at").cast("timestamp_ntz") < start.cast("timestamp_ntz"))
     path = path or scratch_path(spark, "forecasters")
     save_forecasters(old, path)
     issues = reduce(DataFrame.unionByName, [issue_forecasts(weeks, path, horizon).withColumn("issue", F.lit(name))
