@@ -62,3 +62,10 @@ def test_written_tables_hold_what_was_ingested(spark, sf0001, tmp_path):
         assert_same_rows(written, df.toPandas(), rel=1e-12)
     series = weekly.select("container_type", "direction").distinct().count()
     assert len(list((tmp_path / "weekly").glob("container_type=*/direction=*"))) == series
+
+
+def test_copies_meet_before_rows_are_looked_up(spark, sf0001):
+    """A table of whole rows for each scanned file would take as much memory as the file."""
+    plan = S.shipments(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    before, scan_side = plan.split("Exchange")
+    assert "Aggregate" in before and "Aggregate" not in scan_side
