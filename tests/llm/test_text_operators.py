@@ -5,6 +5,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -267,3 +268,12 @@ def test_quality_without_trusted_text_accepts_documents_with_words(spark):
     assert {(r.doc_id, r.n_words, r.accepted) for r in classify_quality(docs, labels).collect()} == {
         (1, 3, True), (2, 0, False), (None, 0, False)}
     assert classify_quality(docs.limit(0), labels).isEmpty()
+
+
+def test_words_of_a_block_keep_their_order_and_text():
+    texts = [None, "", " \n", "b a\t\r\nb  c", "é\x0bz a"]
+    sizes, words = packing.split_words(pa.array(texts))
+    assert sizes.tolist() == [0, 0, 0, 4, 2]
+    assert words.to_pylist() == ["b", "a", "b", "c", "é\x0bz", "a"]
+    sizes, words = packing.split_words(pa.array(texts).slice(4))
+    assert (sizes.tolist(), words.to_pylist()) == ([2], ["é\x0bz", "a"])

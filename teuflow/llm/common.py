@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,21 +45,33 @@ def worker_store() -> dict:
 
 def blocks_of(batches: Iterator[pa.RecordBatch], text: str = "text",
               block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into blocks of bounded rows and text bytes; one very
-    long text is a block of its own."""
+    """Cut Arrow batches into blocks of bounded rows and characters; one very
+    long text is a block of its own.  Memory that Arrow used for a block goes
+    back to the system before the next, as workers outlive their tasks."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        size = np.cumsum([len(s) if s else 0 for s in batch.column(text).to_pylist()])
+        size = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(text)), 0).to_numpy(), dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             base = size[start - 1] if start else 0
             end = int(np.searchsorted(size, base + block_bytes, side="right"))
             end = min(max(end, start + 1), start + BLOCK_DOCS, batch.num_rows)
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
             start = end
 
 
+def filled_words(parts: pa.ListArray) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """How many words each row of ``parts`` has, and all words in order.
+    Empty ones, which splitting leaves between separators, don't count."""
+    words = parts.flatten()
+    filled = pc.not_equal(words, "")
+    before = np.append(0, np.cumsum(filled.to_numpy(zero_copy_only=False)))
+    ends = np.cumsum(parts.value_lengths().to_numpy())
+    return np.diff(before[ends], prepend=0), words.filter(filled).dictionary_encode()
+
+
 def packed(array: np.ndarray) -> bytes:
     """An array as compressed bytes, for columns that only tasks read."""
     raw = np.ascontiguousarray(array).tobytes()

@@ -14,12 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from teuflow.llm.common import blocks_of, packed, read_table, shard_count, split_sorted, tokenizer_file, unpacked
-from teuflow.llm.token_counts import SPACES, load_tokenizer, read_tokenizer
+from teuflow.llm.common import blocks_of, filled_words, packed, read_table, shard_count, split_sorted, tokenizer_file, \
+    unpacked
+from teuflow.llm.token_counts import load_tokenizer, read_tokenizer
 from teuflow.session import cut_lineage
 
 
@@ -125,23 +127,27 @@ def ragged(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarra
     return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + size, size)]
 
 
+def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """How many words each text has, and the words of all texts in order."""
+    texts = pc.fill_null(texts, "")
+    for gap in "\n\t\r":
+        texts = pc.replace_substring(texts, gap, " ")
+    return filled_words(pc.split_pattern(texts, " "))
+
+
 def _spell_block(block: str, batch: pa.RecordBatch, shards: int) -> Iterator[dict]:
     """One row with the block's documents as word numbers, and one row per
     shard with the block's distinct words."""
-    slot: dict[str, int] = {}
-    codes = []
-    for text in batch.column("text").to_pylist():
-        words = list(filter(None, (text or "").translate(SPACES).split(" ")))
-        codes.append(np.fromiter((slot.setdefault(w, len(slot)) for w in words), np.int32, len(words)))
+    sizes, codes = split_words(batch.column("text"))
     none = {"words": None, "slots": None, "doc_id": None, "sizes": None, "codes": None}
     yield none | {"block": block, "shard": -1, "doc_id": batch.column("doc_id").to_pylist(),
-                  "sizes": packed(np.array([len(c) for c in codes], np.int32)), "codes": packed(np.concatenate(codes))}
-    words = list(slot)
-    shard = np.fromiter((zlib.crc32(w.encode()) % shards for w in words), np.int32, len(words))
+                  "sizes": packed(sizes.astype(np.int32)), "codes": packed(codes.indices.to_numpy())}
+    words = codes.dictionary.cast(pa.binary()).to_pylist()
+    shard = np.fromiter((zlib.crc32(w) % shards for w in words), np.int32, len(words))
     order = np.argsort(shard, kind="stable")
     for part in np.split(order, split_sorted(shard[order])[1:]) if len(order) else ():
         yield none | {"block": block, "shard": int(shard[part[0]]), "slots": packed(part.astype(np.int32)),
-                      "words": packed(np.frombuffer(" ".join([words[i] for i in part]).encode(), np.uint8))}
+                      "words": packed(np.frombuffer(b" ".join([words[i] for i in part]), np.uint8))}
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -166,15 +172,16 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
 
     def encode(table: pa.Table) -> pa.Table:
         tok = load_tokenizer(definition.value)
-        lists = [unpacked(x, np.uint8).tobytes().decode().split(" ") for x in table.column("words").to_pylist()]
-        words = pa.array([w for part in lists for w in part], pa.string()).dictionary_encode()
+        lists = pc.split_pattern(pa.array([unpacked(x, np.uint8).tobytes() for x in table.column("words").to_pylist()],
+                                          pa.large_string()), " ")
+        words = lists.flatten().dictionary_encode()
         found = []
         for at in range(0, len(words.dictionary), 4096):
             found += [np.array(e.ids, np.uint32) for e in tok.encode_batch_fast(
                 words.dictionary[at:at + 4096].to_pylist(), add_special_tokens=False)]
         size = np.array([len(x) for x in found], np.int64)
         ids, start, at = np.concatenate(found), np.cumsum(size) - size, words.indices.to_numpy()
-        parts = np.split(at, np.cumsum([len(part) for part in lists])[:-1])
+        parts = np.split(at, np.cumsum(lists.value_lengths().to_numpy())[:-1])
         return pa.table({"block": table.column("block"), "slots": table.column("slots"),
                          "lengths": [packed(size[x].astype(np.int32)) for x in parts],
                          "ids": [packed(ragged(ids, start[x], size[x])) for x in parts]})
