@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from teuflow.llm import lines, packing, repeats
+from teuflow.llm import language_model, lines, packing, repeats
 from teuflow.llm.chat_format import chat_digest, format_chats
 from teuflow.llm.common import connected_components, tokenizer_file
 from teuflow.llm.decontamination import find_passages, judge_contamination
@@ -277,3 +277,13 @@ def test_words_of_a_block_keep_their_order_and_text():
     assert words.to_pylist() == ["b", "a", "b", "c", "é\x0bz", "a"]
     sizes, words = packing.split_words(pa.array(texts).slice(4))
     assert (sizes.tolist(), words.to_pylist()) == ([2], ["é\x0bz", "a"])
+
+
+def test_each_distinct_word_of_a_block_gets_one_symbol():
+    texts = [None, " the Cat, ", "the the\x0bx1\xa0the\n"]
+    sizes, words = language_model.split_words(pa.array(texts))
+    assert sizes.tolist() == [len((t or "").split()) for t in texts]
+    assert words.to_pylist() == [w for t in texts for w in (t or "").split()]
+    codes, hashes = language_model.symbols(words.dictionary.to_pylist(), {"the": language_model.FIRST_WORD})
+    assert codes.tolist() == [language_model.FIRST_WORD, language_model.SHAPES["Aa."], language_model.SHAPES["a0"]]
+    assert hashes.tolist() == [zlib.crc32(w) for w in (b"the", b"Cat,", b"x1")]

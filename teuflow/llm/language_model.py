@@ -16,10 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teuflow.llm.common import blocks_of, packed, read_table, shard_count, split_sorted, unpacked
+from teuflow.llm.common import blocks_of, filled_words, packed, read_table, shard_count, split_sorted, unpacked
 from teuflow.session import cut_lineage, temporary_tables
 
 BITS = 20
@@ -44,20 +45,16 @@ def shape_of(word: str) -> str:
     return case + marks + ("0" if re.search(r"\d", core) else "")
 
 
-def symbols(text: str | None, known: dict[str, int], classes: dict[str, tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols of a text's words, vocabulary words or shapes of other words,
-    and a hash of each of those other words."""
-    words = (text or "").split()
-    out, rare = np.empty(len(words), np.int32), []
-    for i, w in enumerate(words):
-        code = known.get(w)
-        if code is None:
-            if w not in classes:
-                classes[w] = SHAPES[shape_of(w)], zlib.crc32(w.encode())
-            code, hashed = classes[w]
-            rare.append(hashed)
-        out[i] = code
-    return out, np.array(rare, np.uint32)
+def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """How many words each text has, and the words of all texts in order."""
+    return filled_words(pc.utf8_split_whitespace(pc.fill_null(texts, "")))
+
+
+def symbols(words: list[str], known: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The symbol of each word, its own for vocabulary words and that of its
+    shape for others, and a hash of each word."""
+    return (np.fromiter((known.get(w) or SHAPES[shape_of(w)] for w in words), np.int32, len(words)),
+            np.fromiter((zlib.crc32(w.encode()) for w in words), np.uint32, len(words)))
 
 
 def rare_keys(codes: np.ndarray, rare: np.ndarray) -> np.ndarray:
@@ -100,14 +97,11 @@ def vocabulary(docs: DataFrame, min_share: float) -> dict[str, int]:
     """Words that make up at least ``min_share`` of all words; there can be at
     most ``1 / min_share`` of them."""
     def count(batches: Iterator[pa.RecordBatch]):
-        from collections import Counter
-
         for batch in blocks_of(batches):
-            bag: Counter = Counter()
-            for text in batch.column("text").to_pylist():
-                bag.update((text or "").split())
-            yield pa.RecordBatch.from_pydict({"word": pa.array(["", *bag], pa.string()),
-                                              "n": pa.array([sum(bag.values()), *bag.values()], pa.int64())})
+            sizes, words = split_words(batch.column("text"))
+            times = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+            yield pa.RecordBatch.from_pydict({"word": pa.concat_arrays([pa.array([""]), words.dictionary]),
+                                              "n": np.append(sizes.sum(), times).astype(np.int64)})
 
     counts = cut_lineage(docs.select("text").mapInArrow(count, "word string, n bigint")
                          .groupBy("word").agg(F.sum("n").alias("n")))
@@ -188,11 +182,13 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
 
         task = TaskContext.get().partitionId()
         for k, batch in enumerate(blocks_of(batches)):
-            classes: dict[str, tuple[int, int]] = {}
-            found = [symbols(t, words.value, classes) for t in batch.column("text").to_pylist()]
+            sizes, parts = split_words(batch.column("text"))
+            code, hashed = symbols(parts.dictionary.to_pylist(), words.value)
+            at = np.split(parts.indices.to_numpy(), np.cumsum(sizes)[:-1])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([f"{task}-{k}"] * len(found), pa.string()), batch.column("doc_id"), batch.column("lang"),
-                 *[pa.array([packed(x[i]) for x in found], pa.binary()) for i in (0, 1)]],
+                [pa.array([f"{task}-{k}"] * len(at), pa.string()), batch.column("doc_id"), batch.column("lang"),
+                 pa.array([packed(code[x]) for x in at], pa.binary()),
+                 pa.array([packed(hashed[x[code[x] < FIRST_WORD]]) for x in at], pa.binary())],
                 names=["block", "doc_id", "lang", "codes", "rare"])
 
     def words_of(part: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
