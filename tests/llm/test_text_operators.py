@@ -287,3 +287,14 @@ def test_each_distinct_word_of_a_block_gets_one_symbol():
     codes, hashes = language_model.symbols(words.dictionary.to_pylist(), {"the": language_model.FIRST_WORD})
     assert codes.tolist() == [language_model.FIRST_WORD, language_model.SHAPES["Aa."], language_model.SHAPES["a0"]]
     assert hashes.tolist() == [zlib.crc32(w) for w in (b"the", b"Cat,", b"x1")]
+
+
+def test_words_of_a_block_are_taken_a_few_texts_at_a_time(monkeypatch):
+    monkeypatch.setattr(language_model, "PIECE_WORDS", 4)
+    texts = [np.arange(n, dtype=np.int32) + 300 * n for n in (3, 0, 2, 9, 1, 0)]
+    block = pa.table({"codes": [language_model.packed_numbers(x) for x in texts],
+                      "rare": [language_model.packed_numbers(x[:1].astype(np.uint32)) for x in texts]})
+    pieces = list(language_model.pieces_of(block))
+    assert [sizes.tolist() for _, _, sizes in pieces] == [[3, 0, 2], [9], [1, 0]]
+    assert np.concatenate([codes for codes, _, _ in pieces]).tolist() == np.concatenate(texts).tolist()
+    assert np.concatenate([rare for _, rare, _ in pieces]).tolist() == [900, 600, 2700, 300]

@@ -3,6 +3,9 @@
 import os
 from urllib.parse import urlparse
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from teuflow.session import cut_lineage, temporary_tables
 
 
@@ -22,3 +25,12 @@ def test_temporary_tables_are_deleted_after_use(spark):
         gone = folder_of(inner)
     assert not os.path.exists(first) and not os.path.exists(gone)
     assert before.count() == 2 and sorted(r.id for r in kept.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_rows_stored_by_group_are_grouped_without_a_shuffle(spark):
+    rows = spark.range(100).withColumn("part", F.concat(F.lit("p"), F.col("id") % 7))
+    stored = cut_lineage(rows, group="part")
+    sizes = stored.groupBy("part").applyInArrow(lambda part: pa.table({"n": [part.num_rows]}), "n bigint")
+    assert "Exchange" not in sizes._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.n for r in sizes.collect()) == [14] * 5 + [15] * 2
+    assert sorted(stored.collect()) == sorted(rows.collect())

@@ -31,6 +31,7 @@ FIRST_WORD = 1 + len(SHAPES)
 STOPS = ".,;:!?\"'()"
 RARE = 4 << 60  # marks keys of single words outside the vocabulary, above those of all n-grams
 REPEATS, WORDS = RARE, RARE + 1  # keys of two totals; no word has shape 0
+PIECE_WORDS = 1 << 18
 SPREAD = 1_000_003  # a prime, so that n-grams which end alike go to different shards
 
 
@@ -84,13 +85,39 @@ def repeated(codes: np.ndarray, rare: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return same
 
 
+def packed_numbers(array: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all first bytes before all second ones,
+    which takes less room as the high ones are much alike."""
+    return packed(np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T)
+
+
+def unpacked_numbers(data: bytes, dtype) -> np.ndarray:
+    return np.ascontiguousarray(unpacked(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
+
+
 def packed_keys(keys: np.ndarray) -> bytes:
     """Sorted keys as compressed steps from each to the next."""
-    return packed(np.diff(keys, prepend=0))
+    return packed_numbers(np.diff(keys, prepend=0))
 
 
 def unpacked_keys(data: bytes) -> np.ndarray:
-    return np.cumsum(unpacked(data, np.int64))
+    return np.cumsum(unpacked_numbers(data, np.int64))
+
+
+def pieces_of(part: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Symbols, hashes of words outside the vocabulary, and words of each text,
+    for a few texts at a time: a task never holds numbers for all words of a block."""
+    codes, rare = part.column("codes").to_pylist(), part.column("rare").to_pylist()
+    start = 0
+    while start < len(codes):
+        texts, n_words = [], 0
+        while start + len(texts) < len(codes) and n_words < PIECE_WORDS:
+            texts.append(unpacked_numbers(codes[start + len(texts)], np.int32).astype(np.int64))
+            n_words += len(texts[-1])
+        end = start + len(texts)
+        yield (np.concatenate(texts), np.concatenate([unpacked_numbers(x, np.uint32) for x in rare[start:end]]),
+               np.array([len(x) for x in texts], np.int64))
+        start = end
 
 
 def vocabulary(docs: DataFrame, min_share: float) -> dict[str, int]:
@@ -165,10 +192,10 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
     """``(doc_id, lang, n_words, perplexity)`` for every row of ``docs``.
 
     ``trusted (doc_id)`` names the documents that train the model.  Texts are
-    turned into small symbols once, and only those are joined and shuffled.
-    Documents are scored in blocks: a block asks once for each of its distinct
-    n-grams, in one packed list for each shard of the model, which stays spread
-    over the cluster.  A text without words has no perplexity (null).
+    turned into small symbols once, in a table stored by block that is never
+    shuffled.  Documents are scored in blocks: a block asks once for each of its
+    distinct n-grams, in one packed list for each shard of the model, which stays
+    spread over the cluster.  A text without words has no perplexity (null).
     """
     if order not in (2, 3):
         raise ValueError("order must be 2 or 3")
@@ -187,38 +214,38 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
             at = np.split(parts.indices.to_numpy(), np.cumsum(sizes)[:-1])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f"{task}-{k}"] * len(at), pa.string()), batch.column("doc_id"), batch.column("lang"),
-                 pa.array([packed(code[x]) for x in at], pa.binary()),
-                 pa.array([packed(hashed[x[code[x] < FIRST_WORD]]) for x in at], pa.binary())],
+                 pa.array([packed_numbers(code[x]) for x in at], pa.binary()),
+                 pa.array([packed_numbers(hashed[x[code[x] < FIRST_WORD]]) for x in at], pa.binary())],
                 names=["block", "doc_id", "lang", "codes", "rare"])
 
-    def words_of(part: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Symbols, hashes of words outside the vocabulary, and words of each text."""
-        codes = [unpacked(x, np.int32).astype(np.int64) for x in part.column("codes").to_pylist()]
-        rare = [unpacked(x, np.uint32) for x in part.column("rare").to_pylist()]
-        return (np.concatenate([np.zeros(0, np.int64), *codes]), np.concatenate([np.zeros(0, np.uint32), *rare]),
-                np.array([len(c) for c in codes], np.int64))
-
     def parts_of(batches):
         """The rows of each block; one that spans two batches comes in two parts."""
         for batch in batches:
             names = batch.column("block").to_pylist()
             starts = [i for i, name in enumerate(names) if not i or name != names[i - 1]]
             for start, end in zip(starts, [*starts[1:], len(names)]):
-                yield names[start], *words_of(batch.slice(start, end - start))
+                yield names[start], batch.slice(start, end - start)
 
-    def count(batches):
-        for _, codes, rare, sizes in parts_of(batches):
+    def count(docs_of: pa.Table, chosen: pa.Table) -> pa.Table:
+        """How often the chosen documents of a block have each n-gram and each word outside the vocabulary."""
+        docs_of = docs_of.filter(pc.is_in(docs_of.column("doc_id"), value_set=chosen.column("chosen").combine_chunks()))
+        found, times = [np.array([REPEATS, WORDS])], [np.array([0, 0])]
+        for codes, rare, sizes in pieces_of(docs_of):
             gram, n = np.unique(np.concatenate([grams_of(codes, sizes), rare_keys(codes, rare)]), return_counts=True)
-            again = repeated(codes, rare, sizes).sum()
-            yield pa.RecordBatch.from_pydict({"gram": np.append(gram, [REPEATS, WORDS]), "n": np.append(n, [again, sizes.sum()])})
+            found.append(gram)
+            times.append(n)
+            times[0] += [repeated(codes, rare, sizes).sum(), sizes.sum()]
+        return pa.table({"gram": np.concatenate(found), "n": np.concatenate(times)})
 
     def grams_of(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return np.concatenate([grams(codes[e - n:e], order) for e, n in zip(np.cumsum(sizes), sizes)] or [codes])
 
     texts = cut_lineage(docs.select("doc_id", "lang", "text").mapInArrow(
-        encode, "block string, doc_id bigint, lang string, codes binary, rare binary"))
-    counts = cut_lineage(texts.join(trusted, "doc_id", "left_semi").select("block", "codes", "rare")
-                         .mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")))
+        encode, "block string, doc_id bigint, lang string, codes binary, rare binary"), group="block")
+    chosen = texts.select("block", "doc_id").join(trusted, "doc_id", "left_semi").select(
+        F.col("block").alias("chosen_in"), F.col("doc_id").alias("chosen"))
+    counts = cut_lineage(texts.select("block", "doc_id", "codes", "rare").groupBy("block").cogroup(chosen.groupBy("chosen_in"))
+                         .applyInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")))
     size = FIRST_WORD + len(known)
     totals = {row.gram: row.n for row in counts.where(F.col("gram").isin(REPEATS, WORDS)).collect()}
     repeat_share = (totals.get(REPEATS, 0) + 1) / (totals.get(WORDS, 0) + 2)
@@ -235,9 +262,12 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
 
     def ask(batches):
         """Each block's distinct n-grams, by shard of the model."""
-        for name, codes, rare, sizes in parts_of(batches):
-            keys = keys_of(codes, sizes)
-            wanted = np.unique(np.concatenate([*keys, *contexts(keys), rare_keys(codes, rare)]))
+        for name, part in parts_of(batches):
+            wanted = []
+            for codes, rare, sizes in pieces_of(part):
+                keys = keys_of(codes, sizes)
+                wanted.append(np.unique(np.concatenate([*keys, *contexts(keys), rare_keys(codes, rare)])))
+            wanted = np.unique(np.concatenate(wanted))
             if len(wanted):
                 shard = wanted % SPREAD % shards
                 order = np.argsort(shard, kind="stable")
@@ -257,39 +287,42 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
             wanted = unpacked_keys(wanted)
             at = np.searchsorted(gram, wanted)
             at = at[gram[at] == wanted]
-            found.append((packed_keys(gram[at]), packed(hit[at]), packed(back[at])))
+            found.append((packed_keys(gram[at]), packed_numbers(hit[at]), packed_numbers(back[at])))
         return pa.table({"asked_by": asked.column("asked_by"), **{
             name: pa.array([row[k] for row in found], pa.binary()) for k, name in enumerate(("gram", "hit", "back"))}})
 
     def score(docs_of: pa.Table, found: pa.Table) -> pa.Table:
-        codes, rare, sizes = words_of(docs_of)
         gram = np.concatenate([*map(unpacked_keys, found.column("gram").to_pylist()), np.zeros(0, np.int64)])
         by = np.argsort(gram)
         gram = np.append(gram[by], np.iinfo(np.int64).max)
-        hit, back = (np.append(np.concatenate([np.zeros(0), *(unpacked(x, np.float32) for x in found.column(name).to_pylist())])[by], 1.0)
-                     for name in ("hit", "back"))
+        hit, back = (np.append(np.concatenate([np.zeros(0, np.float32), *(
+            unpacked_numbers(x, np.float32) for x in found.column(name).to_pylist())])[by], np.float32(1)) for name in ("hit", "back"))
 
         def look(keys: np.ndarray, values: np.ndarray, missing: float | np.ndarray) -> np.ndarray:
             at = np.searchsorted(gram, keys)
-            return np.where(gram[at] == keys, values[at], missing)
-
-        chance = np.full(len(codes), 1.0 / size)
-        keys = keys_of(codes, sizes)
-        for key, context in reversed(list(zip(keys, contexts(keys)))):
-            chance = look(key, hit, 0.0) + look(context, back, 1.0) * chance
-        other = codes < FIRST_WORD
-        chance[other] *= look(rare_keys(codes, rare), hit, unseen[codes[other]])
-        again = repeated(codes, rare, sizes)
-        chance[again] *= repeat_share
-        # A repeat after a repeat is charged twice, or else a run of a very frequent word would be likely.
-        chance[again & np.append(False, again[:-1])[:len(again)]] *= repeat_share
-        total = np.concatenate(([0.0], np.cumsum(-np.log(chance))))
-        ends = np.cumsum(sizes)
-        with np.errstate(invalid="ignore"):
-            mean = (total[ends] - total[ends - sizes]) / sizes
+            return np.where(gram[at] == keys, values[at].astype(np.float64), missing)
+
+        n_words, means = [np.zeros(0, np.int64)], [np.zeros(0)]
+        for codes, rare, sizes in pieces_of(docs_of):
+            chance = np.full(len(codes), 1.0 / size)
+            keys = keys_of(codes, sizes)
+            for key, context in reversed(list(zip(keys, contexts(keys)))):
+                chance = look(key, hit, 0.0) + look(context, back, 1.0) * chance
+            other = codes < FIRST_WORD
+            chance[other] *= look(rare_keys(codes, rare), hit, unseen[codes[other]])
+            again = repeated(codes, rare, sizes)
+            chance[again] *= repeat_share
+            # A repeat after a repeat is charged twice, or else a run of a very frequent word would be likely.
+            chance[again & np.append(False, again[:-1])[:len(again)]] *= repeat_share
+            total = np.concatenate(([0.0], np.cumsum(-np.log(chance))))
+            ends = np.cumsum(sizes)
+            with np.errstate(invalid="ignore"):
+                means.append((total[ends] - total[ends - sizes]) / sizes)
+            n_words.append(sizes)
+        sizes = np.concatenate(n_words)
         return pa.table({"doc_id": docs_of.column("doc_id"), "lang": docs_of.column("lang"),
                          "n_words": pa.array(sizes, pa.int64()),
-                         "perplexity": pa.array(np.exp(mean), pa.float64(), mask=sizes == 0)})
+                         "perplexity": pa.array(np.exp(np.concatenate(means)), pa.float64(), mask=sizes == 0)})
 
     asked = texts.select("block", "codes", "rare").mapInArrow(ask, "asked_by string, grams binary, shard bigint")
     found = (asked.groupBy("shard").cogroup(model.withColumn("shard", F.col("gram") % SPREAD % shards).groupBy("shard"))
