@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 import zlib
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from teuflow import session
 from teuflow.llm import language_model, lines, packing, repeats
 from teuflow.llm.chat_format import chat_digest, format_chats
 from teuflow.llm.common import connected_components, tokenizer_file
@@ -21,6 +23,7 @@ from teuflow.llm.repeats import remove_repeats
 from teuflow.llm.shingles import link_shingle_sets
 from teuflow.llm.token_counts import count_tokens
 from teuflow.llm.vector_links import link_vectors
+from teuflow.session import cut_lineage
 
 WORDS = [f"w{k}" for k in range(400)]
 DOCS = "doc_id bigint, text string, component_id string"
@@ -270,6 +273,31 @@ def test_quality_without_trusted_text_accepts_documents_with_words(spark):
     assert classify_quality(docs.limit(0), labels).isEmpty()
 
 
+def test_quality_joins_no_texts_with_labels(spark, monkeypatch):
+    plans = []
+
+    def noted(df, group=None):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut_lineage(df, group)
+
+    for module in (language_model, session):
+        monkeypatch.setattr(module, "cut_lineage", noted)
+    docs = spark.createDataFrame([(k, "en", " ".join(prose(k, 80))) for k in range(20)], "doc_id long, lang string, text string")
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(15)], "doc_id long, quality int, toxic int")
+    assert classify_quality(docs, labels).count() == 20
+    reading = [plan for plan in plans if re.search(r"\btext#", plan)]
+    assert reading and not any("Join" in plan or "Exchange" in plan for plan in reading)
+
+
+def test_vocabulary_holds_the_frequent_words_of_chosen_texts(spark):
+    texts = [(1, "the cat the dog"), (2, "junk junk junk junk"), (1, "the  end\n"), (3, None), (None, "junk"), (4, "")]
+    docs = spark.createDataFrame([(i, "en", text) for i, text in texts], "doc_id long, lang string, text string")
+    blocks = language_model.split_blocks(docs)
+    for ids, words in (([1, 3, 4], ["the"]), ([3, 4], []), ([], [])):
+        chosen = blocks.where(F.col("doc_id").isin(ids)).select(F.col("block").alias("chosen_in"), F.col("doc_id").alias("chosen"))
+        assert language_model.vocabulary(blocks, chosen, 0.4) == {w: language_model.FIRST_WORD + k for k, w in enumerate(words)}
+
+
 def test_words_of_a_block_keep_their_order_and_text():
     texts = [None, "", " \n", "b a\t\r\nb  c", "é\x0bz a"]
     sizes, words = packing.split_words(pa.array(texts))

@@ -120,23 +120,80 @@ def pieces_of(part: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.
         start = end
 
 
-def vocabulary(docs: DataFrame, min_share: float) -> dict[str, int]:
-    """Words that make up at least ``min_share`` of all words; there can be at
-    most ``1 / min_share`` of them."""
-    def count(batches: Iterator[pa.RecordBatch]):
-        for batch in blocks_of(batches):
+def packed_words(words: pa.Array) -> bytes:
+    """Words, which never hold a space, as compressed bytes."""
+    return packed(np.frombuffer(" ".join(words.to_pylist()).encode(), np.uint8))
+
+
+def unpacked_words(part: pa.Table) -> list[str]:
+    """The distinct words of a block; one of its rows has them."""
+    return unpacked(pc.drop_null(part.column("words"))[0].as_py(), np.uint8).tobytes().decode().split(" ")
+
+
+def split_blocks(docs: DataFrame) -> DataFrame:
+    """``(block, doc_id, lang, places, words)``, stored by block: the distinct
+    words of a block, in one of its rows, and for each text the places of its words among them."""
+    def split(batches: Iterator[pa.RecordBatch]):
+        from pyspark import TaskContext
+
+        task = TaskContext.get().partitionId()
+        for k, batch in enumerate(blocks_of(batches)):
             sizes, words = split_words(batch.column("text"))
-            times = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
-            yield pa.RecordBatch.from_pydict({"word": pa.concat_arrays([pa.array([""]), words.dictionary]),
-                                              "n": np.append(sizes.sum(), times).astype(np.int64)})
-
-    counts = cut_lineage(docs.select("text").mapInArrow(count, "word string, n bigint")
-                         .groupBy("word").agg(F.sum("n").alias("n")))
-    total = counts.where("word = ''").agg(F.sum("n")).first()[0] or 0
-    kept = counts.where((F.col("word") != "") & (F.col("n") >= min_share * total)).orderBy("word").collect()
+            places = np.split(words.indices.to_numpy(), np.cumsum(sizes)[:-1])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f"{task}-{k}"] * len(places), pa.string()), batch.column("doc_id"), batch.column("lang"),
+                 pa.array([packed_numbers(x) for x in places], pa.binary()),
+                 pa.array([packed_words(words.dictionary)] + [None] * (len(places) - 1), pa.binary())],
+                names=["block", "doc_id", "lang", "places", "words"])
+
+    return cut_lineage(docs.select("doc_id", "lang", "text").mapInArrow(
+        split, "block string, doc_id bigint, lang string, places binary, words binary"), group="block")
+
+
+def of_chosen(part: pa.Table, chosen: pa.Table) -> pa.Table:
+    """The rows of a block whose documents are chosen."""
+    return part.filter(pc.is_in(part.column("doc_id"), value_set=chosen.column("chosen").combine_chunks()))
+
+
+def vocabulary(blocks: DataFrame, chosen: DataFrame, min_share: float) -> dict[str, int]:
+    """Words that make up at least ``min_share`` of all words of the documents
+    ``chosen (chosen_in, chosen)``; there can be at most ``1 / min_share`` of them."""
+    def count(part: pa.Table, chosen: pa.Table) -> pa.Table:
+        times = np.zeros(0, np.int64)
+        if part.num_rows and chosen.num_rows:
+            words = unpacked_words(part)
+            times = np.zeros(len(words), np.int64)
+            for places in of_chosen(part, chosen).column("places").to_pylist():
+                np.add.at(times, unpacked_numbers(places, np.int32), 1)
+        seen = np.flatnonzero(times)
+        return pa.table({"word": pa.array([words[k] for k in seen], pa.string()), "n": times[seen]})
+
+    with temporary_tables(blocks.sparkSession):
+        counts = cut_lineage(blocks.select("block", "doc_id", "places", "words").groupBy("block").cogroup(
+            chosen.groupBy("chosen_in")).applyInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
+        total = counts.agg(F.sum("n")).first()[0] or 0
+        kept = counts.where(F.col("n") >= min_share * total).orderBy("word").collect()
     return {row.word: FIRST_WORD + k for k, row in enumerate(kept)}
 
 
+def encoded_texts(blocks: DataFrame, known: dict[str, int]) -> DataFrame:
+    """``(block, doc_id, lang, codes, rare)``: the symbols of each text, and the
+    hashes of its words outside the vocabulary ``known``."""
+    vocabulary_words = blocks.sparkSession.sparkContext.broadcast(known)
+
+    def encode(part: pa.Table) -> pa.Table:
+        code, hashed = symbols(unpacked_words(part), vocabulary_words.value)
+        codes, rare = [], []
+        for places in part.column("places").to_pylist():
+            places = unpacked_numbers(places, np.int32)
+            codes.append(packed_numbers(code[places]))
+            rare.append(packed_numbers(hashed[places[code[places] < FIRST_WORD]]))
+        return part.select(["block", "doc_id", "lang"]).append_column("codes", pa.array(codes, pa.binary())).append_column(
+            "rare", pa.array(rare, pa.binary()))
+
+    return blocks.groupBy("block").applyInArrow(encode, "block string, doc_id bigint, lang string, codes binary, rare binary")
+
+
 def kneser_ney(counts: DataFrame, order: int, size: int) -> DataFrame:
     """The model ``(gram, hit, back)`` from counts ``(gram, n)`` of the highest order.
 
@@ -192,8 +249,8 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
     """``(doc_id, lang, n_words, perplexity)`` for every row of ``docs``.
 
     ``trusted (doc_id)`` names the documents that train the model.  Texts are
-    turned into small symbols once, in a table stored by block that is never
-    shuffled.  Documents are scored in blocks: a block asks once for each of its
+    split into words once and turned into small symbols, in tables stored by block
+    that are never shuffled: only ids are joined with ``trusted``.  Documents are scored in blocks: a block asks once for each of its
     distinct n-grams, in one packed list for each shard of the model, which stays
     spread over the cluster.  A text without words has no perplexity (null).
     """
@@ -201,22 +258,12 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
         raise ValueError("order must be 2 or 3")
     spark = docs.sparkSession
     shards = shard_count(spark)
-    known = vocabulary(docs.join(trusted, "doc_id", "left_semi"), min_share)
-    words = spark.sparkContext.broadcast(known)
-
-    def encode(batches):
-        from pyspark import TaskContext
-
-        task = TaskContext.get().partitionId()
-        for k, batch in enumerate(blocks_of(batches)):
-            sizes, parts = split_words(batch.column("text"))
-            code, hashed = symbols(parts.dictionary.to_pylist(), words.value)
-            at = np.split(parts.indices.to_numpy(), np.cumsum(sizes)[:-1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([f"{task}-{k}"] * len(at), pa.string()), batch.column("doc_id"), batch.column("lang"),
-                 pa.array([packed_numbers(code[x]) for x in at], pa.binary()),
-                 pa.array([packed_numbers(hashed[x[code[x] < FIRST_WORD]]) for x in at], pa.binary())],
-                names=["block", "doc_id", "lang", "codes", "rare"])
+    with temporary_tables(spark) as keep:
+        blocks = split_blocks(docs)
+        chosen = keep(blocks.select("block", "doc_id").join(trusted, "doc_id", "left_semi").select(
+            F.col("block").alias("chosen_in"), F.col("doc_id").alias("chosen")))
+        known = vocabulary(blocks, chosen, min_share)
+        texts = keep(encoded_texts(blocks, known), group="block")
 
     def parts_of(batches):
         """The rows of each block; one that spans two batches comes in two parts."""
@@ -228,7 +275,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
 
     def count(docs_of: pa.Table, chosen: pa.Table) -> pa.Table:
         """How often the chosen documents of a block have each n-gram and each word outside the vocabulary."""
-        docs_of = docs_of.filter(pc.is_in(docs_of.column("doc_id"), value_set=chosen.column("chosen").combine_chunks()))
+        docs_of = of_chosen(docs_of, chosen)
         found, times = [np.array([REPEATS, WORDS])], [np.array([0, 0])]
         for codes, rare, sizes in pieces_of(docs_of):
             gram, n = np.unique(np.concatenate([grams_of(codes, sizes), rare_keys(codes, rare)]), return_counts=True)
@@ -240,10 +287,6 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = 2, min_share:
     def grams_of(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return np.concatenate([grams(codes[e - n:e], order) for e, n in zip(np.cumsum(sizes), sizes)] or [codes])
 
-    texts = cut_lineage(docs.select("doc_id", "lang", "text").mapInArrow(
-        encode, "block string, doc_id bigint, lang string, codes binary, rare binary"), group="block")
-    chosen = texts.select("block", "doc_id").join(trusted, "doc_id", "left_semi").select(
-        F.col("block").alias("chosen_in"), F.col("doc_id").alias("chosen"))
     counts = cut_lineage(texts.select("block", "doc_id", "codes", "rare").groupBy("block").cogroup(chosen.groupBy("chosen_in"))
                          .applyInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")))
     size = FIRST_WORD + len(known)
