@@ -63,6 +63,24 @@ def test_only_changed_weeks_are_written(spark, years, tmp_path):
     assert sum(r["count"] for r in written if r.batch_id) <= 1
 
 
+def test_ids_of_a_batch_are_compared_with_the_log_once(spark, years, tmp_path):
+    parts, _ = years
+    updater = WeeklyDemandUpdater(spark, str(tmp_path / "state"))
+    updater.apply(parts[0], 0)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    ids = parts[1].unionByName(parts[0].limit(5)).select("record_id")
+    updater._log_ids(ids.mapInArrow(counted, ids.schema), 1)
+    assert read.value == ids.count()
+    repeats = spark.read.parquet(updater.repeats).filter("batch_id = 1 and applied")
+    assert repeats.count() == parts[0].limit(5).select("record_id").distinct().count()
+
+
 def test_a_long_history_takes_few_batches(spark, years, tmp_path):
     assert [batch_size(n) for n in (1, 64, 1000)] == [8, 8, 125]
     table = tmp_path / "shipment_records.parquet"

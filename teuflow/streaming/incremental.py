weekly_demand_incremental: compare each batch with the id log once

Symptom: From the second batch on, the ids of a batch were read, grouped and joined with the log of all earlier ids twice.
Evidence: The compared ids are kept for two writes, but the first write went to the log they were read from, so Spark dropped them and the second write computed them again (two equal sets of stages per batch in the event log).
Fix: Write the repeated ids first and the log last, so that both writes use the kept ids.
Effect: at 1 GB of input CPU 1760 -> 1461 s, shuffle 5.81 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 5.29 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 260 -> 260 MB; at 6 GB of input CPU 6165 -> 4233 s, shuffle 28.55 -> 21.74 GB, spill 0.00 -> 0.00 GB, read 37.78 -> 28.76 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 2174 -> 1804 s, shuffle 7.09 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 5.81 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 378 -> 369 MB.

@@ -109,7 +109,9 @@ class WeeklyDemandUpdater:
         """Log the ids that are new with this batch, and those that it repeats.
 
         ``applied`` tells whether an earlier batch has the record; otherwise
-        the batch itself holds it more than once."""
+        the batch itself holds it more than once.  The log is written last:
+        Spark drops kept rows that were read from a folder once it is written
+        to, and would compare the batch with the whole log again."""
         found = ids.groupBy("record_id").agg(F.count("*").alias("times"))
         applied = F.lit(False)
         if self._exists(self.ids):
@@ -118,8 +120,8 @@ class WeeklyDemandUpdater:
             applied = F.col("logged").isNotNull()
         found = found.select("record_id", "times", applied.alias("applied")).persist()
         try:
-            self._write(found.filter("not applied").select("record_id"), self.ids, batch_id)
             self._write(found.filter("applied or times > 1").select("record_id", "applied"), self.repeats, batch_id)
+            self._write(found.filter("not applied").select("record_id"), self.ids, batch_id)
         finally:
             found.unpersist()
 
