@@ -74,6 +74,25 @@ def test_exact_quantiles_match_sorting(spark, bracket_rows):
             assert got[(g, p)] == pytest.approx(want), (g, p)
 
 
+def test_quantiles_of_a_large_group_with_ties_take_three_passes(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Made-up counts: most values tie, and a null group is a group like any other.
+    df = spark.range(40_000).selectExpr("if(id % 4 = 0, null, 'a') feature", "if(id % 10 < 7, 1D, double(id)) value")
+    found = Qn.exact_quantiles(df.mapInArrow(counted, df.schema), "feature", "value", [0.25, 0.5, 0.9], bracket_rows=2000,
+                               accuracy=1000, materialize=False)
+    assert read.value <= 3 * 40_000
+    expected = df.groupBy("feature").agg(F.percentile("value", F.array(*map(F.lit, [0.25, 0.5, 0.9]))).alias("q")).collect()
+    assert {(r.feature, r.p): r.value for r in found.collect()} == {
+        (r.feature, p): pytest.approx(v) for r in expected for p, v in zip([0.25, 0.5, 0.9], r.q, strict=True)}
+    assert Qn.exact_quantiles(df.where("value is null"), "feature", "value", [0.5]).isEmpty()
+
+
 def test_approx_quantiles_rank_bound(spark, sf001):
     long = P.melted_shipment_features(spark, sf001).filter(F.col("value").isNotNull())
     approx = P.shipment_feature_quantiles_approx(spark, sf001).collect()

shipment_feature_box_stats: find exact quartiles in three passes

Symptom: The written shipment features were read six times to find the quartiles.
Evidence: A sketch and a count narrowed each bracket, a second round of both only showed that ties were left, and a last pass put the values in order. Each rank had a bracket of its own, so features of few values were shuffled six times over.
Fix: Use the bracket of one sketch as it is and count the values below it in the same pass that puts the values inside in order. Quantiles share a bracket where they can. Groups too large for this get a finer sketch instead of more rounds.
Effect: at 1 GB of input CPU 1922 -> 2000 s, shuffle 2.96 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 2.98 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 10587 -> 8853 s, shuffle 17.77 -> 17.76 GB, spill 3.54 -> 3.86 GB, read 26.45 -> 17.87 GB, longest task 43 -> 46 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1973 -> 1782 s, shuffle 2.96 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 3.01 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -2,26 +2,23 @@
 
 ``percentile`` keeps every distinct value of a group in one task, which is
 fine for weekly series (bounded by the calendar) but not for a feature column
-of every shipment.  :func:`exact_quantiles` finds exact order statistics by a
-search for their ranks:
+of every shipment.  :func:`exact_quantiles` finds exact order statistics in
+three passes:
 
-1. each wanted rank starts with the whole group as its bracket;
-2. a sketch of the values in a bracket names a much narrower one around the
-   rank, and one pass counts the values below and inside it;
-3. this is repeated until the bracket holds few values, whose exact order
-   then gives the answer.
+1. the values of each group are counted, which gives the wanted ranks;
+2. a sketch of a large group names a narrow bracket around each quantile;
+3. the distinct values inside a bracket are counted one by one and those below
+   it together, so that their order tells which value has a rank.
 
-Every round leaves a few ten-thousandths of the values, so the number of
-rounds grows with the logarithm of the group's size.
+A small group is one bracket for all its quantiles and needs no sketch.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from teuflow.session import cut_lineage
@@ -39,63 +36,32 @@ def approx_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[floa
             .select(group, "p", "n", "value"))
 
 
-@dataclass
-class Bracket:
-    """The values from ``low`` to ``high`` (null: unbounded) among which one rank of a group lies."""
-    group: object
-    rank: int
-    low: float | None
-    high: float | None
-    below: int
-    inside: int
-    width: float
-    settled: bool = False
-
-
-def _within(rows: DataFrame, brackets: Sequence[Bracket], **extra: Sequence) -> DataFrame:
-    """Rows inside each bracket, tagged with its number ``k`` and its entries of ``extra``."""
-    kind = rows.schema["g"].dataType.simpleString()
-    table = rows.sparkSession.createDataFrame(
-        [(b.group, k, b.low, b.high, *(values[k] for values in extra.values())) for k, b in enumerate(brackets)],
-        f"bg {kind}, k int, low double, high double" + "".join(f", {name} array<double>" for name in extra))
-    inside = (F.col("low").isNull() | (F.col("v") >= F.col("low"))) & (F.col("high").isNull() | (F.col("v") <= F.col("high")))
-    return rows.join(F.broadcast(table), F.col("g").eqNullSafe(F.col("bg")) & inside)
-
-
-def _narrow(rows: DataFrame, brackets: list[Bracket], accuracy: int) -> None:
-    """Narrow every bracket around its rank, by one sketch and one count."""
-    shared: dict[tuple, list[Bracket]] = {}
-    for b in brackets:
-        shared.setdefault((b.group, b.low, b.high), []).append(b)
-    groups = list(shared.values())
-    aims = [[((b.rank - b.below + 0.5) / b.inside - b.width, (b.rank - b.below + 0.5) / b.inside + b.width) for b in part]
-            for part in groups]
-    probs = sorted({min(1.0, max(0.0, p)) for part in aims for pair in part for p in pair})
-    firsts = [part[0] for part in groups]
-    sketch = {r.k: dict(zip(probs, r.q)) for r in _within(rows, firsts).groupBy("k").agg(
-        F.percentile_approx("v", probs, accuracy).alias("q")).collect()}
-    lows = [[sketch[k][lo] if lo > 0 else b.low for b, (lo, _) in zip(part, aims[k])] for k, part in enumerate(groups)]
-    highs = [[sketch[k][hi] if hi < 1 else b.high for b, (_, hi) in zip(part, aims[k])] for k, part in enumerate(groups)]
-
-    def under(i: int) -> Column:
-        return F.coalesce(F.col("v") < F.get("lows", F.lit(i)), F.lit(False))
-
-    def over(i: int) -> Column:
-        return F.coalesce(F.col("v") > F.get("highs", F.lit(i)), F.lit(False))
-
-    most = range(max(map(len, groups)))
-    counts = {r.k: r for r in _within(rows, firsts, lows=lows, highs=highs).groupBy("k").agg(
-        *[F.count_if(under(i)).alias(f"under_{i}") for i in most], *[F.count_if(over(i)).alias(f"over_{i}") for i in most]).collect()}
-    for k, part in enumerate(groups):
-        for i, b in enumerate(part):
-            below = b.below + counts[k][f"under_{i}"]
-            inside = b.inside - counts[k][f"under_{i}"] - counts[k][f"over_{i}"]
-            if not below <= b.rank < below + inside:
-                b.width *= 8  # the sketch was further off than promised
-            elif inside == b.inside:
-                b.settled = True  # nothing but ties is left
-            else:
-                b.low, b.high, b.below, b.inside = lows[k][i], highs[k][i], below, inside
+def _brackets(rows: DataFrame, counts: dict, probs: Sequence[float], bracket_rows: int, width: float,
+              accuracy: int) -> dict[tuple, tuple]:
+    """For each group and p, the values ``(low, high)`` between which the
+    quantile lies; null where the whole group is small enough."""
+    sketch = {}
+    if max(counts.values()) > bracket_rows:
+        edges = [edge for p in probs for edge in (max(0.0, p - width), min(1.0, p + width))]
+        sketch = {r.g: r.q for r in rows.groupBy("g").agg(F.percentile_approx("v", edges, accuracy).alias("q")).collect()}
+    return {(g, p): (sketch[g][2 * i], sketch[g][2 * i + 1]) if n > bracket_rows else (None, None)
+            for g, n in counts.items() for i, p in enumerate(probs)}
+
+
+def _values_at(rows: DataFrame, ranks: dict[tuple, set[int]]) -> dict[tuple, float]:
+    """The values at the ``ranks`` of each bracket ``(group, low, high)``, by
+    group and rank; a rank outside its bracket is left out."""
+    spark, kind = rows.sparkSession, rows.schema["g"].dataType.simpleString()
+    brackets = list(ranks)
+    table = spark.createDataFrame([(k, *b) for k, b in enumerate(brackets)], f"k int, bg {kind}, low double, high double")
+    targets = spark.createDataFrame([(k, r) for k, b in enumerate(brackets) for r in ranks[b]], "k int, rank long")
+    upto_high = F.col("high").isNull() | (F.col("v") <= F.col("high"))
+    inside = F.col("low").isNull() | (F.col("v") >= F.col("low"))
+    ordered = (rows.join(F.broadcast(table), F.col("g").eqNullSafe(F.col("bg")) & upto_high)
+               .groupBy("k", F.when(inside, F.col("v")).alias("v")).agg(F.count("*").alias("times"))
+               .withColumn("upto", F.sum("times").over(Window.partitionBy("k").orderBy(F.col("v").asc_nulls_first()))))
+    at_rank = ordered.join(F.broadcast(targets), "k").where("v is not null and rank < upto and rank >= upto - times")
+    return {(brackets[r.k][0], r["rank"]): r.v for r in at_rank.collect()}
 
 
 def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float], bracket_rows: int = 1_000_000,
@@ -103,11 +69,11 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
     """Exact quantiles interpolated at zero-based position (n-1)p per group.
 
     Returns one row per group and p: ``group, p, n, value``.  Null values are
-    left out.  The search makes several passes over ``df``; unless the caller
+    left out.  There are several passes over ``df``; unless the caller
     passes a frame that is already a written table (``materialize=False``),
-    the two needed columns are written once first.  No more than
-    ``bracket_rows`` distinct values of a bracket are put in order, whatever
-    the size of the group.
+    the two needed columns are written once first.  About ``bracket_rows``
+    distinct values of a bracket are put in order at most, whatever the size
+    of the group: the sketch gets finer as groups grow.
     """
     spark = df.sparkSession
     rows = (df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
@@ -115,19 +81,17 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
     if materialize:
         rows = cut_lineage(rows)
     counts = {r.g: r.n for r in rows.groupBy("g").agg(F.count("*").alias("n")).collect()}
-    ranks = sorted({(g, r) for g, n in counts.items() for p in probs
-                    for r in (math.floor((n - 1) * p), math.ceil((n - 1) * p))}, key=str)
-    brackets = [Bracket(g, r, None, None, 0, counts[g], 2 / accuracy) for g, r in ranks]
-    while wide := [b for b in brackets if b.inside > bracket_rows and not b.settled]:
-        _narrow(rows, wide, accuracy)
-
-    found = {}
-    if brackets:
-        targets = spark.createDataFrame([(k, b.rank - b.below) for k, b in enumerate(brackets)], "k int, target long")
-        upto = Window.partitionBy("k").orderBy("v")
-        ordered = (_within(rows, brackets).groupBy("k", "v").agg(F.count("*").alias("times"))
-                   .withColumn("upto", F.sum("times").over(upto)).join(F.broadcast(targets), "k"))
-        found = {ranks[r.k]: r.v for r in ordered.where("target < upto and target >= upto - times").collect()}
+    wanted = {(g, p): {math.floor((n - 1) * p), math.ceil((n - 1) * p)} for g, n in counts.items() for p in probs}
+    # Bounds are up to three sketch errors from the quantile, on either side.
+    accuracy = max(accuracy, math.ceil(6 * max(counts.values(), default=0) / bracket_rows))
+    width, found = 2 / accuracy, {}
+    while missing := {(g, p): at for (g, p), at in wanted.items() if any((g, r) not in found for r in at)}:
+        bounds = _brackets(rows, counts, probs, bracket_rows, width, accuracy)
+        ranks: dict[tuple, set[int]] = {}
+        for (g, p), at in missing.items():
+            ranks.setdefault((g, *bounds[g, p]), set()).update(at)
+        found |= _values_at(rows, ranks)
+        width *= 8  # for ranks that were further off than the sketch promised
     out = []
     for g, n in counts.items():
         for p in probs:
