@@ -1,6 +1,7 @@
 """Text operators against brute force on small made-up rows, odd rows included."""
 
 import hashlib
+import itertools
 import os
 import re
 import zlib
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from teuflow import session
-from teuflow.llm import language_model, lines, packing, repeats
+from teuflow.llm import language_model, lines, packing, repeats, shingles
 from teuflow.llm.chat_format import chat_digest, format_chats
 from teuflow.llm.common import connected_components, tokenizer_file
 from teuflow.llm.decontamination import find_passages, judge_contamination
@@ -107,6 +108,28 @@ def test_near_duplicates_by_shingles(docs, no_docs):
     assert link_shingle_sets(no_docs).isEmpty()
 
 
+def test_near_copies_are_compared_with_the_most_central_one(spark, monkeypatch):
+    # Made-up copies of one text with up to seven changed words each, dealt out in small shares.
+    texts = []
+    for k in range(96):
+        words = prose(5, 150)
+        for i in np.random.default_rng(k).choice(150, k % 8, replace=False):
+            words[i] = f"new{k}"
+        texts.append(" ".join(words))
+    sets = [{tuple(x.split()[i:i + 5]) for i in range(146)} for x in texts]
+    expected = list(range(96))
+    for a, b in itertools.combinations(range(96), 2):
+        if len(sets[a] & sets[b]) >= 0.75 * len(sets[a] | sets[b]):
+            x, y = sorted((expected[a], expected[b]))
+            expected = [x if c == y else c for c in expected]
+    compared, find = [], shingles.similar_pairs
+    monkeypatch.setattr(shingles, "similar_pairs", lambda pairs, *rest: compared.append(pairs.count()) or find(pairs, *rest))
+    monkeypatch.setattr(shingles, "COLUMN_ROWS", 8, raising=False)
+    found = {r.doc_id: r.component_id for r in link_shingle_sets(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")).collect()}
+    assert found == dict(enumerate(expected)) and 1 < len(set(expected)) < 96
+    assert sum(compared) < 4 * len(texts), compared
+
+
 def test_benchmark_passages(spark, docs, no_docs):
     base = prose(1, 120)
     items = spark.createDataFrame([(1, " ".join(base[5:25])), (2, "ONE"), (3, None), (4, " ".join(prose(9, 20)))],

@@ -21,6 +21,7 @@ from teuflow.llm.common import blocks_of, connected_components, packed, read_tab
 from teuflow.session import cut_lineage, temporary_tables
 
 SKETCH_BITS = 20
+COLUMN_ROWS = 256
 SPACES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
 
 
@@ -110,8 +111,7 @@ def survey(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
 
 
 def shared_columns(docs: DataFrame, often: np.ndarray, width: int, similarity: float) -> DataFrame:
-    """The entries ``(shingle, class, first)`` of deciding columns that more
-    than one class has; ``first`` is the column's smallest class."""
+    """The entries ``(shingle, class)`` of deciding columns that more than one class has."""
     spark = docs.sparkSession
     seen = spark.sparkContext.broadcast(often)
     shards = shard_count(spark)
@@ -147,10 +147,40 @@ def shared_columns(docs: DataFrame, often: np.ndarray, width: int, similarity: f
         starts = split_sorted(column)
         runs = np.diff(np.append(starts, len(column)))
         keep = np.repeat(runs > 1, runs)
-        return pa.table({"shingle": column[keep], "class": owner[keep], "first": np.repeat(owner[starts], runs)[keep]})
+        return pa.table({"shingle": column[keep], "class": owner[keep]})
 
     return cut_lineage(docs.select("text").mapInArrow(entries, "shard int, columns binary").groupBy("shard")
-                       .applyInArrow(meet, "shingle bigint, class bigint, first bigint"))
+                       .applyInArrow(meet, "shingle bigint, class bigint"))
+
+
+def head_pairs(entries: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each class ``a`` with the class ``b`` that heads most of its columns,
+    and their ``count``.
+
+    A column's head is its class with the most shared columns.  Among near
+    copies that is the one nearest to all others, as changes make columns
+    that no other class has."""
+    heads = (entries.join(classes.select("class", "shared"), "class").groupBy("shingle")
+             .agg(F.max_by("class", F.struct("shared", "class")).alias("head")))
+    return (entries.join(heads, "shingle").where("class != head").groupBy("class", "head").count()
+            .groupBy(F.col("class").alias("a")).agg(F.max_by("head", F.struct("count", "head")).alias("b"),
+                                                    F.max("count").alias("count")))
+
+
+def pairs_across(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs of classes ``(a, b)`` from different ``groups (node, component)``
+    that share columns, and their ``count``.
+
+    The classes of a long column are dealt out over several tasks, each of
+    which compares its share with the whole column."""
+    grouped = cut_lineage(entries.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
+        "shingle", "class", F.coalesce("component", "class").alias("group")))
+    mixed = (grouped.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.count("*").alias("size"))
+             .where("x < y").select("shingle", F.ceil(F.col("size") / COLUMN_ROWS).alias("shares")))
+    apart = cut_lineage(grouped.join(mixed, "shingle"))
+    a = apart.select("shingle", F.col("class").alias("a"), F.col("group").alias("group_a"), F.expr("pmod(class, shares)").alias("share"))
+    b = apart.select("shingle", F.col("class").alias("b"), F.col("group").alias("group_b"), F.expr("explode(sequence(0, shares - 1))").alias("share"))
+    return a.join(b, ["shingle", "share"]).where("group_a < group_b").groupBy("a", "b").count()
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -198,7 +228,7 @@ def link_shingle_sets(docs: DataFrame, width: int = 5, similarity: float = 0.75)
                                                   "shingles": pa.array([x.tobytes() for x in sets], pa.binary())})
 
         classes = cut_lineage(documents.where("doc_id is not null").groupBy("class", "n").agg(F.min("doc_id").alias("doc_id"))
-                              .join(entries.select("class").distinct(), "class"))
+                              .join(entries.groupBy("class").agg(F.count("*").alias("shared")), "class"))
 
         def verified(pairs: DataFrame) -> DataFrame:
             """Pairs that are similar, among ``(a, b, count)`` whose counts can reach the bound."""
@@ -214,16 +244,8 @@ def link_shingle_sets(docs: DataFrame, width: int = 5, similarity: float = 0.75)
                 write_sets, "class bigint, shingles binary").dropDuplicates(["class"]))
             return cut_lineage(similar_pairs(able, sets, similarity))
 
-        links = verified(entries.where("class != first").groupBy("class", "first").count()
-                         .groupBy(F.col("class").alias("a")).agg(F.max_by("first", F.struct("count", "first")).alias("b"),
-                                                                 F.max("count").alias("count")))
-        groups = connected_components(links)
-        grouped = cut_lineage(entries.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
-            "shingle", "class", F.coalesce("component", "class").alias("group")))
-        mixed = grouped.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y")
-        apart = grouped.join(mixed.select("shingle"), "shingle", "left_semi")
-        a, b = (apart.select("shingle", F.col("class").alias(s), F.col("group").alias(f"group_{s}")) for s in "ab")
-        links = links.unionAll(verified(a.join(b, "shingle").where("group_a < group_b").groupBy("a", "b").count()))
+        links = verified(head_pairs(entries, classes))
+        links = links.unionAll(verified(pairs_across(entries, connected_components(links))))
         groups = connected_components(links)
 
         placed = keep(documents.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
