@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from teuflow.llm.common import blocks_of, connected_components, packed, read_table, shard_count, split_sorted, \
@@ -160,9 +160,9 @@ def head_pairs(entries: DataFrame, classes: DataFrame) -> DataFrame:
     A column's head is its class with the most shared columns.  Among near
     copies that is the one nearest to all others, as changes make columns
     that no other class has."""
-    heads = (entries.join(classes.select("class", "shared"), "class").groupBy("shingle")
-             .agg(F.max_by("class", F.struct("shared", "class")).alias("head")))
-    return (entries.join(heads, "shingle").where("class != head").groupBy("class", "head").count()
+    head = F.max_by("class", F.struct("shared", "class")).over(Window.partitionBy("shingle"))
+    return (entries.join(classes.select("class", "shared"), "class").withColumn("head", head)
+            .where("class != head").groupBy("class", "head").count()
             .groupBy(F.col("class").alias("a")).agg(F.max_by("head", F.struct("count", "head")).alias("b"),
                                                     F.max("count").alias("count")))
 
@@ -173,11 +173,12 @@ def pairs_across(entries: DataFrame, groups: DataFrame) -> DataFrame:
 
     The classes of a long column are dealt out over several tasks, each of
     which compares its share with the whole column."""
-    grouped = cut_lineage(entries.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
-        "shingle", "class", F.coalesce("component", "class").alias("group")))
-    mixed = (grouped.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.count("*").alias("size"))
-             .where("x < y").select("shingle", F.ceil(F.col("size") / COLUMN_ROWS).alias("shares")))
-    apart = cut_lineage(grouped.join(mixed, "shingle"))
+    column = Window.partitionBy("shingle")
+    grouped = entries.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
+        "shingle", "class", F.coalesce("component", "class").alias("group"))
+    apart = cut_lineage(grouped.withColumns({
+        "x": F.min("group").over(column), "y": F.max("group").over(column),
+        "shares": F.ceil(F.count("*").over(column) / COLUMN_ROWS)}).where("x < y").drop("x", "y"))
     a = apart.select("shingle", F.col("class").alias("a"), F.col("group").alias("group_a"), F.expr("pmod(class, shares)").alias("share"))
     b = apart.select("shingle", F.col("class").alias("b"), F.col("group").alias("group_b"), F.expr("explode(sequence(0, shares - 1))").alias("share"))
     return a.join(b, ["shingle", "share"]).where("group_a < group_b").groupBy("a", "b").count()
